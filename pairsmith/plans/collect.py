@@ -68,7 +68,11 @@ def _run(
     concurrency: int,
     write_records,
 ) -> Collected:
-    """Call the model for rows without a reject reason, store once, write every sink."""
+    """Call the model for rows without a reject reason, store once, write every sink.
+
+    With ``write_records=None`` only the results table is written and the
+    caller writes the sinks (the streaming jobs do, per micro-batch).
+    """
     answered = G.run_steps(
         judged, model, steps, settings, partitions=partitions, concurrency=concurrency, skip_col="reject_reason"
     )
@@ -77,9 +81,10 @@ def _run(
     records = sent.where(F.col("error").isNull()).drop("reject_reason", "error")
     failed = sent.where(F.col("error").isNotNull()).drop("reject_reason")
     rejected = results.where(F.col("reject_reason").isNotNull()).drop(*[n for n, _ in steps], "error")
-    write_records(records, output)
-    jsonl.append_failures(failed, jsonl.fails_path(output))
-    rejected.write.mode("append").parquet(output.rstrip("/") + "_rejects")
+    if write_records is not None:
+        write_records(records, output)
+        jsonl.append_failures(failed, jsonl.fails_path(output))
+        rejected.write.mode("append").parquet(output.rstrip("/") + "_rejects")
     return Collected(results, records, failed, rejected, output)
 
 
@@ -91,6 +96,7 @@ def answer_prompts(
     source: str | None = None,
     partitions: int | None = None,
     concurrency: int = 1,
+    sinks: bool = True,
 ) -> Collected:
     """Pair collection over rows that already carry ``prompt``, ``source`` and ``reject_reason``.
 
@@ -104,7 +110,8 @@ def answer_prompts(
     def write(records: DataFrame, out: str) -> None:
         jsonl.append_pairs(P.pair_record(records), out)
 
-    done = _run(stamped, model, output, [("response", [G.col("prompt")])], settings, partitions, concurrency, write)
+    steps = [("response", [G.col("prompt")])]
+    done = _run(stamped, model, output, steps, settings, partitions, concurrency, write if sinks else None)
     done.records = done.records.withColumns(
         {
             "max_tokens": F.col("model_settings.max_tokens"),
@@ -162,6 +169,7 @@ def collect_conversations(
     separator: str = "",
     partitions: int | None = None,
     concurrency: int = 1,
+    sinks: bool = True,
 ) -> Collected:
     """Grow each prompt into two exchanges with three chained calls, all or nothing.
 
@@ -173,7 +181,8 @@ def collect_conversations(
     if source is not None:
         judged = judged.withColumn("source", F.lit(source))
     steps = G.conversation_steps(instruction, separator)
-    return _run(judged, model, output, steps, None, partitions, concurrency, jsonl.append_conversations)
+    write = jsonl.append_conversations if sinks else None
+    return _run(judged, model, output, steps, None, partitions, concurrency, write)
 
 
 def resume_candidates(prompts: DataFrame, done: DataFrame, id_col: str = "prompt_id") -> DataFrame:
