@@ -69,8 +69,9 @@ def before_first_bot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conversations_to_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each chat conversation rendered as a tagged transcript, then converted like one.
 
-    Turns are ordered by (turn, role, text) inside a per-conversation
-    ``array_sort``; the shuffle is one row per turn, grouped by conv_id.
+    Turns are ordered by (turn, role, text), missing turns and roles last,
+    inside a per-conversation ``array_sort``; the shuffle is one row per turn,
+    grouped by conv_id, and a conversation's turns are one chat's length.
     """
     turns = read_table(spark, tables_dir, "conversations")
     text = F.coalesce("text", F.lit(""))
@@ -79,9 +80,12 @@ def conversations_to_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
         .when(F.col("role") == "assistant", F.concat(F.lit("<bot>: "), text))
         .otherwise(text)
     )
-    grouped = turns.groupBy("conv_id").agg(
-        F.array_sort(F.collect_list(F.struct("turn", "role", text.alias("t"), line.alias("line")))).alias("turns")
+    # Sort key: turn, role, text; a missing turn or role sorts after the known ones.
+    key = F.struct(
+        F.col("turn").isNull().alias("no_turn"), "turn", F.col("role").isNull().alias("no_role"), "role",
+        text.alias("t"), line.alias("line"),
     )
+    grouped = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(key)).alias("turns"))
     transcript = F.array_join(F.transform("turns", lambda t: t["line"]), "\n")
     return grouped.select(
         "conv_id",

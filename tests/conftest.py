@@ -38,3 +38,8 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf0001(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd(data_root) -> str:
+    return os.path.join(data_root, "odd")
