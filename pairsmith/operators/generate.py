@@ -99,13 +99,16 @@ def run_steps(
     """Add one string column per step plus ``error``; exactly one pass over the input.
 
     ``partitions`` spreads rows over that many tasks first (round robin, which
-    Spark makes repeatable on retry); without it the input's partitioning is
-    kept. ``concurrency`` runs that many calls at once inside each task, for
+    Spark makes repeatable on retry); it defaults to the cluster's default
+    parallelism, since model calls cost per row however few bytes a row
+    holds, and 0 keeps the input's partitioning. ``concurrency`` runs that many calls at once inside each task, for
     models that wait on a network. Rows where ``skip_col`` is not null (a
     reject reason, say) pass through without a call, with null outputs.
     """
     names = [n for n, _ in steps]
     base = df.drop(*[c for c in names + ["error"] if c in df.columns])
+    if partitions is None:
+        partitions = df.sparkSession.sparkContext.defaultParallelism
     if partitions:
         base = base.repartition(partitions)
     schema = StructType(

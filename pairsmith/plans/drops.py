@@ -41,28 +41,31 @@ def drop_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+def _entries(spark: SparkSession, table: str) -> dict[int, int]:
+    """Merged drop -> version, from the manifest (one small row per merged drop)."""
+    manifest = _manifest(spark, table)
+    return {} if manifest is None else {r.batch_no: r.version for r in manifest.collect()}
+
+
 def current(spark: SparkSession, table: str) -> DataFrame | None:
     """The latest version of the stored table, or None before the first merge."""
-    manifest = _manifest(spark, table)
-    if manifest is None:
+    entries = _entries(spark, table)
+    if not entries:
         return None
-    version = manifest.agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{table}/versions/v={version}")
+    return spark.read.parquet(f"{table}/versions/v={max(entries.values())}")
 
 
 def merge_drop(spark: SparkSession, table: str, lines: DataFrame, batch_no: int) -> bool:
     """Merge drop ``batch_no`` of ``lines`` into ``table``; False if it was merged before."""
-    manifest = _manifest(spark, table)
-    version = 0
-    if manifest is not None:
-        if manifest.where(F.col("batch_no") == batch_no).limit(1).count() > 0:
-            return False
-        version = manifest.agg(F.max("version")).first()[0] + 1
+    entries = _entries(spark, table)
+    if batch_no in entries:
+        return False
     new = drop_summary(lines.where(F.col("batch_no") == batch_no))
-    old = current(spark, table)
-    if old is None:
-        merged = new
+    if not entries:
+        version, merged = 0, new
     else:
+        version = max(entries.values()) + 1
+        old = spark.read.parquet(f"{table}/versions/v={version - 1}")
         o, n = old.alias("o"), new.alias("n")
         merged = o.join(n, F.col("o.prompt") == F.col("n.prompt"), "full").select(
             F.coalesce("o.prompt", "n.prompt").alias("prompt"),

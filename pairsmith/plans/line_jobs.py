@@ -30,10 +30,11 @@ def validate_prompt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = P.validate_prompt_lines(_lines(spark, tables_dir).select("line_id", "file_name", "batch_no", "line"))
     judged = judged.drop("record")
     run = work_dir(spark, "validate_prompt_lines")
-    accepted, rejected = P.split_rejects(judged)
-    accepted.drop("line").write.parquet(run + "/accepted")
-    rejected.write.parquet(run + "/rejected")
-    return judged.select("line_id", "reject_reason", "prompt")
+    decision = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected")
+    # One pass writes both outputs: decision=accepted/ and decision=rejected/.
+    judged.withColumn("decision", decision).write.partitionBy("decision").parquet(run + "/lines")
+    stored = spark.read.parquet(run + "/lines")
+    return stored.select("line_id", "reject_reason", "prompt")
 
 
 def reject_counts(judged: DataFrame) -> DataFrame:
