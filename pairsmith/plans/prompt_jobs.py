@@ -67,11 +67,17 @@ def before_first_bot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conversations_to_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each chat conversation rendered as a tagged transcript, then converted like one.
-
-    Turns are ordered by (turn, role, text), missing turns and roles last,
-    inside a per-conversation ``array_sort``; the shuffle is one row per turn,
-    grouped by conv_id, and a conversation's turns are one chat's length.
+    """Each chat conversation's last user question, as the transcript converter would take it.
+
+    A conversation reads as a tagged transcript: its turns ordered by (turn,
+    role, text), missing turns and roles last, user text prefixed
+    ``'<human>: '``, assistant text ``'<bot>: '``, other roles bare, joined by
+    LF. The prompt only depends on the turns from the last line holding a
+    human tag to the first later line holding a bot tag, and the turns between
+    those two can only be untagged ones. So both positions are found with
+    partial aggregates, and only that span is gathered per conversation, with
+    identical turns counted rather than listed: no conversation is ever
+    collected whole into one task.
     """
     turns = read_table(spark, tables_dir, "conversations")
     text = F.coalesce("text", F.lit(""))
@@ -80,16 +86,31 @@ def conversations_to_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
         .when(F.col("role") == "assistant", F.concat(F.lit("<bot>: "), text))
         .otherwise(text)
     )
-    # Sort key: turn, role, text; a missing turn or role sorts after the known ones.
     key = F.struct(
-        F.col("turn").isNull().alias("no_turn"), "turn", F.col("role").isNull().alias("no_role"), "role",
-        text.alias("t"), line.alias("line"),
+        F.col("turn").isNull().alias("no_turn"), "turn", F.col("role").isNull().alias("no_role"), "role", text.alias("t")
+    )
+    # Identical turns have equal keys and lines; count them once per key.
+    lines = turns.select("conv_id", key.alias("k"), line.alias("line")).groupBy("conv_id", "k", "line").agg(
+        F.count("*").alias("copies")
+    )
+    last_human = lines.where(F.col("line").contains(T.HUMAN_TAG)).groupBy("conv_id").agg(F.max("k").alias("h"))
+    tail = lines.join(last_human, "conv_id", "left").where(F.col("h").isNull() | (F.col("k") >= F.col("h")))
+    tail = tail.withColumn(
+        "seg", F.when(F.col("k") == F.col("h"), T.after_last_human("line")).otherwise(F.col("line"))
+    ).withColumn("copies", F.when(F.col("k") == F.col("h"), F.lit(1)).otherwise(F.col("copies")))
+    first_bot = tail.where(F.col("seg").contains(T.BOT_TAG)).groupBy("conv_id").agg(F.min("k").alias("b"))
+    span = tail.join(first_bot, "conv_id", "left").where(F.col("b").isNull() | (F.col("k") <= F.col("b")))
+    span = span.withColumn(
+        "seg", F.when(F.col("k") == F.col("b"), T.before_first_bot("seg")).otherwise(F.col("seg"))
+    ).withColumn("copies", F.when(F.col("k") == F.col("b"), F.lit(1)).otherwise(F.col("copies")))
+    pieces = span.select(
+        "conv_id", F.struct("k", F.array_join(F.array_repeat("seg", F.col("copies").cast("int")), "\n").alias("seg")).alias("p")
     )
-    grouped = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(key)).alias("turns"))
-    transcript = F.array_join(F.transform("turns", lambda t: t["line"]), "\n")
+    grouped = pieces.groupBy("conv_id").agg(F.array_sort(F.collect_list("p")).alias("pieces"))
+    joined = F.array_join(F.transform("pieces", lambda x: x["seg"]), "\n")
     return grouped.select(
         "conv_id",
-        T.transcript_prompt(transcript).alias("prompt"),
+        T.strip_whitespace(joined).alias("prompt"),
         F.concat(F.lit("conversations/"), F.col("conv_id").cast("string")).alias("source"),
     )
 
