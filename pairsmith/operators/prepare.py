@@ -80,6 +80,22 @@ def validate_prompt_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
+def require_prompt(df: DataFrame, line_col: str = "line", strict: bool = False) -> DataFrame:
+    """Keep JSON object lines that have a 00 key, whatever its type.
+
+    With ``strict=True`` a line without the key (or not an object) fails the
+    job instead of being skipped, as the conversation collector's reader does.
+    """
+    parsed = parse_prompt_lines(df, line_col)
+    has_key = ~F.col("kind").isin("malformed", "not_object", "absent")
+    if strict:
+        check = F.when(has_key, F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("prompt line without a 00 key: "), F.col(line_col)))
+        )
+        return parsed.where(check)
+    return parsed.where(has_key)
+
+
 def split_rejects(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a frame with a ``reject_reason`` column into ``(accepted, rejected)``."""
     accepted = df.where(F.col("reject_reason").isNull()).drop("reject_reason")

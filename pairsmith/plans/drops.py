@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 from pairsmith.operators import prepare as P
 from pairsmith.session import read_table, work_dir
 
-STATE_COLUMNS = ["prompt", "first_line_id", "first_batch", "last_batch", "times_seen", "source"]
-
-
 def _manifest(spark: SparkSession, table: str) -> DataFrame | None:
     try:
         return spark.read.parquet(table + "/manifest")

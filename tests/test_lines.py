@@ -77,3 +77,31 @@ def test_string_literal_lines(spark):
 
     df = spark.createDataFrame([('"a\\nb"',), ('"cut',), ("5",), ('"x" "y"',), ('"é\\u00e9"',)], "line string")
     assert [r[0] for r in df.select(J.string_literal("line")).collect()] == ["a\nb", None, None, None, "éé"]
+
+
+def test_require_prompt_strict_fails_the_job(spark):
+    import pytest
+
+    ok = lines_df(spark, ['{"00": 1}', '{"00": "a"}'])
+    assert P.require_prompt(ok, strict=True).count() == 2
+    bad = lines_df(spark, ['{"00": "a"}', '{"x": 1}'])
+    assert P.require_prompt(bad).count() == 1
+    with pytest.raises(Exception, match="without a 00 key"):
+        P.require_prompt(bad, strict=True).collect()
+
+
+def test_transcript_json_lines_reader(spark, tmp_path):
+    from pairsmith.sources import jsonl
+
+    path = tmp_path / "in.jsonl"
+    # made-up transcript lines for the test: extra keys, missing metadata, a broken line
+    path.write_text(
+        '{"text": "<human>: Q1\\n<bot>: A1", "metadata": {"source": "s", "x": 1}, "extra": 5}\n'
+        '{"text": "<human>: Q2"}\n'
+        "not json\n",
+        encoding="utf-8",
+    )
+    rows = jsonl.read_transcripts(spark, str(path)).collect()
+    assert [(r.text, r.metadata.source if r.metadata else None) for r in rows[:2]] == [
+        ("<human>: Q1\n<bot>: A1", "s"), ("<human>: Q2", None)]
+    assert rows[2]._corrupt_record == "not json"
