@@ -45,17 +45,56 @@ def transcripts_to_prompts(df: DataFrame, text_col: str = "text") -> DataFrame:
 
 # ------------------------------------------------------------- prompt lines
 
+def _line_fields(record: Column, fields: list[str]) -> Column:
+    """The named fields of one parsed line, as a struct.
+
+    ``record`` is bound once (see :func:`pairsmith.functions.json.once`), so a
+    filter on any of these fields parses the line once, not once per reference.
+    """
+    kind = J.line_kind(record)
+    value = J.as_string(J.field(record, J.PROMPT_KEY))
+    reason = J.once(
+        kind,
+        lambda k: F.when(k == "malformed", "malformed")
+        .when(k == "not_object", "not_object")
+        .when(k == "absent", "missing_prompt")
+        .when(k != "string", "not_string")
+        .when(T.is_blank(value), "blank"),
+    )
+    built = {
+        "record": record,
+        "kind": kind,
+        "reject_reason": reason,
+        "prompt": J.once(reason, lambda r: F.when(r.isNull(), value)),
+        "source": J.as_string(J.field(record, "source")),
+        "mapper_source": J.mapper_source(record),
+    }
+    return F.struct(*[built[f].alias(f) for f in fields])
+
+
+def _with_line_fields(df: DataFrame, line_col: str, fields: list[str]) -> DataFrame:
+    """Add the named fields of each parsed line, parsing every line exactly once.
+
+    The fields come out of a generator (one row per line), and Catalyst does
+    not push a filter on a generator's output below it, so a later
+    ``where`` on ``kind`` or ``reject_reason`` reads the parsed fields instead
+    of parsing the line again.
+    """
+    J.enable_duplicate_keys(df.sparkSession)
+    parsed = F.transform(F.array(J.parse_line(line_col)), lambda r: _line_fields(r, fields))
+    return df.drop(*[f for f in fields if f in df.columns]).select("*", F.inline(parsed))
+
+
 def parse_prompt_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse raw JSON lines: add ``record`` (VARIANT or null when malformed) and ``kind``.
 
     ``kind`` is malformed, not_object, absent, or the JSON type of key 00.
     """
-    J.enable_duplicate_keys(df.sparkSession)
-    return df.withColumn("record", J.parse_line(line_col)).withColumn("kind", J.line_kind("record"))
+    return _with_line_fields(df, line_col, ["record", "kind"])
 
 
 def validate_prompt_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """Judge each raw prompt line; add ``reject_reason``, ``prompt`` and ``source``.
+    """Judge each raw prompt line; add ``record``, ``reject_reason``, ``prompt`` and ``source``.
 
     The first failing check names the reason: malformed, not_object,
     missing_prompt, not_string, blank. ``prompt`` is the 00 string of an
@@ -63,21 +102,7 @@ def validate_prompt_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     when absent, null or not a string. Blankness is judged before control
     characters are removed, as the pair collector does.
     """
-    parsed = parse_prompt_lines(df, line_col)
-    value = J.as_string(J.field("record", J.PROMPT_KEY))
-    reason = (
-        F.when(F.col("kind") == "malformed", "malformed")
-        .when(F.col("kind") == "not_object", "not_object")
-        .when(F.col("kind") == "absent", "missing_prompt")
-        .when(F.col("kind") != "string", "not_string")
-        .when(T.is_blank(value), "blank")
-    )
-    return (
-        parsed.withColumn("reject_reason", reason)
-        .withColumn("prompt", F.when(F.col("reject_reason").isNull(), value))
-        .withColumn("source", J.as_string(J.field("record", "source")))
-        .drop("kind")
-    )
+    return _with_line_fields(df, line_col, ["record", "reject_reason", "prompt", "source"])
 
 
 def require_prompt(df: DataFrame, line_col: str = "line", strict: bool = False) -> DataFrame:
@@ -105,7 +130,7 @@ def split_rejects(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def require_string(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Keep lines that are JSON objects whose key 00 holds a string; add ``prompt``."""
-    parsed = parse_prompt_lines(df, line_col)
+    parsed = _with_line_fields(df, line_col, ["kind", "record"])
     return (
         parsed.where(F.col("kind") == "string")
         .withColumn("prompt", J.as_string(J.field("record", J.PROMPT_KEY)))
@@ -120,17 +145,26 @@ def default_source(df: DataFrame, default: Column | str, line_col: str = "line")
     ``default`` (a column or literal, such as the input file name) when the key
     is absent. Other keys are untouched; ``record`` keeps the whole object.
     """
+    parsed = _with_line_fields(df, line_col, ["record", "kind", "mapper_source"])
+    parsed = parsed.where(~F.col("kind").isin("malformed", "not_object"))
+    return parsed.withColumn("source", _mapper_source(default)).drop("kind", "mapper_source")
+
+
+def _mapper_source(default: Column | str) -> Column:
     default_col = F.col(default) if isinstance(default, str) else default
-    parsed = parse_prompt_lines(df, line_col).where(F.col("kind") != "malformed")
-    parsed = parsed.where(F.col("kind") != "not_object")
-    value = J.field("record", "source")
-    source = (
-        F.when(value.isNull(), default_col)
-        .when(F.is_variant_null(value), F.lit(None).cast("string"))
-        .when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
-        .otherwise(F.to_json(value))
-    )
-    return parsed.withColumn("source", source).drop("kind")
+    return F.when(F.col("mapper_source.absent"), default_col).otherwise(F.col("mapper_source.value"))
+
+
+def map_records(df: DataFrame, default: Column | str, line_col: str = "line") -> DataFrame:
+    """The lines the corpus map shows: add ``prompt`` and the mapper's ``source``.
+
+    Kept lines are JSON objects whose 00 is a string with a character outside
+    WS (the accepted lines of :func:`validate_prompt_lines`); ``prompt`` is that
+    string unchanged and ``source`` is set as in :func:`default_source`.
+    """
+    parsed = _with_line_fields(df, line_col, ["reject_reason", "prompt", "mapper_source"])
+    accepted = parsed.where(F.col("reject_reason").isNull())
+    return accepted.withColumn("source", _mapper_source(default)).drop("reject_reason", "mapper_source")
 
 
 # ------------------------------------------------------------------ prompts

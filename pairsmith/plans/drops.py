@@ -2,17 +2,25 @@
 
 The table holds one row per distinct accepted prompt (exact 00 string): its
 first line and drop, the source of that line, the last drop it appeared in,
-and how many lines carried it. Each merge writes a new version of the table
-(copy on write) and records the drop in a small manifest, one row per merged
-drop; merging a drop that the manifest already lists changes nothing.
-
-A merge aggregates the drop first (one row per prompt, combined map-side, so
-a prompt repeated across a third of the drop costs one row per task) and
-then full-outer-joins that with the current version on the prompt.
+and how many lines carried it.
+
+Storage is merge-on-read, so merging a drop costs work in proportion to the
+drop, not to the table. A merge writes the drop's own summary (one row per
+prompt in it, combined map-side, so a prompt repeated across a third of the
+drop costs one row per task) as a delta, then records the drop in a small
+manifest. The table is the fold of the latest base and the deltas recorded
+after it; every ``compact_every`` merges that fold is written as a new base,
+so a reader never combines more than that many deltas. The three counters
+fold with associative, commutative operations (least first line, greatest
+last drop, sum of lines), so the fold equals merging the drops one by one in
+order. A drop that the manifest already lists is not merged again, and a
+merge that stopped before its manifest entry is redone from scratch.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +28,52 @@ from pyspark.sql import functions as F
 from pairsmith.operators import prepare as P
 from pairsmith.session import read_table, work_dir
 
-def _manifest(spark: SparkSession, table: str) -> DataFrame | None:
+COMPACT_EVERY = 16
+
+MANIFEST_SCHEMA = "kind string, batch_no bigint, seq bigint"
+
+TABLE_SCHEMA = (
+    "prompt string, first_line_id bigint, first_batch bigint, last_batch bigint, times_seen bigint, source string"
+)
+
+
+@dataclass
+class Manifest:
+    """What a table's manifest lists: merged drops by merge number, and the latest base."""
+
+    drops: dict[int, int] = field(default_factory=dict)  # batch_no -> merge number (1, 2, ...)
+    base: int = 0  # the latest base folds merges 1..base; 0 means no base yet
+
+    def pending(self) -> list[int]:
+        """Drops merged after the latest base, by merge number."""
+        return sorted(b for b, seq in self.drops.items() if seq > self.base)
+
+
+def read_manifest(spark: SparkSession, table: str) -> Manifest:
+    """The manifest of ``table``: one small row per merged drop or written base."""
     try:
-        return spark.read.parquet(table + "/manifest")
+        rows = spark.read.schema(MANIFEST_SCHEMA).parquet(table + "/manifest").collect()
     except AnalysisException:
-        return None
+        return Manifest()
+    m = Manifest()
+    for r in rows:
+        if r.kind == "drop":
+            m.drops[r.batch_no] = r.seq
+        else:
+            m.base = max(m.base, r.seq)
+    return m
+
+
+def _record(spark: SparkSession, table: str, kind: str, batch_no: int | None, seq: int) -> None:
+    spark.createDataFrame([(kind, batch_no, seq)], MANIFEST_SCHEMA).write.mode("append").parquet(table + "/manifest")
+
+
+def _delta_path(table: str, batch_no: int) -> str:
+    return f"{table}/deltas/batch_no={batch_no}"
+
+
+def _base_path(table: str, seq: int) -> str:
+    return f"{table}/bases/merges={seq}"
 
 
 def drop_summary(lines: DataFrame) -> DataFrame:
@@ -38,44 +87,62 @@ def drop_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def _entries(spark: SparkSession, table: str) -> dict[int, int]:
-    """Merged drop -> version, from the manifest (one small row per merged drop)."""
-    manifest = _manifest(spark, table)
-    return {} if manifest is None else {r.batch_no: r.version for r in manifest.collect()}
-
-
-def current(spark: SparkSession, table: str) -> DataFrame | None:
-    """The latest version of the stored table, or None before the first merge."""
-    entries = _entries(spark, table)
-    if not entries:
-        return None
-    return spark.read.parquet(f"{table}/versions/v={max(entries.values())}")
+def fold(parts: DataFrame) -> DataFrame:
+    """Combine summaries of the same prompt: first line, last drop and line counts."""
+    return parts.groupBy("prompt").agg(
+        F.min("first").alias("first"),
+        F.max("last_batch").alias("last_batch"),
+        F.sum("times_seen").alias("times_seen"),
+    )
 
 
-def merge_drop(spark: SparkSession, table: str, lines: DataFrame, batch_no: int) -> bool:
-    """Merge drop ``batch_no`` of ``lines`` into ``table``; False if it was merged before."""
-    entries = _entries(spark, table)
-    if batch_no in entries:
+def _parts(spark: SparkSession, table: str, m: Manifest) -> DataFrame | None:
+    paths = ([_base_path(table, m.base)] if m.base else []) + [_delta_path(table, b) for b in m.pending()]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def current(spark: SparkSession, table: str, manifest: Manifest | None = None) -> DataFrame | None:
+    """The table as of its latest merge, or None before the first merge."""
+    m = manifest or read_manifest(spark, table)
+    if not m.pending():
+        return spark.read.parquet(_base_path(table, m.base)) if m.base else None
+    return fold(_parts(spark, table, m))
+
+
+def compact(spark: SparkSession, table: str, manifest: Manifest | None = None) -> None:
+    """Write the latest base and pending deltas, folded, as a new base; readers then skip those deltas."""
+    m = manifest or read_manifest(spark, table)
+    if not m.pending():
+        return
+    seq = max(m.drops.values())
+    fold(_parts(spark, table, m)).write.mode("overwrite").parquet(_base_path(table, seq))
+    _record(spark, table, "base", None, seq)
+    m.base = seq
+
+
+def merge_drop(
+    spark: SparkSession,
+    table: str,
+    lines: DataFrame,
+    batch_no: int,
+    manifest: Manifest | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> bool:
+    """Merge drop ``batch_no`` of ``lines`` into ``table``; False if it was merged before.
+
+    Pass the same ``manifest`` to a series of merges to read it only once.
+    """
+    m = manifest if manifest is not None else read_manifest(spark, table)
+    if batch_no in m.drops:
         return False
-    new = drop_summary(lines.where(F.col("batch_no") == batch_no))
-    if not entries:
-        version, merged = 0, new
-    else:
-        version = max(entries.values()) + 1
-        old = spark.read.parquet(f"{table}/versions/v={version - 1}")
-        o, n = old.alias("o"), new.alias("n")
-        merged = o.join(n, F.col("o.prompt") == F.col("n.prompt"), "full").select(
-            F.coalesce("o.prompt", "n.prompt").alias("prompt"),
-            F.when(F.col("o.first").isNull(), F.col("n.first"))
-            .when(F.col("n.first").isNull(), F.col("o.first"))
-            .otherwise(F.least("o.first", "n.first"))
-            .alias("first"),
-            F.greatest("o.last_batch", "n.last_batch").alias("last_batch"),
-            (F.coalesce("o.times_seen", F.lit(0)) + F.coalesce("n.times_seen", F.lit(0))).alias("times_seen"),
-        )
-    merged.write.mode("overwrite").parquet(f"{table}/versions/v={version}")
-    entry = spark.createDataFrame([(batch_no, version)], "batch_no bigint, version bigint")
-    entry.write.mode("append").parquet(table + "/manifest")
+    seq = max(m.drops.values(), default=0) + 1
+    drop_summary(lines.where(F.col("batch_no") == batch_no)).write.mode("overwrite").parquet(
+        _delta_path(table, batch_no)
+    )
+    _record(spark, table, "drop", batch_no, seq)
+    m.drops[batch_no] = seq
+    if len(m.pending()) >= compact_every:
+        compact(spark, table, m)
     return True
 
 
@@ -96,13 +163,12 @@ def upsert_prompt_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "prompt_lines").select("line_id", "batch_no", "line")
     table = work_dir(spark, "prompt_drops")
     drops = [r[0] for r in lines.select("batch_no").distinct().orderBy("batch_no").collect()]
+    manifest = read_manifest(spark, table)
     for b in drops:
-        merge_drop(spark, table, lines, b)
+        merge_drop(spark, table, lines, b, manifest)
     if drops:
-        merge_drop(spark, table, lines, drops[0])
+        merge_drop(spark, table, lines, drops[0], read_manifest(spark, table))
     state = current(spark, table)
     if state is None:
-        return spark.createDataFrame(
-            [], "prompt string, first_line_id bigint, first_batch bigint, last_batch bigint, times_seen bigint, source string"
-        )
+        return spark.createDataFrame([], TABLE_SCHEMA)
     return prompt_table(state)

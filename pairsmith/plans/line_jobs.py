@@ -26,7 +26,11 @@ def read_prompt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_prompt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accept or reject every line with its first failing reason; both sides are written."""
+    """Accept or reject every line with its first failing reason.
+
+    One pass writes both sides (``decision=accepted`` and ``decision=rejected``);
+    the lines per reason are then counted from the stored lines.
+    """
     judged = P.validate_prompt_lines(_lines(spark, tables_dir).select("line_id", "file_name", "batch_no", "line"))
     judged = judged.drop("record")
     run = work_dir(spark, "validate_prompt_lines")
@@ -34,6 +38,7 @@ def validate_prompt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     # One pass writes both outputs: decision=accepted/ and decision=rejected/.
     judged.withColumn("decision", decision).write.partitionBy("decision").parquet(run + "/lines")
     stored = spark.read.parquet(run + "/lines")
+    reject_counts(stored).write.parquet(run + "/reason_counts")
     return stored.select("line_id", "reject_reason", "prompt")
 
 

@@ -83,3 +83,31 @@ def test_merging_drops(spark):
     assert drops.merge_drop(spark, table, lines, 2)
     got = {r.prompt: tuple(r)[1:] for r in drops.prompt_table(drops.current(spark, table)).collect()}
     assert got == {"a": (1, 0, 2, 3, "s1"), "b": (2, 0, 0, 1, None)}
+
+
+def test_merging_drops_with_compaction(spark):
+    # made-up drops for the test: a prompt in every drop, compacted after every second merge
+    rows = [(d * 10 + i, d, '{"00": "%s", "source": "s%d"}' % ("a" if i == 0 else f"p{d}-{i}", d))
+            for d in range(5) for i in range(3)]
+    lines = spark.createDataFrame(rows, "line_id bigint, batch_no bigint, line string")
+    table = work_dir(spark, "test_drops_compacted")
+    for d in range(5):
+        assert drops.merge_drop(spark, table, lines, d, compact_every=2)
+    manifest = drops.read_manifest(spark, table)
+    assert manifest.base == 4 and manifest.pending() == [4]
+    assert not drops.merge_drop(spark, table, lines, 3, compact_every=2)
+    got = {r.prompt: tuple(r)[1:] for r in drops.prompt_table(drops.current(spark, table)).collect()}
+    assert got["a"] == (0, 0, 4, 5, "s0")
+    assert len(got) == 1 + 5 * 2
+    assert got["p4-2"] == (42, 4, 4, 1, "s4")
+
+
+def test_a_merge_that_stopped_before_its_manifest_entry_is_redone(spark):
+    # made-up drop for the test
+    lines = spark.createDataFrame([(1, 0, '{"00": "a"}'), (2, 0, '{"00": "a"}')], "line_id bigint, batch_no bigint, line string")
+    table = work_dir(spark, "test_drops_redo")
+    drops.drop_summary(lines).write.parquet(table + "/deltas/batch_no=0")
+    assert drops.current(spark, table) is None
+    assert drops.merge_drop(spark, table, lines, 0)
+    got = [tuple(r) for r in drops.prompt_table(drops.current(spark, table)).collect()]
+    assert got == [("a", 1, 0, 0, 2, None)]
