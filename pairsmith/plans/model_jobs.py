@@ -17,6 +17,7 @@ from pairsmith.functions import text as T
 from pairsmith.models import DigestModel
 from pairsmith.operators import generate as G
 from pairsmith.operators import prepare as P
+from pairsmith.operators.compute import compute_once, spread
 from pairsmith.operators.shards import assign_shards
 from pairsmith.plans import collect as C
 from pairsmith.session import materialize, read_table, work_dir
@@ -32,7 +33,7 @@ def _model(model):
 
 def collect_pairs(spark: SparkSession, tables_dir: str, model=None, settings: dict | None = None) -> DataFrame:
     """Validate raw prompt lines, sanitize, answer each accepted line once; pairs per line_id."""
-    lines = read_table(spark, tables_dir, "prompt_lines").select("line_id", "file_name", "batch_no", "line")
+    lines = spread(read_table(spark, tables_dir, "prompt_lines").select("line_id", "file_name", "batch_no", "line"))
     out = work_dir(spark, "collect_pairs") + "/pairs"
     done = C.collect_pairs(lines, _model(model), out, settings)
     return done.records.select("line_id", *PAIR_COLUMNS)
@@ -40,7 +41,7 @@ def collect_pairs(spark: SparkSession, tables_dir: str, model=None, settings: di
 
 def dataset_reconciliation(spark: SparkSession, tables_dir: str, model=None) -> DataFrame:
     """Every prompt line accounted for: lines per reject reason, succeeded and failed (zeros kept)."""
-    lines = read_table(spark, tables_dir, "prompt_lines").select("line_id", "line")
+    lines = spread(read_table(spark, tables_dir, "prompt_lines").select("line_id", "line"))
     out = work_dir(spark, "reconciliation") + "/pairs"
     done = C.collect_pairs(lines, DigestModel(fail_on_zero=True) if model is None else model, out)
     names = J.REJECT_REASONS + ["succeeded", "failed"]
@@ -107,8 +108,8 @@ def collect_pairs_for_shards(
 
 def documents_to_pairs(spark: SparkSession, tables_dir: str, model=None) -> DataFrame:
     """Documents as prompts: reject blanks, sanitize, keep the lowest doc_id per text, answer."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.col("text").alias("prompt"), "source")
-    prompts = P.dedup_prompts(P.reject_blank(docs).withColumn("prompt", T.sanitize("prompt")), "prompt", "doc_id")
+    docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", F.col("text").alias("prompt"), "source"))
+    prompts = P.dedup_prompts(compute_once(P.reject_blank(docs), {"prompt": T.sanitize("prompt")}), "prompt", "doc_id")
     judged = prompts.withColumn("reject_reason", F.lit(None).cast("string"))
     out = work_dir(spark, "documents_to_pairs") + "/pairs"
     done = C.answer_prompts(judged, _model(model), out)
@@ -126,10 +127,10 @@ def build_dataset(spark: SparkSession, tables_dir: str, model=None) -> DataFrame
     from pairsmith.plans.prompt_jobs import convert
 
     run = work_dir(spark, "build_dataset")
-    transcripts = read_table(spark, tables_dir, "transcripts")
-    prompts = materialize(convert(transcripts, run + "/prompts", run + "/transcript_rejects"), run + "/prompt_table")
-    cleaned = prompts.withColumn("prompt", P.clean_text("prompt"))
-    kept = P.reject_blank(cleaned).withColumn("prompt", T.sanitize("prompt"))
+    transcripts = spread(read_table(spark, tables_dir, "transcripts"))
+    prompts = convert(transcripts, run + "/prompts", run + "/transcript_rejects", run + "/prompt_table")
+    cleaned = compute_once(prompts, {"prompt": P.clean_text("prompt")})
+    kept = compute_once(P.reject_blank(cleaned), {"prompt": T.sanitize("prompt")})
     unique = P.dedup_prompts(kept, "prompt", "transcript_id")
     judged = unique.withColumn("reject_reason", F.lit(None).cast("string"))
     done = C.answer_prompts(judged, _model(model), run + "/pairs")

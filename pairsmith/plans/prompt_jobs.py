@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from pairsmith.functions import text as T
 from pairsmith.operators import prepare as P
+from pairsmith.operators.compute import compute_once, spread
 from pairsmith.operators.shards import assign_shards as _assign_shards
-from pairsmith.session import read_table, work_dir
+from pairsmith.session import materialize, read_table, work_dir
 from pairsmith.sources import jsonl
 
 
@@ -26,16 +27,20 @@ def _transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ transcripts
 
-def convert(transcripts: DataFrame, prompt_dir: str, quarantine_dir: str) -> DataFrame:
+def convert(transcripts: DataFrame, prompt_dir: str, quarantine_dir: str, table_dir: str | None = None) -> DataFrame:
     """Transcripts to prompt records, one per usable row, redelivered copies included.
 
     Rows lacking text or source are written to ``quarantine_dir`` with their
     status; the prompt records replace ``prompt_dir`` as JSON lines with keys
-    00 and source. Returns ``transcript_id, prompt, source``.
+    00 and source. Returns ``transcript_id, prompt, source``: with
+    ``table_dir``, read back from a Parquet copy stored there first, from
+    which the JSON lines are also written, so later stages do not convert again.
     """
     kept, rejected = P.project_transcript(transcripts.select("transcript_id", "text", "metadata"))
     rejected.write.mode("overwrite").parquet(quarantine_dir)
     prompts = P.transcripts_to_prompts(kept).select("transcript_id", "prompt", "source")
+    if table_dir is not None:
+        prompts = materialize(prompts, table_dir)
     jsonl.write_prompts(prompts, prompt_dir)
     return prompts
 
@@ -167,16 +172,16 @@ def clean_prompts(
 ) -> DataFrame:
     """HTML and Markdown removed, white space stripped, exact duplicates collapsed to the lowest id."""
     df = _prompts(spark, tables_dir).select("prompt_id", "prompt", "source").where(F.col("prompt").isNotNull())
-    cleaned = df.withColumn("prompt", P.clean_text("prompt", html, markdown, whitespace))
+    cleaned = compute_once(spread(df), {"prompt": P.clean_text("prompt", html, markdown, whitespace)})
     return P.dedup_prompts(cleaned, "prompt", "prompt_id")
 
 
 def pages_to_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Web pages' text, sanitized and deduplicated, with the page URL as source."""
-    pages = read_table(spark, tables_dir, "pages")
-    text = pages.select("page_id", T.strip_html("html").alias("prompt"), F.col("url").alias("source"))
+    pages = spread(read_table(spark, tables_dir, "pages").select("page_id", "html", F.col("url").alias("source")))
+    text = compute_once(pages, {"prompt": T.strip_html("html")}).drop("html")
     kept = text.where(F.col("prompt").isNotNull() & (F.col("prompt") != ""))
-    return P.dedup_prompts(kept.withColumn("prompt", T.sanitize("prompt")), "prompt", "page_id")
+    return P.dedup_prompts(compute_once(kept, {"prompt": T.sanitize("prompt")}), "prompt", "page_id")
 
 
 def stamp_provenance(spark: SparkSession, tables_dir: str, source: str | None = None, max_tokens: int = -1) -> DataFrame:
