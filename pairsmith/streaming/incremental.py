@@ -187,6 +187,50 @@ DEDUP_SCHEMA = StructType(
 )
 SEEN_SCHEMA = StructType(DEDUP_SCHEMA.fields + [StructField("batch", LongType())])
 
+# Rows out of the stateful step: kept first copies (reject_reason null) and rejected lines.
+_JUDGED_SCHEMA = StructType(
+    DEDUP_SCHEMA.fields
+    + [
+        StructField("file_name", StringType()),
+        StructField("line", StringType()),
+        StructField("reject_reason", StringType()),
+    ]
+)
+# Per prompt, the first copy emitted.
+_FIRST_COPY_STATE = StructType([StructField("line_id", LongType()), StructField("batch_no", LongType())])
+
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _first_copies(key, chunks, state):
+    """One group of a micro-batch: a rejected line (keyed by its line_id), or the copies of one prompt.
+
+    A prompt not seen in earlier batches emits its smallest ``(batch_no,
+    line_id)`` copy and records it in the state; a seen one emits nothing.
+    Copies arrive in Arrow chunks and only the running minimum is kept.
+    """
+    import pandas as pd
+
+    prompt, reject_line = key
+    if not pd.isna(reject_line):  # a null key part arrives as NaN
+        for pdf in chunks:
+            yield pdf[[f.name for f in _JUDGED_SCHEMA.fields]]
+        return
+    best = None
+    for pdf in chunks:
+        if state.exists:
+            continue
+        top = pdf.sort_values(["batch_no", "line_id"]).iloc[0]
+        candidate = (int(top["batch_no"]), int(top["line_id"]))
+        best = candidate if best is None or candidate < best else best
+    if best is None:
+        return
+    state.update((best[1], best[0]))
+    yield pd.DataFrame(
+        {"line_id": [best[1]], "batch_no": [best[0]], "prompt": [prompt], "file_name": [None], "line": [None],
+         "reject_reason": [None]}
+    )
+
 
 def dedup_prompt_stream(
     spark: SparkSession,
@@ -199,26 +243,38 @@ def dedup_prompt_stream(
 ) -> StreamingQuery:
     """The first copy of each accepted prompt, as prompt line files arrive in drop order.
 
-    Within a batch, copies collapse to the smallest ``(batch_no, line_id)``
-    (a partial aggregate, so a hot prompt costs one row per task). The
-    output itself is the set of prompts already emitted: a batch keeps only
-    prompts absent from the output of earlier batches, which survives
-    restarts because it is stored, not held in memory.
+    The prompts already emitted live in the query's checkpointed state store,
+    one entry per distinct prompt, so each micro-batch looks up only its own
+    prompts and a restart never emits a prompt twice. Among a batch's copies
+    of a new prompt the smallest ``(batch_no, line_id)`` is kept. Rejected
+    lines pass through keyed by line id, storing no state, to
+    ``<output>_rejects``. A session that has not chosen a state store gets
+    RocksDB, so the state of every distinct prompt need not fit in memory;
+    the choice is fixed by the query's first run.
     """
+    conf = "spark.sql.streaming.stateStore.providerClass"
+    if not spark.conf.get(conf, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(conf):
+        spark.conf.set(conf, ROCKSDB_STATE_STORE)
+    lines = _stream(spark, source, PROMPT_LINE_SCHEMA, source_format, files_per_batch)
+    judged = P.validate_prompt_lines(lines.select("line_id", "file_name", "batch_no", "line")).drop("record", "source")
+    keyed = judged.select(
+        "line_id", "batch_no", "prompt", "file_name",
+        F.when(F.col("reject_reason").isNotNull(), F.col("line")).alias("line"),
+        "reject_reason",
+        F.when(F.col("reject_reason").isNotNull(), F.col("line_id")).alias("reject_line"),
+    )
+    firsts = keyed.groupBy("prompt", "reject_line").applyInPandasWithState(
+        _first_copies, _JUDGED_SCHEMA, _FIRST_COPY_STATE, "append", "NoTimeout"
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = P.validate_prompt_lines(batch.select("line_id", "file_name", "batch_no", "line")).drop("record")
-        accepted, rejected = P.split_rejects(judged)
-        rejected.write.mode("overwrite").parquet(batch_path(output.rstrip("/") + "_rejects", batch_id))
-        first = (
-            accepted.groupBy("prompt")
-            .agg(F.min(F.struct("batch_no", "line_id")).alias("_first"))
-            .select(F.col("_first.line_id").alias("line_id"), F.col("_first.batch_no").alias("batch_no"), "prompt")
-        )
-        earlier = read_batches(spark, output, schema=SEEN_SCHEMA, keep_batch=True).where(F.col("batch") < batch_id)
-        fresh = first.join(earlier.select("prompt"), "prompt", "left_anti").select("line_id", "batch_no", "prompt")
-        fresh.write.mode("overwrite").parquet(batch_path(output, batch_id))
-
-    return _run(
-        _stream(spark, source, PROMPT_LINE_SCHEMA, source_format, files_per_batch), handle, checkpoint, available_now
-    )
+        batch.persist()
+        try:
+            kept = batch.where(F.col("reject_reason").isNull()).select("line_id", "batch_no", "prompt")
+            kept.write.mode("overwrite").parquet(batch_path(output, batch_id))
+            rejected = batch.where(F.col("reject_reason").isNotNull()).drop("prompt")
+            rejected.write.mode("overwrite").parquet(batch_path(output.rstrip("/") + "_rejects", batch_id))
+        finally:
+            batch.unpersist()
+
+    return _run(firsts, handle, checkpoint, available_now)

@@ -63,6 +63,11 @@ def test_dedup_stream_keeps_first_copy_across_restarts(spark):
         F.min(F.struct("batch_no", "line_id")).alias("m")
     ).select(F.col("m.line_id").alias("line_id"), F.col("m.batch_no").alias("batch_no"), "prompt")
     assert sorted(got.select("line_id", "batch_no", "prompt").collect()) == sorted(want.collect())
+    rejected = spark.read.parquet(out + "_rejects")
+    assert sorted(r.line_id for r in rejected.collect()) == sorted(
+        r.line_id for r in everything.where(F.col("line").startswith("not")).collect()
+    )
+    assert set(r.reject_reason for r in rejected.collect()) == {"malformed"}
 
 
 def test_transcript_stream_keeps_redelivered_copies(spark):
