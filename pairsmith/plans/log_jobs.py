@@ -129,6 +129,20 @@ def pair_source_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def conversation_source_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per conversation source: conversations, distinct prompts, empty turns and mean turn lengths."""
+    log = _table(spark, tables_dir, "conversation_log")
+    turns = ["prompt", "response", "follow_up", "follow_up_response"]
+    return log.groupBy("source").agg(
+        F.count("*").alias("conversations"),
+        F.count_distinct("prompt").alias("distinct_prompts"),
+        F.count_if(F.col("response") == "").alias("empty_responses"),
+        F.count_if(F.col("follow_up") == "").alias("empty_follow_ups"),
+        F.count_if(F.col("follow_up_response") == "").alias("empty_answers"),
+        *[F.avg(T.text_length(t)).alias(f"avg_{t}_len") for t in turns],
+    )
+
+
 def source_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per prompt source (null its own group): rows, nulls, distinct, blanks, over the cap, lengths."""
     prompts = _table(spark, tables_dir, "prompts").select("source", "prompt")

@@ -106,6 +106,31 @@ def collect_pairs_for_shards(
     return done.records.select("prompt_id", "shard_id", "prompt", "response", "prompt_len", "response_len")
 
 
+def shard_report(spark: SparkSession, tables_dir: str, shard_size: int = 200, model=None) -> DataFrame:
+    """Per shard of a pair collection run: prompts, succeeded, failed, and its prompt_id range.
+
+    Accepted (non-blank) prompts are cut into consecutive shards by prompt_id,
+    sanitized and answered once each (by default with the stub that fails
+    on digests starting with 0); the stored results are then counted per
+    shard, so the shards worth rerunning can be chosen for
+    :func:`collect_pairs_for_shards`.
+    """
+    prompts = read_table(spark, tables_dir, "prompts").select("prompt_id", "prompt", "source")
+    sharded = assign_shards(P.reject_blank(prompts), "prompt_id", shard_size)
+    judged = compute_once(sharded, {"prompt": T.sanitize("prompt")}).withColumn(
+        "reject_reason", F.lit(None).cast("string")
+    )
+    out = work_dir(spark, "shard_report") + "/pairs"
+    done = C.answer_prompts(judged, DigestModel(fail_on_zero=True) if model is None else model, out)
+    return done.results.groupBy("shard_id").agg(
+        F.count("*").alias("prompts"),
+        F.count_if(F.col("error").isNull()).alias("succeeded"),
+        F.count_if(F.col("error").isNotNull()).alias("failed"),
+        F.min("prompt_id").alias("first_prompt_id"),
+        F.max("prompt_id").alias("last_prompt_id"),
+    )
+
+
 def documents_to_pairs(spark: SparkSession, tables_dir: str, model=None) -> DataFrame:
     """Documents as prompts: reject blanks, sanitize, keep the lowest doc_id per text, answer."""
     docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", F.col("text").alias("prompt"), "source"))
