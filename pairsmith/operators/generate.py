@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pairsmith.functions.text import FOLLOW_UP_INSTRUCTION
-from pairsmith.operators.compute import spread
 
 Part = tuple[str, str]  # ("col", column name) or ("lit", literal text)
 Step = tuple[str, Sequence[Part]]
@@ -100,18 +99,20 @@ def run_steps(
     """Add one string column per step plus ``error``; exactly one pass over the input.
 
     ``partitions`` spreads rows over that many tasks first (round robin, which
-    Spark makes repeatable on retry), and 0 keeps the input's partitioning. By
-    default an input with fewer partitions than the cluster has task slots is
-    spread over the slots, since model calls cost per row however few bytes a
-    row holds; a larger input keeps its partitions and is not shuffled. ``concurrency`` runs that many calls at once inside each task, for
+    Spark makes repeatable on retry), and 0 keeps the input's partitioning. It
+    defaults to the larger of the cluster's task slots and the input's
+    partition count: model calls cost per row however few bytes a row holds,
+    and a shuffle before this stage may be coalesced by adaptive execution
+    into a few partitions by bytes, which an explicit count prevents. ``concurrency`` runs that many calls at once inside each task, for
     models that wait on a network. Rows where ``skip_col`` is not null (a
     reject reason, say) pass through without a call, with null outputs.
     """
     names = [n for n, _ in steps]
     base = df.drop(*[c for c in names + ["error"] if c in df.columns])
     if partitions is None:
-        base = spread(base)
-    elif partitions:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        partitions = max(slots, base.rdd.getNumPartitions())
+    if partitions:
         base = base.repartition(partitions)
     schema = StructType(
         list(base.schema.fields)
