@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pairsmith.functions import json as J
 from pairsmith.functions import text as T
+from pairsmith.operators.compute import compute_once
 
 
 # ---------------------------------------------------------------- transcripts
@@ -203,6 +204,24 @@ def clean_text(
     return c
 
 
+def clean_prompts(
+    df: DataFrame,
+    prompt_col: str = "prompt",
+    id_col: str = "prompt_id",
+    html: bool = True,
+    markdown: bool = True,
+    whitespace: bool = True,
+) -> DataFrame:
+    """The manual cleaning step: markup removed, white space stripped, exact duplicates collapsed.
+
+    Null prompts are left out; each prompt is cleaned once, and duplicates of
+    the cleaned text keep the row with the lowest ``id_col``.
+    """
+    kept = df.where(F.col(prompt_col).isNotNull())
+    cleaned = compute_once(kept, {prompt_col: clean_text(prompt_col, html, markdown, whitespace)})
+    return dedup_prompts(cleaned, prompt_col, id_col)
+
+
 def dedup_prompts(df: DataFrame, prompt_col: str = "prompt", id_col: str = "prompt_id") -> DataFrame:
     """One row per exact prompt: the one with the lowest ``id_col``, other columns from that row.
 

@@ -21,6 +21,7 @@ from pairsmith.functions import text as T
 from pairsmith.models import DigestModel
 from pairsmith.operators import generate as G
 from pairsmith.operators import prepare as P
+from pairsmith.operators.compute import compute_once
 from pairsmith.session import materialize
 from pairsmith.sources import jsonl
 
@@ -185,6 +186,34 @@ def collect_conversations(
     return _run(judged, model, output, steps, None, partitions, concurrency, write)
 
 
+def build_dataset(
+    transcripts: DataFrame,
+    model,
+    output: str,
+    work: str,
+    settings: dict | None = None,
+    partitions: int | None = None,
+    concurrency: int = 1,
+) -> Collected:
+    """The whole workflow: tagged transcripts to cleaned, deduplicated, answered pair records.
+
+    Transcripts lacking text or source go to ``<work>/transcript_rejects``; the
+    prompt records are stored once (``<work>/prompt_table``, and as JSON lines
+    in ``<work>/prompts``); then HTML and Markdown are removed, white space
+    stripped, blank prompts rejected, the rest sanitized and deduplicated
+    (lowest ``transcript_id``, since sanitizing can create new duplicates), and
+    each unique prompt is answered once.
+    """
+    from pairsmith.plans.prompt_jobs import convert
+
+    prompts = convert(transcripts, work + "/prompts", work + "/transcript_rejects", work + "/prompt_table")
+    cleaned = compute_once(prompts, {"prompt": P.clean_text("prompt")})
+    kept = compute_once(P.reject_blank(cleaned), {"prompt": T.sanitize("prompt")})
+    unique = P.dedup_prompts(kept, "prompt", "transcript_id")
+    judged = unique.withColumn("reject_reason", F.lit(None).cast("string"))
+    return answer_prompts(judged, model, output, settings, None, partitions, concurrency)
+
+
 def resume_candidates(prompts: DataFrame, done: DataFrame, id_col: str = "prompt_id") -> DataFrame:
     """Prompt rows whose id appears in no row of ``done`` (null ids there match nothing).
 

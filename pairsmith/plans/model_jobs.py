@@ -149,16 +149,9 @@ def build_dataset(spark: SparkSession, tables_dir: str, model=None) -> DataFrame
     stripped, blank ones rejected, sanitized, deduplicated (lowest
     transcript_id) and answered once each.
     """
-    from pairsmith.plans.prompt_jobs import convert
-
     run = work_dir(spark, "build_dataset")
     transcripts = spread(read_table(spark, tables_dir, "transcripts"))
-    prompts = convert(transcripts, run + "/prompts", run + "/transcript_rejects", run + "/prompt_table")
-    cleaned = compute_once(prompts, {"prompt": P.clean_text("prompt")})
-    kept = compute_once(P.reject_blank(cleaned), {"prompt": T.sanitize("prompt")})
-    unique = P.dedup_prompts(kept, "prompt", "transcript_id")
-    judged = unique.withColumn("reject_reason", F.lit(None).cast("string"))
-    done = C.answer_prompts(judged, _model(model), run + "/pairs")
+    done = C.build_dataset(transcripts, _model(model), run + "/pairs", run)
     return done.records.select("transcript_id", "prompt", "response", "source", "prompt_len", "response_len")
 
 

@@ -171,9 +171,8 @@ def clean_prompts(
     spark: SparkSession, tables_dir: str, html: bool = True, markdown: bool = True, whitespace: bool = True
 ) -> DataFrame:
     """HTML and Markdown removed, white space stripped, exact duplicates collapsed to the lowest id."""
-    df = _prompts(spark, tables_dir).select("prompt_id", "prompt", "source").where(F.col("prompt").isNotNull())
-    cleaned = compute_once(spread(df), {"prompt": P.clean_text("prompt", html, markdown, whitespace)})
-    return P.dedup_prompts(cleaned, "prompt", "prompt_id")
+    df = spread(_prompts(spark, tables_dir).select("prompt_id", "prompt", "source"))
+    return P.clean_prompts(df, "prompt", "prompt_id", html, markdown, whitespace)
 
 
 def pages_to_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
