@@ -5,16 +5,18 @@ first line and drop, the source of that line, the last drop it appeared in,
 and how many lines carried it.
 
 Storage is merge-on-read, so merging a drop costs work in proportion to the
-drop, not to the table. A merge writes the drop's own summary (one row per
-prompt in it, combined map-side, so a prompt repeated across a third of the
-drop costs one row per task) as a delta, then records the drop in a small
-manifest. The table is the fold of the latest base and the deltas recorded
-after it; every ``compact_every`` merges that fold is written as a new base,
-so a reader never combines more than that many deltas. The three counters
-fold with associative, commutative operations (least first line, greatest
-last drop, sum of lines), so the fold equals merging the drops one by one in
-order. A drop that the manifest already lists is not merged again, and a
-merge that stopped before its manifest entry is redone from scratch.
+drop, not to the table. A merge writes the drop's accepted lines, each
+already in the table's shape, as a delta (a map-only step: no shuffle), then
+records the drop in a small manifest. The table is the fold of the latest
+base and the deltas recorded after it; every ``compact_every`` merges that
+fold is written as a new base, so a reader never combines more than that
+many deltas. The fold is a partial aggregate, combined map-side, so a prompt
+repeated across a third of the lines costs one row per task in its shuffle.
+The three counters fold with associative, commutative operations (least
+first line, greatest last drop, sum of lines), so the fold equals merging
+the drops one by one in order. A drop that the manifest already lists is not
+merged again, and a merge that stopped before its manifest entry is redone
+from scratch.
 """
 
 from __future__ import annotations
@@ -76,17 +78,23 @@ def _base_path(table: str, seq: int) -> str:
     return f"{table}/bases/merges={seq}"
 
 
-def drop_summary(lines: DataFrame) -> DataFrame:
-    """One row per accepted prompt of the given lines, in the stored table's shape."""
+def drop_lines(lines: DataFrame) -> DataFrame:
+    """The accepted lines of a drop, each in the stored table's shape (a map-only step)."""
     judged = P.validate_prompt_lines(lines.select("line_id", "batch_no", "line"))
     accepted, _ = P.split_rejects(judged.drop("record"))
-    return accepted.groupBy("prompt").agg(
-        F.min(F.struct("batch_no", "line_id", "source")).alias("first"),
-        F.max("batch_no").alias("last_batch"),
-        F.count("*").alias("times_seen"),
+    return accepted.select(
+        "prompt",
+        F.struct("batch_no", "line_id", "source").alias("first"),
+        F.col("batch_no").alias("last_batch"),
+        F.lit(1).cast("bigint").alias("times_seen"),
     )
 
 
+def drop_summary(lines: DataFrame) -> DataFrame:
+    """One row per accepted prompt of the given lines, in the stored table's shape."""
+    return fold(drop_lines(lines))
+
+
 def fold(parts: DataFrame) -> DataFrame:
     """Combine summaries of the same prompt: first line, last drop and line counts."""
     return parts.groupBy("prompt").agg(
@@ -136,7 +144,7 @@ def merge_drop(
     if batch_no in m.drops:
         return False
     seq = max(m.drops.values(), default=0) + 1
-    drop_summary(lines.where(F.col("batch_no") == batch_no)).write.mode("overwrite").parquet(
+    drop_lines(lines.where(F.col("batch_no") == batch_no)).write.mode("overwrite").parquet(
         _delta_path(table, batch_no)
     )
     _record(spark, table, "drop", batch_no, seq)
