@@ -4,6 +4,7 @@ Python's ``json`` module keeps the last of repeated keys, as the jobs do, so it
 can judge every line independently: the tables' own lines, odd rows included.
 """
 
+import hashlib
 import json
 import math
 import os
@@ -13,7 +14,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from pairsmith.plans import drops, line_jobs, corpus_jobs
+from pairsmith.plans import corpus_jobs, drops, line_jobs, model_jobs
 
 # White space a blank prompt consists of: U+0009-000D, U+001C-0020, U+0085, U+00A0, U+1680,
 # U+2000-200A, U+2028, U+2029, U+202F, U+205F, U+3000.
@@ -157,3 +158,37 @@ def test_map_corpus_covers_every_accepted_line(spark, tables):
     assert got.cluster.between(0, 2).all()
     same = got.round({"x": 9, "y": 9}).groupby("prompt")[["x", "y", "cluster"]].nunique()
     assert (same == 1).all().all()
+
+
+CONTROLS = re.compile("[\x00-\x08\x0b-\x1f]")
+
+
+def _sanitize(prompt):
+    return CONTROLS.sub("", prompt)[:4096]
+
+
+def _digest(text):
+    return hashlib.md5(text.encode("utf-8")).hexdigest()
+
+
+def test_collect_pairs(spark, tables):
+    path, want = tables
+    accepted = want[want.reject_reason.isna()]
+    expected = Counter()
+    for i, p, src in zip(accepted.line_id, accepted.prompt, accepted.source):
+        s = _sanitize(p)
+        r = "R:" + _digest(s)
+        expected[(i, s, r, -1, src, len(s), len(r))] += 1
+    cols = ["line_id", "prompt", "response", "max_tokens", "source", "prompt_len", "response_len"]
+    got = Counter(tuple(r[c] for c in cols) for r in model_jobs.collect_pairs(spark, path).collect())
+    assert got == expected
+
+
+def test_dataset_reconciliation(spark, tables):
+    path, want = tables
+    outcomes = Counter(want.reject_reason.dropna())
+    for p in want[want.reject_reason.isna()].prompt:
+        outcomes["failed" if _digest(_sanitize(p)).startswith("0") else "succeeded"] += 1
+    got = {r.outcome: r.lines for r in model_jobs.dataset_reconciliation(spark, path).collect()}
+    assert got == {o: outcomes.get(o, 0) for o in REASONS + ["succeeded", "failed"]}
+    assert sum(got.values()) == len(want)
