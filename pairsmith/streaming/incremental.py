@@ -187,15 +187,6 @@ DEDUP_SCHEMA = StructType(
 )
 SEEN_SCHEMA = StructType(DEDUP_SCHEMA.fields + [StructField("batch", LongType())])
 
-# Rows out of the stateful step: kept first copies (reject_reason null) and rejected lines.
-_JUDGED_SCHEMA = StructType(
-    DEDUP_SCHEMA.fields
-    + [
-        StructField("file_name", StringType()),
-        StructField("line", StringType()),
-        StructField("reject_reason", StringType()),
-    ]
-)
 # Per prompt, the first copy emitted.
 _FIRST_COPY_STATE = StructType([StructField("line_id", LongType()), StructField("batch_no", LongType())])
 
@@ -203,33 +194,29 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 
 
 def _first_copies(key, chunks, state):
-    """One group of a micro-batch: a rejected line (keyed by its line_id), or the copies of one prompt.
+    """The summaries of one prompt in a micro-batch: emit the smallest copy unless emitted before.
 
-    A prompt not seen in earlier batches emits its smallest ``(batch_no,
-    line_id)`` copy and records it in the state; a seen one emits nothing.
-    Copies arrive in Arrow chunks and only the running minimum is kept.
+    Each upstream batch contributes at most one summary row per prompt, so a
+    group stays small however often the prompt repeats.
     """
     import pandas as pd
 
-    prompt, reject_line = key
-    if not pd.isna(reject_line):  # a null key part arrives as NaN
-        for pdf in chunks:
-            yield pdf[[f.name for f in _JUDGED_SCHEMA.fields]]
-        return
-    best = None
-    for pdf in chunks:
-        if state.exists:
-            continue
-        top = pdf.sort_values(["batch_no", "line_id"]).iloc[0]
-        candidate = (int(top["batch_no"]), int(top["line_id"]))
-        best = candidate if best is None or candidate < best else best
-    if best is None:
+    if state.exists:
+        for _ in chunks:
+            pass
         return
-    state.update((best[1], best[0]))
-    yield pd.DataFrame(
-        {"line_id": [best[1]], "batch_no": [best[0]], "prompt": [prompt], "file_name": [None], "line": [None],
-         "reject_reason": [None]}
-    )
+    parts = [pdf[["batch_no", "line_id"]] for pdf in chunks]
+    rows = pd.concat(parts).sort_values(["batch_no", "line_id"])
+    batch_no, line_id = int(rows.iloc[0]["batch_no"]), int(rows.iloc[0]["line_id"])
+    state.update((line_id, batch_no))
+    yield pd.DataFrame({"line_id": [line_id], "batch_no": [batch_no], "prompt": [key[0]]})
+
+
+def _use_rocksdb(spark: SparkSession) -> None:
+    conf = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(conf, None)
+    if not current or "HDFSBackedStateStoreProvider" in current:
+        spark.conf.set(conf, ROCKSDB_STATE_STORE)
 
 
 def dedup_prompt_stream(
@@ -240,41 +227,52 @@ def dedup_prompt_stream(
     files_per_batch: int = 1,
     source_format: str = "parquet",
     available_now: bool = True,
-) -> StreamingQuery:
+) -> tuple[StreamingQuery, StreamingQuery]:
     """The first copy of each accepted prompt, as prompt line files arrive in drop order.
 
-    The prompts already emitted live in the query's checkpointed state store,
-    one entry per distinct prompt, so each micro-batch looks up only its own
-    prompts and a restart never emits a prompt twice. Among a batch's copies
-    of a new prompt the smallest ``(batch_no, line_id)`` is kept. Rejected
-    lines pass through keyed by line id, storing no state, to
-    ``<output>_rejects``. A session that has not chosen a state store gets
-    RocksDB, so the state of every distinct prompt need not fit in memory;
-    the choice is fixed by the query's first run.
+    Two checkpointed queries, run in turn. The first judges each micro-batch
+    of lines, quarantines rejects to ``<output>_rejects/batch=<id>``, and
+    appends one summary row per accepted prompt (its smallest ``(batch_no,
+    line_id)``, a partial aggregate, so a prompt holding a third of a batch
+    costs one row per task) to ``<checkpoint>/summaries``; a replayed batch
+    appends the same minimum again, which changes nothing. The second streams
+    those summaries into a stateful step that keeps the prompts already
+    emitted in its state store, one entry per distinct prompt: a micro-batch
+    looks up only its own prompts, emits the smallest copy of each new one to
+    ``<output>/batch=<id>``, and a restart never emits a prompt twice. Files
+    arrive in drop order, so a later summary never holds a smaller copy. A
+    session that has not chosen a state store gets RocksDB, so the state need
+    not fit in memory; the choice is fixed by the query's first run.
     """
-    conf = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(conf, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(conf):
-        spark.conf.set(conf, ROCKSDB_STATE_STORE)
+    _use_rocksdb(spark)
+    summaries = checkpoint.rstrip("/") + "/summaries"
+
+    def summarize(batch: DataFrame, batch_id: int) -> None:
+        judged = P.validate_prompt_lines(batch.select("line_id", "file_name", "batch_no", "line")).drop("record")
+        accepted, rejected = P.split_rejects(judged)
+        rejected.write.mode("overwrite").parquet(batch_path(output.rstrip("/") + "_rejects", batch_id))
+        first = accepted.groupBy("prompt").agg(F.min(F.struct("batch_no", "line_id")).alias("_first"))
+        first.select("prompt", "_first.batch_no", "_first.line_id").write.mode("append").parquet(summaries)
+
     lines = _stream(spark, source, PROMPT_LINE_SCHEMA, source_format, files_per_batch)
-    judged = P.validate_prompt_lines(lines.select("line_id", "file_name", "batch_no", "line")).drop("record", "source")
-    keyed = judged.select(
-        "line_id", "batch_no", "prompt", "file_name",
-        F.when(F.col("reject_reason").isNotNull(), F.col("line")).alias("line"),
-        "reject_reason",
-        F.when(F.col("reject_reason").isNotNull(), F.col("line_id")).alias("reject_line"),
-    )
-    firsts = keyed.groupBy("prompt", "reject_line").applyInPandasWithState(
-        _first_copies, _JUDGED_SCHEMA, _FIRST_COPY_STATE, "append", "NoTimeout"
+    judging = _run(lines, summarize, checkpoint.rstrip("/") + "/lines", available_now)
+
+    try:  # a file stream needs its folder, which a run without input never wrote
+        spark.read.schema(_SUMMARY_SCHEMA).parquet(summaries)
+    except AnalysisException:
+        spark.createDataFrame([], _SUMMARY_SCHEMA).write.mode("append").parquet(summaries)
+    summary_rows = spark.readStream.schema(_SUMMARY_SCHEMA).parquet(summaries)
+    firsts = summary_rows.groupBy("prompt").applyInPandasWithState(
+        _first_copies, DEDUP_SCHEMA, _FIRST_COPY_STATE, "append", "NoTimeout"
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            kept = batch.where(F.col("reject_reason").isNull()).select("line_id", "batch_no", "prompt")
-            kept.write.mode("overwrite").parquet(batch_path(output, batch_id))
-            rejected = batch.where(F.col("reject_reason").isNotNull()).drop("prompt")
-            rejected.write.mode("overwrite").parquet(batch_path(output.rstrip("/") + "_rejects", batch_id))
-        finally:
-            batch.unpersist()
-
-    return _run(firsts, handle, checkpoint, available_now)
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(batch_path(output, batch_id))
+
+    emitting = _run(firsts, emit, checkpoint.rstrip("/") + "/firsts", available_now)
+    return judging, emitting
+
+
+_SUMMARY_SCHEMA = StructType(
+    [StructField("prompt", StringType()), StructField("batch_no", LongType()), StructField("line_id", LongType())]
+)
