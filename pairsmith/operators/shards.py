@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 def rank_by(df: DataFrame, id_col: str, partitions: int | None = None) -> DataFrame:
     """Add ``rank``, 1.. by ascending ``id_col`` (ties keep an arbitrary but fixed order)."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitioned = df.repartitionByRange(n, F.col(id_col))
     ranged = (
-        df.repartitionByRange(n, F.col(id_col))
-        .sortWithinPartitions(id_col)
+        partitioned.sortWithinPartitions(id_col)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
     )
-    counts = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
+    # Counting needs no order; both branches read the same range exchange.
+    counts = partitioned.select(F.spark_partition_id().alias("_part")).groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = counts.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
