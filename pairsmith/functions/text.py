@@ -49,6 +49,12 @@ def before_first_bot(text: Column | str) -> Column:
     return F.substring_index(_col(text), BOT_TAG, 1)
 
 
+def count_of(text: Column | str, tag: str) -> Column:
+    """Non-overlapping occurrences of ``tag`` in the text, as a bigint."""
+    c = _col(text)
+    return ((F.length(c) - F.length(F.replace(c, F.lit(tag), F.lit("")))) / F.lit(len(tag))).cast("bigint")
+
+
 def strip_whitespace(text: Column | str) -> Column:
     """Remove :data:`WS` code points from both ends; inner ones stay."""
     return F.btrim(_col(text), F.lit(WS))

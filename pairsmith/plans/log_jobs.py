@@ -143,6 +143,25 @@ def conversation_source_profile(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+# Upper bounds (inclusive, in code points) of the prompt length buckets; longer prompts are over the cap.
+LENGTH_BUCKETS = [(0, "0"), (63, "1-63"), (255, "64-255"), (1023, "256-1023"), (4095, "1024-4095"), (4096, "4096")]
+
+
+def length_bucket(n: Column) -> Column:
+    """The label of a length's bucket: 0, 1-63, 64-255, 256-1023, 1024-4095, 4096 or over_4096."""
+    out = F.when(n > LENGTH_BUCKETS[-1][0], "over_4096")
+    for upper, label in reversed(LENGTH_BUCKETS):
+        out = F.when(n <= upper, label).otherwise(out)
+    return out
+
+
+def prompt_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-null prompts per source and length bucket, to see how many the 4096 code point cap cuts."""
+    prompts = _table(spark, tables_dir, "prompts").where(F.col("prompt").isNotNull())
+    bucket = length_bucket(T.text_length("prompt"))
+    return prompts.groupBy("source", bucket.alias("bucket")).agg(F.count("*").alias("prompts"))
+
+
 def source_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per prompt source (null its own group): rows, nulls, distinct, blanks, over the cap, lengths."""
     prompts = _table(spark, tables_dir, "prompts").select("source", "prompt")

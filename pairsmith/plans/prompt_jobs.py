@@ -51,6 +51,33 @@ def convert_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return convert(_transcripts(spark, tables_dir), run + "/prompts", run + "/rejects")
 
 
+def transcript_turn_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per transcript source: how much of each transcript the converter keeps.
+
+    Over transcripts with text, grouped by their nested source (null its own
+    group): transcripts; untagged, with no human tag (passed whole);
+    multi_turn, with two or more human tags (only the last is kept, earlier
+    context is lost); no_bot_reply, with no bot tag after the last human tag;
+    empty_prompts, converting to ''; and the mean number of human tags.
+    """
+    df = _transcripts(spark, tables_dir).where(F.col("text").isNotNull())
+    turns = T.count_of("text", T.HUMAN_TAG)
+    rows = df.select(
+        F.col("metadata.source").alias("source"),
+        turns.alias("turns"),
+        T.after_last_human("text").contains(T.BOT_TAG).alias("has_bot"),
+        (T.transcript_prompt("text") == "").alias("empty"),
+    )
+    return rows.groupBy("source").agg(
+        F.count("*").alias("transcripts"),
+        F.count_if(F.col("turns") == 0).alias("untagged"),
+        F.count_if(F.col("turns") >= 2).alias("multi_turn"),
+        F.count_if(~F.col("has_bot")).alias("no_bot_reply"),
+        F.count_if("empty").alias("empty_prompts"),
+        F.avg("turns").alias("avg_human_turns"),
+    )
+
+
 def read_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every transcript row with its nested source and a status the converter can act on."""
     df = P.transcript_status(_transcripts(spark, tables_dir))
