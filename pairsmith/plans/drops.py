@@ -21,6 +21,7 @@ from scratch.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -128,6 +129,44 @@ def compact(spark: SparkSession, table: str, manifest: Manifest | None = None) -
     m.base = seq
 
 
+def _write_delta(table: str, lines: DataFrame, batch_no: int) -> None:
+    drop_lines(lines.where(F.col("batch_no") == batch_no)).write.mode("overwrite").parquet(
+        _delta_path(table, batch_no)
+    )
+
+
+def merge_drops(
+    spark: SparkSession,
+    table: str,
+    lines: DataFrame,
+    batch_nos: list[int],
+    manifest: Manifest | None = None,
+    compact_every: int = COMPACT_EVERY,
+    parallelism: int = 4,
+) -> list[int]:
+    """Merge each of ``batch_nos`` not merged yet as its own delta, in ascending order; returns those merged.
+
+    The deltas do not depend on each other, so up to ``parallelism`` of them
+    are written as concurrent Spark jobs. Their manifest rows, numbered in
+    ascending ``batch_no`` order, are then appended in one write: a stop
+    before it leaves none of them merged, and a rerun writes them again.
+    """
+    m = manifest if manifest is not None else read_manifest(spark, table)
+    todo = sorted(b for b in set(batch_nos) if b not in m.drops)
+    if not todo:
+        return []
+    with ThreadPoolExecutor(max(1, parallelism)) as pool:
+        list(pool.map(lambda b: _write_delta(table, lines, b), todo))
+    first = max(m.drops.values(), default=0) + 1
+    rows = [("drop", b, first + i) for i, b in enumerate(todo)]
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).write.mode("append").parquet(table + "/manifest")
+    for _, b, seq in rows:
+        m.drops[b] = seq
+    if len(m.pending()) >= compact_every:
+        compact(spark, table, m)
+    return todo
+
+
 def merge_drop(
     spark: SparkSession,
     table: str,
@@ -144,9 +183,7 @@ def merge_drop(
     if batch_no in m.drops:
         return False
     seq = max(m.drops.values(), default=0) + 1
-    drop_lines(lines.where(F.col("batch_no") == batch_no)).write.mode("overwrite").parquet(
-        _delta_path(table, batch_no)
-    )
+    _write_delta(table, lines, batch_no)
     _record(spark, table, "drop", batch_no, seq)
     m.drops[batch_no] = seq
     if len(m.pending()) >= compact_every:
@@ -167,13 +204,17 @@ def prompt_table(state: DataFrame) -> DataFrame:
 
 
 def upsert_prompt_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every drop of the prompt lines in ascending order, then merge the first again (a no-op)."""
+    """Merge every drop of the prompt lines in ascending order, then merge the first again (a no-op).
+
+    Drops are merged ``COMPACT_EVERY`` at a time with :func:`merge_drops`, so
+    a base is written after each such group.
+    """
     lines = read_table(spark, tables_dir, "prompt_lines").select("line_id", "batch_no", "line")
     table = work_dir(spark, "prompt_drops")
     drops = [r[0] for r in lines.select("batch_no").distinct().orderBy("batch_no").collect()]
     manifest = read_manifest(spark, table)
-    for b in drops:
-        merge_drop(spark, table, lines, b, manifest)
+    for i in range(0, len(drops), COMPACT_EVERY):
+        merge_drops(spark, table, lines, drops[i : i + COMPACT_EVERY], manifest)
     if drops:
         merge_drop(spark, table, lines, drops[0], read_manifest(spark, table))
     state = current(spark, table)

@@ -111,3 +111,23 @@ def test_a_merge_that_stopped_before_its_manifest_entry_is_redone(spark):
     assert drops.merge_drop(spark, table, lines, 0)
     got = [tuple(r) for r in drops.prompt_table(drops.current(spark, table)).collect()]
     assert got == [("a", 1, 0, 0, 2, None)]
+
+
+def test_merging_drops_together_equals_one_at_a_time(spark):
+    # made-up drops for the test: a prompt in every drop, blanks and a broken line
+    rows = [(d * 10 + i, d, '{"00": "%s", "source": "s%d"}' % ("a" if i == 0 else f"p{(d + i) % 4}", d))
+            for d in range(6) for i in range(4)] + [(99, 2, '{"00": " "}'), (98, 3, "{")]
+    lines = spark.createDataFrame(rows, "line_id bigint, batch_no bigint, line string")
+    one, many = work_dir(spark, "test_drops_one"), work_dir(spark, "test_drops_many")
+    for d in range(6):
+        drops.merge_drop(spark, one, lines, d)
+    assert drops.merge_drops(spark, many, lines, [3, 1, 0], compact_every=4) == [0, 1, 3]
+    assert drops.merge_drops(spark, many, lines, [0, 1, 2, 3, 4, 5], compact_every=4) == [2, 4, 5]
+    assert drops.merge_drops(spark, many, lines, [5, 0], compact_every=4) == []
+    manifest = drops.read_manifest(spark, many)
+    assert [manifest.drops[d] for d in (0, 1, 3, 2, 4, 5)] == [1, 2, 3, 4, 5, 6] and manifest.base == 6
+
+    def table(t):
+        return sorted(tuple(r) for r in drops.prompt_table(drops.current(spark, t)).collect())
+
+    assert table(one) == table(many)
