@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairsmith.functions import text as T
-from pairsmith.models import DigestModel
 from pairsmith.operators import generate as G
 from pairsmith.operators import prepare as P
 from pairsmith.operators.compute import compute_once
@@ -222,7 +221,3 @@ def resume_candidates(prompts: DataFrame, done: DataFrame, id_col: str = "prompt
     """
     seen = done.select(id_col).where(F.col(id_col).isNotNull()).distinct()
     return prompts.join(seen, id_col, "left_anti")
-
-
-def default_model() -> DigestModel:
-    return DigestModel()
