@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pairsmith.functions import json as J
 from pairsmith.functions import text as T
-from pairsmith.session import read_table, work_dir
+from pairsmith.session import materialize, read_table, work_dir
 from pairsmith.sources import jsonl
 
 
@@ -64,6 +64,42 @@ def failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def latest_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pair log with one record per exact prompt: the one written by the latest run.
+
+    Reruns append a new pair for a prompt answered before, so a dataset
+    exported from the log would hold duplicates. Per prompt, the row with the
+    highest run_id wins, then the latest written_at, then the smallest
+    response and source. The choice is a ``min`` over a struct of negated
+    run and time, combined map-side, so a prompt holding a third of the log
+    costs one row per task in the shuffle. The records are written as pair
+    JSON lines and returned with the run they came from.
+    """
+    log = _table(spark, tables_dir, "pair_log")
+    best = F.min(
+        F.struct(
+            (-F.col("run_id")).alias("neg_run"),
+            (-F.unix_micros("written_at")).alias("neg_time"),
+            "response",
+            "source",
+            "model_settings",
+            "prompt_len",
+            "response_len",
+            "run_id",
+        )
+    ).alias("b")
+    chosen = log.groupBy("prompt").agg(best).select(
+        "prompt", "b.response", "b.model_settings", "b.source", "b.prompt_len", "b.response_len", "b.run_id"
+    )
+    out = work_dir(spark, "latest_pairs")
+    stored = materialize(chosen, out + "/table")
+    jsonl.append_pairs(stored, out + "/pairs")  # a fresh folder, so it holds this export only
+    return stored.select(
+        "prompt", "response", F.col("model_settings.max_tokens").alias("max_tokens"), "source",
+        "prompt_len", "response_len", "run_id",
+    )
+
+
 def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pair collection run: pairs, distinct prompts, repeated rows and recorded failures."""
     log = with_copies(_table(spark, tables_dir, "pair_log"))
