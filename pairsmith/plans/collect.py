@@ -5,7 +5,8 @@ writes one *results* table (Parquet, one row per input row, with
 ``reject_reason`` and ``error`` columns). Every output is derived from that
 stored table, so no row is sent to the model twice however many outputs are
 written: the appended records, the failure sink (``<output>_fails.jsonl``),
-the quarantine of rejected rows (``<output>_rejects``) and the run report.
+the quarantine of rejected rows (``<output>_rejects``) and the run report
+(``<output>_report``: read, rejected, succeeded and failed, one row per run).
 
 Row totals always reconcile: input rows = succeeded + failed + rejected.
 """
@@ -81,11 +82,13 @@ def _run(
     records = sent.where(F.col("error").isNull()).drop("reject_reason", "error")
     failed = sent.where(F.col("error").isNotNull()).drop("reject_reason")
     rejected = results.where(F.col("reject_reason").isNotNull()).drop(*[n for n, _ in steps], "error")
+    done = Collected(results, records, failed, rejected, output)
     if write_records is not None:
         write_records(records, output)
         jsonl.append_failures(failed, jsonl.fails_path(output))
         rejected.write.mode("append").parquet(output.rstrip("/") + "_rejects")
-    return Collected(results, records, failed, rejected, output)
+        done.report().write.mode("append").parquet(output.rstrip("/") + "_report")
+    return done
 
 
 def answer_prompts(
@@ -198,19 +201,61 @@ def build_dataset(
 
     Transcripts lacking text or source go to ``<work>/transcript_rejects``; the
     prompt records are stored once (``<work>/prompt_table``, and as JSON lines
-    in ``<work>/prompts``); then HTML and Markdown are removed, white space
-    stripped, blank prompts rejected, the rest sanitized and deduplicated
-    (lowest ``transcript_id``, since sanitizing can create new duplicates), and
-    each unique prompt is answered once.
+    in ``<work>/prompts``); then HTML and Markdown are removed and white space
+    stripped, and prompts left empty go to ``<work>/prompt_rejects`` with
+    reason ``blank``. The rest are sanitized and deduplicated (lowest
+    ``transcript_id``, since sanitizing can create new duplicates), and each
+    unique prompt is answered once. ``<work>/reconciliation`` accounts for
+    every transcript: input = pairs + failed + rejected + duplicates removed.
     """
     from pairsmith.plans.prompt_jobs import convert
 
     prompts = convert(transcripts, work + "/prompts", work + "/transcript_rejects", work + "/prompt_table")
     cleaned = compute_once(prompts, {"prompt": P.clean_text("prompt")})
-    kept = compute_once(P.reject_blank(cleaned), {"prompt": T.sanitize("prompt")})
-    unique = P.dedup_prompts(kept, "prompt", "transcript_id")
-    judged = unique.withColumn("reject_reason", F.lit(None).cast("string"))
-    return answer_prompts(judged, model, output, settings, None, partitions, concurrency)
+    judged = cleaned.withColumn("reject_reason", F.when(T.is_blank("prompt"), "blank"))
+    kept, blank = P.split_rejects(judged)
+    blank.write.mode("overwrite").parquet(work + "/prompt_rejects")
+    sanitized = compute_once(kept, {"prompt": T.sanitize("prompt")})
+    unique = P.dedup_prompts(sanitized, "prompt", "transcript_id")
+    done = answer_prompts(
+        unique.withColumn("reject_reason", F.lit(None).cast("string")), model, output, settings, None, partitions,
+        concurrency,
+    )
+    _reconcile(transcripts, done, work)
+    return done
+
+
+def _reconcile(transcripts: DataFrame, done: Collected, work: str) -> None:
+    """One row accounting for every transcript of a :func:`build_dataset` run.
+
+    The input is counted from the transcripts themselves and every other
+    count from a stored table, so ``balanced`` (input = pairs + failed +
+    rejected + duplicates removed) checks that no row went missing.
+    """
+    spark = done.results.sparkSession
+    names = ["input", "rejected_transcripts", "prompts", "rejected_prompts", "pairs", "failed"]
+    counts = (
+        transcripts.select(F.lit("input").alias("k"))
+        .unionByName(spark.read.parquet(work + "/transcript_rejects").select(F.lit("rejected_transcripts").alias("k")))
+        .unionByName(spark.read.parquet(work + "/prompt_table").select(F.lit("prompts").alias("k")))
+        .unionByName(spark.read.parquet(work + "/prompt_rejects").select(F.lit("rejected_prompts").alias("k")))
+        .unionByName(done.results.select(F.when(F.col("error").isNull(), "pairs").otherwise("failed").alias("k")))
+        .groupBy()
+        .pivot("k", names)
+        .count()
+        .na.fill(0)
+    )
+    c = {n: F.col(n).cast("bigint") for n in names}
+    rejected = c["rejected_transcripts"] + c["rejected_prompts"]
+    duplicates = c["prompts"] - c["rejected_prompts"] - c["pairs"] - c["failed"]
+    counts.select(
+        c["input"].alias("input"),
+        c["pairs"].alias("pairs"),
+        c["failed"].alias("failed"),
+        rejected.alias("rejected"),
+        duplicates.alias("duplicates_removed"),
+        (c["input"] == c["pairs"] + c["failed"] + rejected + duplicates).alias("balanced"),
+    ).write.mode("overwrite").parquet(work + "/reconciliation")
 
 
 def resume_candidates(prompts: DataFrame, done: DataFrame, id_col: str = "prompt_id") -> DataFrame:

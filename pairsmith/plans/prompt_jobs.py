@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField
 
 from pairsmith.functions import text as T
 from pairsmith.operators import prepare as P
@@ -45,6 +46,20 @@ def convert(transcripts: DataFrame, prompt_dir: str, quarantine_dir: str, table_
     return prompts
 
 
+def convert_transcript_files(
+    spark: SparkSession, path: str, prompt_dir: str, quarantine_dir: str, id_col: str = "transcript_id"
+) -> DataFrame:
+    """The converter over transcript JSON lines at ``path``, read with a declared schema.
+
+    ``id_col`` (a bigint key of each line) is carried through. Lines that are
+    not JSON objects, or lack text or source, are quarantined with a reason.
+    """
+    transcripts = jsonl.read_transcripts(spark, path, [StructField(id_col, LongType())])
+    return convert(transcripts.withColumnRenamed(id_col, "transcript_id"), prompt_dir, quarantine_dir).withColumnRenamed(
+        "transcript_id", id_col
+    )
+
+
 def convert_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each usable transcript row's last human turn as a prompt record, keeping its source."""
     run = work_dir(spark, "convert_transcripts")
@@ -85,8 +100,14 @@ def read_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def project_transcript(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows with both text and nested source, as ``transcript_id, text, source``."""
-    kept, _ = P.project_transcript(_transcripts(spark, tables_dir).select("transcript_id", "text", "metadata"))
+    """Rows with both text and nested source, as ``transcript_id, text, source``.
+
+    The rows left out are counted per reason (missing_text, missing_source)
+    in a small table beside the job's run folder.
+    """
+    kept, rejected = P.project_transcript(_transcripts(spark, tables_dir).select("transcript_id", "text", "metadata"))
+    run = work_dir(spark, "project_transcript")
+    rejected.groupBy(F.col("status").alias("reason")).agg(F.count("*").alias("rows")).write.parquet(run + "/reject_counts")
     return kept.select("transcript_id", "text", "source")
 
 
@@ -182,9 +203,13 @@ def reject_blank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sanitize_prompts(spark: SparkSession, tables_dir: str, max_chars: int = T.MAX_PROMPT_CHARS) -> DataFrame:
-    """Accepted prompts after the pair collector's checks and cleaning; rejects kept apart."""
+    """Accepted prompts after the pair collector's checks and cleaning; rejects kept apart with their reason."""
     judged = P.sanitize_prompts(_prompts(spark, tables_dir).select("prompt_id", "prompt", "source"), "prompt", max_chars)
-    accepted, _ = P.split_rejects(judged)
+    run = work_dir(spark, "sanitize_prompts")
+    # One pass writes both sides: decision=accepted/ and decision=rejected/ (with reject_reason).
+    decision = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected")
+    judged.withColumn("decision", decision).write.partitionBy("decision").parquet(run + "/prompts")
+    accepted = spark.read.parquet(run + "/prompts").where(F.col("decision") == "accepted")
     return accepted.select("prompt_id", "prompt", "source")
 
 
@@ -197,9 +222,20 @@ def dedup_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_prompts(
     spark: SparkSession, tables_dir: str, html: bool = True, markdown: bool = True, whitespace: bool = True
 ) -> DataFrame:
-    """HTML and Markdown removed, white space stripped, exact duplicates collapsed to the lowest id."""
+    """HTML and Markdown removed, white space stripped, exact duplicates collapsed to the lowest id.
+
+    Each stage can be switched off. The result is stored in the job's run
+    folder, and the number of duplicates removed is written beside it.
+    """
     df = spread(_prompts(spark, tables_dir).select("prompt_id", "prompt", "source"))
-    return P.clean_prompts(df, "prompt", "prompt_id", html, markdown, whitespace)
+    run = work_dir(spark, "clean_prompts")
+    stored = materialize(P.clean_prompts(df, "prompt", "prompt_id", html, markdown, whitespace), run + "/prompts")
+    # Duplicates removed: non-null input prompts minus the prompts kept, from the input and the stored result.
+    sizes = df.where(F.col("prompt").isNotNull()).select(F.lit(1).alias("i"), F.lit(0).alias("o")).unionByName(
+        stored.select(F.lit(0).alias("i"), F.lit(1).alias("o"))
+    )
+    sizes.agg((F.sum("i") - F.sum("o")).alias("duplicates_removed")).write.parquet(run + "/duplicates_removed")
+    return stored
 
 
 def pages_to_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,13 +66,16 @@ def fails_path(output: str) -> str:
 
 # ------------------------------------------------------------------ readers
 
-def read_transcripts(spark: SparkSession, path: str) -> DataFrame:
+def read_transcripts(spark: SparkSession, path: str, extra_fields: list[StructField] | None = None) -> DataFrame:
     """Transcript JSON lines with a declared schema: ``text``, ``metadata.source``.
 
-    Lines that are not JSON objects keep their raw text in ``_corrupt_record``.
+    ``extra_fields`` (such as an id) are read as well, ahead of the
+    transcript's own keys. Lines that are not JSON objects keep their raw text
+    in ``_corrupt_record``.
     """
+    schema = StructType(list(extra_fields or []) + TRANSCRIPT_SCHEMA.fields)
     return (
-        spark.read.schema(TRANSCRIPT_SCHEMA)
+        spark.read.schema(schema)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "_corrupt_record")
         .json(path)
