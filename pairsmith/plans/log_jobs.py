@@ -100,6 +100,28 @@ def latest_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def latest_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The conversation log with one record per prompt_id: the one written by the latest run.
+
+    Per prompt_id, the row with the highest run_id wins, then the latest
+    written_at, then the smallest turns and source, chosen by a ``min`` over a
+    struct combined map-side. The records are written as conversation JSON
+    lines and returned with the run they came from.
+    """
+    log = _table(spark, tables_dir, "conversation_log")
+    turns = ["prompt", "response", "follow_up", "follow_up_response", "source"]
+    best = F.min(
+        F.struct(
+            (-F.col("run_id")).alias("neg_run"), (-F.unix_micros("written_at")).alias("neg_time"), *turns, "run_id"
+        )
+    ).alias("b")
+    chosen = log.groupBy("prompt_id").agg(best).select("prompt_id", *[f"b.{c}" for c in turns], "b.run_id")
+    out = work_dir(spark, "latest_conversations")
+    stored = materialize(chosen, out + "/table")
+    jsonl.append_conversations(stored, out + "/conversations")  # a fresh folder, so it holds this export only
+    return stored
+
+
 def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pair collection run: pairs, distinct prompts, repeated rows and recorded failures."""
     log = with_copies(_table(spark, tables_dir, "pair_log"))
