@@ -105,3 +105,27 @@ def test_transcript_json_lines_reader(spark, tmp_path):
     assert [(r.text, r.metadata.source if r.metadata else None) for r in rows[:2]] == [
         ("<human>: Q1\n<bot>: A1", "s"), ("<human>: Q2", None)]
     assert rows[2]._corrupt_record == "not json"
+
+
+def test_converter_over_transcript_json_lines(spark, tmp_path):
+    from pairsmith.plans import prompt_jobs
+    from pairsmith.sources import jsonl
+
+    path = tmp_path / "transcripts.jsonl"
+    # made-up transcript lines for the test: a good one, a repeat, nulls, a missing key, a broken line
+    path.write_text(
+        '{"transcript_id": 1, "text": "<human>: old\\n<bot>: a\\n<human>:  Q? \\n<bot>: b", "metadata": {"source": "s"}}\n'
+        '{"transcript_id": 1, "text": "<human>: old\\n<bot>: a\\n<human>:  Q? \\n<bot>: b", "metadata": {"source": "s"}}\n'
+        '{"transcript_id": 2, "text": null, "metadata": {"source": "s"}}\n'
+        '{"transcript_id": 3, "text": "plain"}\n'
+        '{"transcript_id": 4, "text": "<human>: hi", "metadata": {"source": null}}\n'
+        "{broken\n",
+        encoding="utf-8",
+    )
+    out, rejects = str(tmp_path / "prompts"), str(tmp_path / "rejects")
+    got = sorted(tuple(r) for r in prompt_jobs.convert_transcript_files(spark, str(path), out, rejects).collect())
+    assert got == [(1, "Q?", "s"), (1, "Q?", "s")]
+    quarantined = [(r.transcript_id if r.transcript_id is not None else -1, r.status)
+                   for r in spark.read.parquet(rejects).collect()]
+    assert sorted(quarantined) == [(-1, "missing_text"), (2, "missing_text"), (3, "missing_source"), (4, "missing_source")]
+    assert sorted(tuple(r) for r in jsonl.read_prompt_records(spark, out).collect()) == [("Q?", "s"), ("Q?", "s")]
