@@ -16,6 +16,9 @@ scheduled runs; pass ``available_now=False`` to keep the query running.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -276,3 +279,7 @@ def dedup_prompt_stream(
 _SUMMARY_SCHEMA = StructType(
     [StructField("prompt", StringType()), StructField("batch_no", LongType()), StructField("line_id", LongType())]
 )
+
+
+# Executors must not need this package installed: ship the stateful step by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
