@@ -142,7 +142,7 @@ def merge_drops(
     batch_nos: list[int],
     manifest: Manifest | None = None,
     compact_every: int = COMPACT_EVERY,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> list[int]:
     """Merge each of ``batch_nos`` not merged yet as its own delta, in ascending order; returns those merged.
 
