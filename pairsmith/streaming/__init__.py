@@ -1,0 +1,2 @@
+"""Incremental jobs with Structured Streaming: checkpointed, restartable, and exactly once on
+their outputs."""
