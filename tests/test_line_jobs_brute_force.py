@@ -136,11 +136,16 @@ def test_drop_report(spark, tables):
 
 def test_upsert_prompt_drops(spark, tables):
     path, want = tables
-    accepted = want[want.reject_reason.isna()].sort_values(["batch_no", "line_id"])
+    accepted = want[want.reject_reason.isna()]
+    # plain dicts: a pandas group by on strings holding NUL can fold "\x00" and "\x00 " together
     expected = {}
-    for p, g in accepted.groupby("prompt", sort=False):
-        first = g.iloc[0]
-        expected[p] = (int(first.line_id), int(first.batch_no), int(g.batch_no.max()), len(g), first.source)
+    rows = sorted(zip(accepted.batch_no, accepted.line_id, accepted.prompt, accepted.source))
+    for batch_no, line_id, p, src in rows:
+        if p not in expected:
+            expected[p] = (int(line_id), int(batch_no), int(batch_no), 1, src)
+        else:
+            first_line, first_batch, _, n, first_src = expected[p]
+            expected[p] = (first_line, first_batch, int(batch_no), n + 1, first_src)
     got = {r.prompt: tuple(r)[1:] for r in drops.upsert_prompt_drops(spark, path).collect()}
     assert got == expected
 
@@ -156,8 +161,10 @@ def test_map_corpus_covers_every_accepted_line(spark, tables):
         if m != "<other>":
             assert by_id.at[i, "source"] == (f if m == "<absent>" else m)
     assert got.cluster.between(0, 2).all()
-    same = got.round({"x": 9, "y": 9}).groupby("prompt")[["x", "y", "cluster"]].nunique()
-    assert (same == 1).all().all()
+    places = {}
+    for p, x, y, c in zip(got.prompt, got.x.round(9), got.y.round(9), got.cluster):
+        places.setdefault(p, set()).add((x, y, c))
+    assert all(len(v) == 1 for v in places.values())
 
 
 CONTROLS = re.compile("[\x00-\x08\x0b-\x1f]")
