@@ -1,11 +1,12 @@
 """Consecutive shards of a fixed size, ranked by id, without a single-partition window.
 
 A global ``row_number`` over the whole table would pull every row into one
-task. Instead rows are range-partitioned by id and sorted inside each
-partition; each row's position inside its partition comes from
-``monotonically_increasing_id`` (partition index in the upper bits, position
-in the lower 33), and each partition's offset from a small table of
-per-partition counts, one row per partition, which is broadcast back.
+task. Instead each row gets a part number from approximate quantiles of the
+id (``n - 1`` bounds, computed once), rows are numbered inside their part by
+a window partitioned on it, and each part's offset comes from a small table
+of per-part counts, one row per part, which is broadcast back. The part is a
+plain expression of the id, so the numbering and the counts agree however
+Spark plans, reuses or recomputes the two branches.
 """
 
 from __future__ import annotations
@@ -14,24 +15,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _part_of(id_col: str, bounds: list) -> F.Column:
+    """How many bounds lie below the id: 0 .. len(bounds), non-decreasing in the id (nulls: 0)."""
+    if not bounds:
+        return F.lit(0)
+    below = F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col(id_col))
+    return F.coalesce(F.size(below), F.lit(0))
+
+
 def rank_by(df: DataFrame, id_col: str, partitions: int | None = None) -> DataFrame:
-    """Add ``rank``, 1.. by ascending ``id_col`` (ties keep an arbitrary but fixed order)."""
+    """Add ``rank``, 1.. by ascending ``id_col`` (ties keep an arbitrary order; nulls first)."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitioned = df.repartitionByRange(n, F.col(id_col))
-    ranged = (
-        partitioned.sortWithinPartitions(id_col)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
+    probs = [i / n for i in range(1, n)]
+    bounds = sorted(set(df.approxQuantile(id_col, probs, 0.001))) if probs else []
+    parted = df.withColumn("_part", _part_of(id_col, bounds))
+    numbered = parted.withColumn(
+        "_pos", F.row_number().over(Window.partitionBy("_part").orderBy(F.col(id_col).asc_nulls_first()))
     )
-    # Counting needs no order; both branches read the same range exchange.
-    counts = partitioned.select(F.spark_partition_id().alias("_part")).groupBy("_part").agg(F.count("*").alias("_n"))
+    counts = parted.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = counts.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     ).fillna(0, ["_offset"])
     return (
-        ranged.join(F.broadcast(offsets), "_part")
-        .withColumn("rank", F.col("_offset") + F.col("_pos") + 1)
+        numbered.join(F.broadcast(offsets), "_part")
+        .withColumn("rank", F.col("_offset") + F.col("_pos"))
         .drop("_part", "_pos", "_offset")
     )
 

@@ -131,3 +131,17 @@ def test_merging_drops_together_equals_one_at_a_time(spark):
         return sorted(tuple(r) for r in drops.prompt_table(drops.current(spark, t)).collect())
 
     assert table(one) == table(many)
+
+
+def test_shards_stay_consecutive_when_later_steps_carry_other_columns(spark):
+    # made-up prompts for the test; the extra text column keeps the two halves of the ranking
+    # from sharing one exchange, which once let them see different partitionings
+    from pairsmith.operators.shards import assign_shards
+
+    rows = [(i * 7 + 3, f"text {i % 13}") for i in range(6000)]
+    df = spark.createDataFrame(rows, "prompt_id bigint, text string").repartition(4)
+    sharded = assign_shards(df, "prompt_id", 200)
+    sizes = sharded.groupBy("shard_id").agg(F.count("*").alias("n"), F.max(F.length("text")).alias("w"),
+                                             F.min("prompt_id").alias("lo"), F.max("prompt_id").alias("hi"))
+    got = sorted((r.shard_id, r.n, r.lo, r.hi) for r in sizes.collect())
+    assert got == [(s, 200, s * 1400 + 3, (s * 200 + 199) * 7 + 3) for s in range(30)]
