@@ -24,10 +24,14 @@ def _part_of(id_col: str, bounds: list) -> F.Column:
 
 
 def rank_by(df: DataFrame, id_col: str, partitions: int | None = None) -> DataFrame:
-    """Add ``rank``, 1.. by ascending ``id_col`` (ties keep an arbitrary order; nulls first)."""
+    """Add ``rank``, 1.. by ascending ``id_col`` (numeric, date or timestamp; ties keep an arbitrary order; nulls first)."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probs = [i / n for i in range(1, n)]
-    bounds = sorted(set(df.approxQuantile(id_col, probs, 0.001))) if probs else []
+    bounds = []
+    if probs:
+        # Numeric, date and timestamp keys; one small row of n - 1 values comes back to the driver.
+        found = df.agg(F.percentile_approx(id_col, probs, 10_000)).first()[0] or []
+        bounds = sorted(set(found))
     parted = df.withColumn("_part", _part_of(id_col, bounds))
     numbered = parted.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_part").orderBy(F.col(id_col).asc_nulls_first()))
