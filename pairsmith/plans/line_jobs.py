@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from pairsmith.functions import json as J
 from pairsmith.operators import prepare as P
+from pairsmith.operators.compute import spread
 from pairsmith.session import read_table, work_dir
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "prompt_lines")
+    """The raw prompt lines, spread over the task slots if they scan as fewer partitions."""
+    return spread(read_table(spark, tables_dir, "prompt_lines"))
 
 
 def read_prompt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
