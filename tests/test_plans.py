@@ -54,3 +54,22 @@ def test_the_model_stage_has_an_explicit_partition_count(spark):
     )
     plan = executed(G.generate_response(prompts, DigestModel()))
     assert "RoundRobinPartitioning" in plan and "REPARTITION_BY_NUM" in plan
+
+
+def test_spread_only_splits_inputs_with_fewer_partitions_than_slots(spark):
+    from pairsmith.operators.compute import spread
+
+    slots = spark.sparkContext.defaultParallelism
+    small = spark.range(100).coalesce(1)
+    assert spread(small).rdd.getNumPartitions() == slots
+    large = spark.range(100).repartition(slots + 3)
+    assert spread(large) is large
+
+
+def test_compute_once_replaces_columns_and_keeps_every_row(spark):
+    from pairsmith.operators.compute import compute_once
+
+    df = spark.createDataFrame([(1, " a "), (2, None)], "id bigint, text string")
+    out = compute_once(df, {"text": F.trim("text"), "n": F.length("text")})
+    assert out.columns == ["id", "text", "n"]
+    assert sorted(tuple(r) for r in out.collect(), key=lambda r: r[0]) == [(1, "a", 3), (2, None, None)]
