@@ -72,4 +72,4 @@ def test_compute_once_replaces_columns_and_keeps_every_row(spark):
     df = spark.createDataFrame([(1, " a "), (2, None)], "id bigint, text string")
     out = compute_once(df, {"text": F.trim("text"), "n": F.length("text")})
     assert out.columns == ["id", "text", "n"]
-    assert sorted(tuple(r) for r in out.collect(), key=lambda r: r[0]) == [(1, "a", 3), (2, None, None)]
+    assert sorted((tuple(r) for r in out.collect()), key=lambda r: r[0]) == [(1, "a", 3), (2, None, None)]
