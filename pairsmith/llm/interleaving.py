@@ -10,13 +10,12 @@ its bucket's first rank plus its place in the bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairsmith.llm.ranks import add_ranks, bucket_of, bucket_count, unit_interval
 from pairsmith.session import materialize, work_dir
 
-BUCKET_ROWS = 2000
-
 
 def interleave(rows: DataFrame, stratum: str, key: str, shards: int, seed: int = 0) -> DataFrame:
     """``rows`` with ``shard`` (0 to ``shards`` - 1) and ``slot``, its place in the shard from 0, without gaps.
@@ -34,34 +33,16 @@ def interleave(rows: DataFrame, stratum: str, key: str, shards: int, seed: int =
     flat = rows.select(F.struct(*kept).alias("row"), F.col(stratum).cast("string").alias("stratum"), mixed.alias("mixed"))
     flat = materialize(flat, f"{folder}/rows")
     total = flat.count()
-    buckets = total // BUCKET_ROWS + 1
+    buckets = bucket_count(total)
 
-    place = F.shiftrightunsigned("mixed", 11) / F.lit(float(1 << 53))
-    ranked = _rank(flat.withColumn("bucket", _bucket(place, buckets)), ["stratum"], ["mixed"], f"{folder}/strata")
-    shift = F.shiftrightunsigned(F.xxhash64("stratum", F.lit(seed)), 11) / F.lit(float(1 << 53))
+    place = unit_interval(F.col("mixed"))
+    ranked = add_ranks(flat.withColumn("bucket", bucket_of(place, buckets)), ["stratum"], ["mixed"], f"{folder}/strata")
+    shift = unit_interval(F.xxhash64("stratum", F.lit(seed)))
     ranked = ranked.withColumn("fraction", (F.col("rank") + shift) / F.col("size")).drop("bucket", "rank", "size")
-    ranked = materialize(ranked.withColumn("bucket", _bucket(F.col("fraction"), buckets)), f"{folder}/fractions")
+    ranked = materialize(ranked.withColumn("bucket", bucket_of(F.col("fraction"), buckets)), f"{folder}/fractions")
 
-    placed = _rank(ranked, [], ["fraction", "stratum", "mixed"], f"{folder}/order")
+    placed = add_ranks(ranked, [], ["fraction", "stratum", "mixed"], f"{folder}/order")
     count, parts = F.lit(total).cast("bigint"), F.lit(shards).cast("bigint")
     shard = F.call_function("div", F.col("rank") * parts, count)
     first = F.call_function("div", F.col("shard") * count + parts - 1, parts)
     return placed.withColumn("shard", shard).select("row.*", F.col("shard").cast("int"), (F.col("rank") - first).alias("slot"))
-
-
-def _bucket(place: Column, buckets: int) -> Column:
-    return F.least(F.floor(place * buckets), F.lit(buckets - 1)).cast("int")
-
-
-def _rank(rows: DataFrame, within: list[str], order: list[str], path: str) -> DataFrame:
-    """Add each row's ``rank`` from 0 and the ``size`` of its group ``within``, through the counts of its ``bucket``."""
-    keys = [*within, "bucket"]
-    group = Window.partitionBy(*within)
-    up_to = group.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("n"))
-    starts = counts.select(*keys, (F.sum("n").over(up_to) - F.col("n")).alias("start"), F.sum("n").over(group).alias("size"))
-    starts = materialize(starts, path).select(*[F.col(k).alias(f"of_{k}") for k in keys], "start", "size")
-    in_bucket = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    same = [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys]
-    ranked = rows.withColumn("place", in_bucket).join(starts, same)
-    return ranked.withColumn("rank", F.col("start") + F.col("place") - 1).drop("start", "place", *starts.columns[: len(keys)])

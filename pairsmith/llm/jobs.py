@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsmith.llm import interleaving, line_frequency, simhash, url_cascade
+from pairsmith.llm import interleaving, line_frequency, packing, simhash, url_cascade
 from pairsmith.session import read_table
 
 SHARDS = 40
@@ -48,3 +50,15 @@ def mixture_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = interleaving.interleave(docs, "source", "doc_id", SHARDS)
     grown = F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", grown, "source")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document's tokens lies in the packed training sequences."""
+    return pack_documents(read_table(spark, tables_dir, "documents"))
+
+
+def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Pack documents with the word vocabulary of ``TOKENIZER_DIR`` unless another ``tokenizer`` file is given."""
+    pieces = packing.token_pieces(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.pack(checked)
