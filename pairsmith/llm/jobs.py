@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsmith.llm import interleaving, line_frequency, packing, simhash, url_cascade
+from pairsmith.llm import decontamination, interleaving, line_frequency, packing, simhash, url_cascade
 from pairsmith.session import read_table
 
 SHARDS = 40
@@ -62,3 +62,8 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     pieces = packing.token_pieces(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack(checked)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how much of it is covered."""
+    return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
