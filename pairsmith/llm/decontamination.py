@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import partial, reduce
 from itertools import repeat
@@ -24,7 +24,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsmith.session import materialize, work_dir
@@ -203,15 +203,15 @@ def find_leaks(
 def drop_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", threshold: float = 0.5, overlap: float = 0.5) -> DataFrame:
     """``docs`` without the rows whose text holds a test item; all columns are kept and nothing is shuffled."""
 
-    def clean(batches: Iterator[pa.RecordBatch], packed) -> Iterator[pa.RecordBatch]:
-        index = cloudpickle.loads(packed.value)
-        for batch in batches:
-            texts = batch.column(batch.schema.get_field_index("text to search"))
-            mask = [not leaks_in(index, text.as_py(), threshold, overlap) for text in texts]
-            yield batch.filter(pa.array(mask, pa.bool_())).drop_columns(["text to search"])
+    def is_clean(packed) -> Callable[[str], Column]:
+        @F.arrow_udf("boolean")
+        def clean(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            index = cloudpickle.loads(packed.value)
+            for batch in texts:
+                yield pa.array([not leaks_in(index, text.as_py(), threshold, overlap) for text in batch], pa.bool_())
+
+        return clean
 
-    send = docs.sparkSession.sparkContext.broadcast
     for index in _indexes(items, item_col, item_text_col):
-        searched = docs.withColumn("text to search", F.col(text_col))
-        docs = searched.mapInArrow(partial(clean, packed=send(index)), docs.schema)
+        docs = docs.filter(is_clean(docs.sparkSession.sparkContext.broadcast(index))(text_col))
     return docs

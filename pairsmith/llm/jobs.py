@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsmith.llm import decontamination, interleaving, line_frequency, packing, simhash, url_cascade
+from pairsmith.llm import decontamination, interleaving, line_frequency, packing, simhash, toxicity, url_cascade
 from pairsmith.session import read_table
 
 SHARDS = 40
+#: The score from which a document counts as toxic.
+TOXIC = 0.7
 #: Host, start of the path, and what to do with the urls that both fit.
 URL_RULES = [
     ("com", "/", "allow"),
@@ -67,3 +69,13 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and how much of it is covered."""
     return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, learned without the third of the documents that is held out to measure it."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = read_table(spark, tables_dir, "labels").filter(~held_out)
+    model = toxicity.train(docs, labels)
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
