@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsmith.llm import decontamination, interleaving, line_frequency, packing, simhash, toxicity, url_cascade
+from pairsmith.llm import cotraining, decontamination, interleaving, line_frequency, packing, simhash, toxicity, url_cascade
 from pairsmith.session import read_table
 
 SHARDS = 40
+#: What is known of a document besides its text, and the score from which it is kept.
+METADATA = ["source", "lang", "n_chars"]
+GOOD = 0.5
 #: The score from which a document counts as toxic.
 TOXIC = 0.7
 #: Host, start of the path, and what to do with the urls that both fit.
@@ -79,3 +82,11 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train(docs, labels)
     scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality by its text and metadata, and whether it is good enough to keep."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = cotraining.train(docs, read_table(spark, tables_dir, "labels"), METADATA)
+    scored = docs.select("doc_id", model.quality("text").alias("quality"))
+    return scored.withColumn("kept", F.col("quality") >= GOOD)
