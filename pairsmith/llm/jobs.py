@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsmith.llm import cotraining, decontamination, interleaving, line_frequency, packing, simhash, toxicity, url_cascade
+from pairsmith.llm import cotraining, decontamination, interleaving, line_frequency, main_text, packing, simhash, toxicity, url_cascade
 from pairsmith.session import read_table
 
 SHARDS = 40
@@ -90,3 +90,10 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = cotraining.train(docs, read_table(spark, tables_dir, "labels"), METADATA)
     scored = docs.select("doc_id", model.quality("text").alias("quality"))
     return scored.withColumn("kept", F.col("quality") >= GOOD)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, tables_dir, "pages")
+    texts = pages.select("page_id", "url", main_text.train().extract(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("bigint"))
