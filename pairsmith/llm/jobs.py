@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsmith.llm import cotraining, decontamination, interleaving, line_frequency, main_text, packing, simhash, toxicity, url_cascade
@@ -74,13 +74,16 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
 
 
+def held_out() -> Column:
+    """The third of the documents that the toxicity model never learns from, so that it can be measured there."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's toxicity, learned without the third of the documents that is held out to measure it."""
+    """Every document's toxicity, and whether it is high enough to count as toxic."""
     docs = read_table(spark, tables_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    labels = read_table(spark, tables_dir, "labels").filter(~held_out)
-    model = toxicity.train(docs, labels)
-    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), model.score(F.col("text")).alias("score"))
+    model = toxicity.train(docs, read_table(spark, tables_dir, "labels").filter(~held_out()))
+    scored = docs.select("doc_id", held_out().alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
 
 
