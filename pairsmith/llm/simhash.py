@@ -161,7 +161,7 @@ def _links(keys: np.ndarray, prints: np.ndarray, distance: int) -> pa.RecordBatc
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.empty(0, np.int64)
     sizes = np.diff(np.r_[starts, len(keys)])
     pairs = starts[sizes == 2]
-    near = pairs[np.bitwise_count(prints[pairs] ^ prints[pairs + 1]) <= distance]
+    near = pairs[_differing(prints[pairs], prints[pairs + 1]) <= distance]
     a, b = [prints[near]], [prints[near + 1]]
     for start, size in zip(starts[sizes > 2], sizes[sizes > 2]):
         for chain in _near_groups(prints[start : start + size], distance):
@@ -170,6 +170,11 @@ def _links(keys: np.ndarray, prints: np.ndarray, distance: int) -> pa.RecordBatc
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
 
 
+def _differing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many bits two fingerprints differ; signed numbers would be counted by their absolute value."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def _near_groups(rest: np.ndarray, distance: int) -> Iterator[np.ndarray]:
     """Split fingerprints into groups linked by steps of at most ``distance`` bits; lone ones are left out."""
     while len(rest) > 1:
@@ -177,7 +182,7 @@ def _near_groups(rest: np.ndarray, distance: int) -> Iterator[np.ndarray]:
         waiting = [group[0]]
         while waiting and len(rest):
             for one in waiting.pop():
-                near = np.bitwise_count(rest ^ one) <= distance
+                near = _differing(rest, one) <= distance
                 if near.any():
                     group.append(rest[near])
                     waiting.append(rest[near])
