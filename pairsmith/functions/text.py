@@ -113,7 +113,7 @@ def second_turn_request(
 # go with their content; runs of block tags become one LF; other tags go;
 # then a few entities are decoded, &amp; last so that "&amp;lt;" gives "&lt;".
 HTML_DROP = r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->"
-HTML_BLOCK = r"(?i)(?:</?(?:p|br|div|li|ul|ol|h[1-6]|tr|td|th|title|nav|article|footer)\b[^<>]*>)+"
+HTML_BLOCK = r"(?i)(?:</?(?:p|br|div|li|ul|ol|h[1-6]|tr|td|th|title|nav|article|footer)\b[^<>]*>)++"
 HTML_TAG = r"</?[A-Za-z][^<>]*>|<![^<>]*>"
 HTML_ENTITIES = [
     ("&lt;", "<"),

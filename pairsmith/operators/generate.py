@@ -1,4 +1,4 @@
-"""Model calls as one Arrow-batched ``mapInPandas`` stage.
+"""Model calls as one Arrow-batched ``mapInArrow`` stage.
 
 A *step* names an output column and the parts of its request: literal text
 and earlier columns, concatenated with no separators unless the caller adds
@@ -19,7 +19,7 @@ import sys
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,16 +42,20 @@ def lit(text: str) -> Part:
 
 
 def _chain(model, settings: dict, steps: Sequence[Step], concurrency: int, skip_col: str | None):
-    """Build the per-partition function; the model is built once per partition."""
+    """Build the per-partition function; the model is built once per partition.
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    Only the columns that requests are made of are read; all others pass through as they are.
+    """
+    made = [name for name, _ in steps]
+    read = {value for _, parts in steps for kind, value in parts if kind == "col" and value not in made}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         answer = model(dict(settings))
         pool = ThreadPoolExecutor(concurrency) if concurrency > 1 else None
         try:
-            for pdf in batches:
-                inputs = {c: pdf[c].tolist() for c in pdf.columns}
-
-                skip = inputs[skip_col] if skip_col else None
+            for batch in batches:
+                inputs = {c: batch.column(c).to_pylist() for c in read}
+                skip = batch.column(skip_col).to_pylist() if skip_col else None
 
                 def one(i: int):
                     done: dict[str, str] = {}
@@ -73,13 +77,11 @@ def _chain(model, settings: dict, steps: Sequence[Step], concurrency: int, skip_
                             return done, f"{name}: {type(exc).__name__}: {exc}"
                     return done, None
 
-                rows = range(len(pdf))
+                rows = range(batch.num_rows)
                 results = list(pool.map(one, rows)) if pool else [one(i) for i in rows]
-                out = pdf.copy()
-                for name, _ in steps:
-                    out[name] = [r[0].get(name) for r in results]
-                out["error"] = [r[1] for r in results]
-                yield out
+                for name in made:
+                    batch = batch.append_column(name, pa.array([r[0].get(name) for r in results], pa.string()))
+                yield batch.append_column("error", pa.array([r[1] for r in results], pa.string()))
         finally:
             if pool:
                 pool.shutdown()
@@ -100,8 +102,8 @@ def run_steps(
 
     ``partitions`` spreads rows over that many tasks first (round robin, which
     Spark makes repeatable on retry), and 0 keeps the input's partitioning. It
-    defaults to the larger of the cluster's task slots and the input's
-    partition count: model calls cost per row however few bytes a row holds,
+    defaults to the larger of the cluster's task slots and
+    ``spark.sql.shuffle.partitions``: model calls cost per row however few bytes a row holds,
     and a shuffle before this stage may be coalesced by adaptive execution
     into a few partitions by bytes, which an explicit count prevents. ``concurrency`` runs that many calls at once inside each task, for
     models that wait on a network. Rows where ``skip_col`` is not null (a
@@ -110,8 +112,8 @@ def run_steps(
     names = [n for n, _ in steps]
     base = df.drop(*[c for c in names + ["error"] if c in df.columns])
     if partitions is None:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        partitions = max(slots, base.rdd.getNumPartitions())
+        spark = df.sparkSession
+        partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     if partitions:
         base = base.repartition(partitions)
     schema = StructType(
@@ -119,7 +121,7 @@ def run_steps(
         + [StructField(n, StringType(), True) for n in names]
         + [StructField("error", StringType(), True)]
     )
-    return base.mapInPandas(_chain(model, settings or DEFAULT_SETTINGS, steps, concurrency, skip_col), schema)
+    return base.mapInArrow(_chain(model, settings or DEFAULT_SETTINGS, steps, concurrency, skip_col), schema)
 
 
 def generate_response(df: DataFrame, model, settings: dict | None = None, prompt_col: str = "prompt", **kw) -> DataFrame:

@@ -212,31 +212,32 @@ def build_dataset(
     prompts = convert(transcripts, work + "/prompts", work + "/transcript_rejects", work + "/prompt_table")
     cleaned = compute_once(prompts, {"prompt": P.clean_text("prompt")})
     judged = cleaned.withColumn("reject_reason", F.when(T.is_blank("prompt"), "blank"))
+    judged = materialize(judged, work + "/cleaned_prompts")
     kept, blank = P.split_rejects(judged)
     blank.write.mode("overwrite").parquet(work + "/prompt_rejects")
-    sanitized = compute_once(kept, {"prompt": T.sanitize("prompt")})
+    sanitized = materialize(compute_once(kept, {"prompt": T.sanitize("prompt")}), work + "/sanitized_prompts")
     unique = P.dedup_prompts(sanitized, "prompt", "transcript_id")
     done = answer_prompts(
         unique.withColumn("reject_reason", F.lit(None).cast("string")), model, output, settings, None, partitions,
         concurrency,
     )
-    _reconcile(transcripts, done, work)
+    copies = sanitized.groupBy("prompt").agg((F.count("*") - 1).alias("n")).agg(F.sum("n")).first()[0] or 0
+    _reconcile(transcripts, done, work, copies)
     return done
 
 
-def _reconcile(transcripts: DataFrame, done: Collected, work: str) -> None:
+def _reconcile(transcripts: DataFrame, done: Collected, work: str, copies: int) -> None:
     """One row accounting for every transcript of a :func:`build_dataset` run.
 
     The input is counted from the transcripts themselves and every other
-    count from a stored table, so ``balanced`` (input = pairs + failed +
+    count from a stored table; ``copies`` counts the prompts that repeat an earlier one. So ``balanced`` (input = pairs + failed +
     rejected + duplicates removed) checks that no row went missing.
     """
     spark = done.results.sparkSession
-    names = ["input", "rejected_transcripts", "prompts", "rejected_prompts", "pairs", "failed"]
+    names = ["input", "rejected_transcripts", "rejected_prompts", "pairs", "failed"]
     counts = (
         transcripts.select(F.lit("input").alias("k"))
         .unionByName(spark.read.parquet(work + "/transcript_rejects").select(F.lit("rejected_transcripts").alias("k")))
-        .unionByName(spark.read.parquet(work + "/prompt_table").select(F.lit("prompts").alias("k")))
         .unionByName(spark.read.parquet(work + "/prompt_rejects").select(F.lit("rejected_prompts").alias("k")))
         .unionByName(done.results.select(F.when(F.col("error").isNull(), "pairs").otherwise("failed").alias("k")))
         .groupBy()
@@ -246,7 +247,7 @@ def _reconcile(transcripts: DataFrame, done: Collected, work: str) -> None:
     )
     c = {n: F.col(n).cast("bigint") for n in names}
     rejected = c["rejected_transcripts"] + c["rejected_prompts"]
-    duplicates = c["prompts"] - c["rejected_prompts"] - c["pairs"] - c["failed"]
+    duplicates = F.lit(copies).cast("bigint")
     counts.select(
         c["input"].alias("input"),
         c["pairs"].alias("pairs"),

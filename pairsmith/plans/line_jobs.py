@@ -38,8 +38,9 @@ def validate_prompt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = work_dir(spark, "validate_prompt_lines")
     decision = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected")
     # One pass writes both outputs: decision=accepted/ and decision=rejected/.
-    judged.withColumn("decision", decision).write.partitionBy("decision").parquet(run + "/lines")
-    stored = spark.read.parquet(run + "/lines")
+    decided = judged.withColumn("decision", decision)
+    decided.write.partitionBy("decision").parquet(run + "/lines")
+    stored = spark.read.schema(decided.schema).parquet(run + "/lines")
     reject_counts(stored).write.parquet(run + "/reason_counts")
     return stored.select("line_id", "reject_reason", "prompt")
 

@@ -268,8 +268,8 @@ def write_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _run_ids(df: DataFrame) -> list[int]:
-    """The distinct run ids of a log, ascending; one entry per collection run."""
-    return [r[0] for r in df.select("run_id").distinct().orderBy("run_id").collect()]
+    """The distinct run ids of a log, ascending; one entry per collection run, -1 for a log without runs."""
+    return [r[0] for r in df.select("run_id").distinct().orderBy("run_id").collect()] or [-1]
 
 
 def append_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

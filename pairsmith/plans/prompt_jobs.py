@@ -208,8 +208,9 @@ def sanitize_prompts(spark: SparkSession, tables_dir: str, max_chars: int = T.MA
     run = work_dir(spark, "sanitize_prompts")
     # One pass writes both sides: decision=accepted/ and decision=rejected/ (with reject_reason).
     decision = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected")
-    judged.withColumn("decision", decision).write.partitionBy("decision").parquet(run + "/prompts")
-    accepted = spark.read.parquet(run + "/prompts").where(F.col("decision") == "accepted")
+    decided = judged.withColumn("decision", decision)
+    decided.write.partitionBy("decision").parquet(run + "/prompts")
+    accepted = spark.read.schema(decided.schema).parquet(run + "/prompts").where(F.col("decision") == "accepted")
     return accepted.select("prompt_id", "prompt", "source")
 
 

@@ -130,3 +130,8 @@ def test_requests(spark):
     row = df.select(T.follow_up_request("prompt", "response"), T.second_turn_request("prompt", "response", "follow_up", "|")).first()
     assert row[0] == T.FOLLOW_UP_INSTRUCTION + "pr"
     assert row[1] == "p|r|f"
+
+
+def test_long_runs_of_tags_are_removed(spark):
+    long_runs = spark.createDataFrame([("a" + "<br>" * 100_000 + "b",), ("a" + "<!-- " * 2000,)], "t string")
+    assert [r[0] for r in long_runs.select(T.strip_html("t")).collect()][0] == "a\nb"
