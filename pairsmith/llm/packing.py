@@ -13,20 +13,25 @@ class and looks up the place that the plan holds for each number.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import partial
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from pairsmith.llm.ranks import add_ranks, bucket_count, bucket_of, unit_interval
 from pairsmith.session import materialize, work_dir
 
 GRAIN = 8
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 900_000
+#: One of these after a word is a token of its own.
+MARKS = ",.;:!?"
 TEXT_AT_ONCE = 1 << 20
 
 
@@ -34,12 +39,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     """Cut every document's token ids into full windows and a tail.
 
     ``tokenizer`` is the path of a ``tokenizers`` JSON file that every executor
-    can read. Its vocabulary must drop white space, so that the words between
-    spaces and line ends can be encoded one by one. ``end_id`` closes each
+    can read. It must ignore white space and the case of letters and part
+    letters from marks, so that words can be encoded one by one; a file that
+    doesn't raises a ``ValueError``. ``end_id`` closes each
     document. Returns ``id_col``, ``start``, ``length``, ``ids`` (little-endian
     unsigned 32-bit integers) and ``doc_tokens`` for each piece; a null or
     empty text gives one piece that holds the closing id.
     """
+    model, sample = Tokenizer.from_file(tokenizer), "Two words, a third; and\nmore: IDS\u00c9 x?"
+    if next(_encode([_words(sample)], model, {})) != _pack_ids(model.encode(sample, add_special_tokens=False).ids):
+        raise ValueError(f"{tokenizer} doesn't encode words one by one")
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     cut = partial(_cut_batches, tokenizer=tokenizer, window=window, end=np.array([end_id], "<u4").tobytes())
@@ -55,7 +64,7 @@ def _cut_batches(batches: Iterator[pa.RecordBatch], tokenizer: str, window: int,
         while at < batch.num_rows:
             texts, size = [], 0
             while at + len(texts) < batch.num_rows and size < TEXT_AT_ONCE:
-                texts.append(batch.column(1)[at + len(texts)].as_py().replace("\n", " ").split(" "))
+                texts.append(_words(batch.column(1)[at + len(texts)].as_py()))
                 size += sum(map(len, texts[-1]))
             owners, starts, pieces, totals = [], [], [], []
             for i, ids in enumerate(_encode(texts, model, known)):
@@ -70,18 +79,42 @@ def _cut_batches(batches: Iterator[pa.RecordBatch], tokenizer: str, window: int,
             at += len(texts)
 
 
+def _words(text: str) -> list[str]:
+    """The text between spaces and line ends, in lower case letter by letter; special tokens stay as they are."""
+    words = text.replace("\n", " ").replace("Σ", "σ")
+    if "<|" in text:
+        return [word if "<|" in word else word.lower() for word in words.split(" ")]
+    return words.lower().split(" ")
+
+
 def _encode(texts: list[list[str]], model: Tokenizer, known: dict[str, bytes]) -> Iterator[bytes]:
     """The ids of each text, given as words; ``known`` remembers the ids of words between calls."""
-    new = list({word for text in texts for word in text if word not in known})
-    if len(known) + len(new) > KNOWN_WORDS:
+    words = set().union(*texts)
+    new = [word for word in words if word not in known]
+    if not known or len(known) + len(new) > KNOWN_WORDS:
         known.clear()
-        new = list({word for text in texts for word in text})
-    for word, found in zip(new, model.encode_batch_fast(new, add_special_tokens=False)):
-        known[word] = np.array(found.ids, "<u4").tobytes()
+        known.update({mark: _pack_ids(model.encode(mark, add_special_tokens=False).ids) for mark in ("", *MARKS)})
+        new = [word for word in words if word not in known]
+    marked = [word for word in new if word[-1] in MARKS and word[:-1].isalpha()]
+    letters = {word for word in new if word.isalpha()} | {word[:-1] for word in marked if word[:-1] not in known}
+    if letters:
+        bpe, bytes_as_letters = model.model, ByteLevel(add_prefix_space=False, use_regex=False)
+        plain = normalize("NFC", " ".join(letters))
+        for word, spelled in zip(letters, bytes_as_letters.pre_tokenize_str(plain)[0][0].split("\u0120")):
+            known[word] = _pack_ids([token.id for token in bpe.tokenize(spelled)])
+    for word in marked:
+        known[word] = known[word[:-1]] + known[word[-1]]
+    whole = [word for word in new if word not in known]
+    for word, found in zip(whole, model.encode_batch_fast(whole, add_special_tokens=False)):
+        known[word] = _pack_ids(found.ids)
     for text in texts:
         yield b"".join(map(known.__getitem__, text))
 
 
+def _pack_ids(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
 def pack(pieces: DataFrame, window: int = 2048) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: where each goes, with no gap from the start of its sequence.
 
