@@ -64,8 +64,9 @@ def _cut_batches(batches: Iterator[pa.RecordBatch], tokenizer: str, window: int,
         while at < batch.num_rows:
             texts, size = [], 0
             while at + len(texts) < batch.num_rows and size < TEXT_AT_ONCE:
-                texts.append(_words(batch.column(1)[at + len(texts)].as_py()))
-                size += sum(map(len, texts[-1]))
+                text = batch.column(1)[at + len(texts)].as_py()
+                texts.append(_words(text))
+                size += len(text)
             owners, starts, pieces, totals = [], [], [], []
             for i, ids in enumerate(_encode(texts, model, known)):
                 ids += end
@@ -90,11 +91,11 @@ def _words(text: str) -> list[str]:
 def _encode(texts: list[list[str]], model: Tokenizer, known: dict[str, bytes]) -> Iterator[bytes]:
     """The ids of each text, given as words; ``known`` remembers the ids of words between calls."""
     words = set().union(*texts)
-    new = [word for word in words if word not in known]
+    new = words.difference(known)
     if not known or len(known) + len(new) > KNOWN_WORDS:
         known.clear()
         known.update({mark: _pack_ids(model.encode(mark, add_special_tokens=False).ids) for mark in ("", *MARKS)})
-        new = [word for word in words if word not in known]
+        new = words.difference(known)
     marked = [word for word in new if word[-1] in MARKS and word[:-1].isalpha()]
     letters = {word for word in new if word.isalpha()} | {word[:-1] for word in marked if word[:-1] not in known}
     if letters:
