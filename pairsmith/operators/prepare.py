@@ -18,11 +18,16 @@ from pairsmith.operators.compute import compute_once
 # ---------------------------------------------------------------- transcripts
 
 def transcript_status(df: DataFrame, text_col: str = "text", metadata_col: str = "metadata") -> DataFrame:
-    """Add ``source`` (metadata.source) and ``status``: missing_text, missing_source or ok."""
+    """Add ``source`` (metadata.source) and ``status``: malformed, missing_text, missing_source or ok.
+
+    Only lines read from files can be malformed: those with a ``_corrupt_record``.
+    """
     source = F.col(metadata_col).getField("source")
+    malformed = F.col("_corrupt_record").isNotNull() if "_corrupt_record" in df.columns else F.lit(False)
     return df.withColumn("source", source).withColumn(
         "status",
-        F.when(F.col(text_col).isNull(), "missing_text")
+        F.when(malformed, "malformed")
+        .when(F.col(text_col).isNull(), "missing_text")
         .when(F.col("source").isNull(), "missing_source")
         .otherwise("ok"),
     )
@@ -34,11 +39,41 @@ def project_transcript(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns ``(kept, rejected)``; ``kept`` has the caller's columns minus metadata plus source.
     """
     labelled = transcript_status(df).drop("metadata")
-    kept = labelled.where(F.col("status") == "ok").drop("status")
+    kept = labelled.where(F.col("status") == "ok").drop("status", "_corrupt_record")
     rejected = labelled.where(F.col("status") != "ok")
     return kept, rejected
 
 
+def transcript_exchanges(df: DataFrame, text_col: str = "text") -> DataFrame:
+    """Replace each transcript by its exchanges: human parts that a bot part directly follows.
+
+    Tags cut the text into parts. White space around a part is stripped, and an
+    exchange with an empty part is left out. Adds ``exchange_no`` (from 1, in
+    text order), ``prompt`` (sanitized) and ``response``.
+    """
+    parts = compute_once(df, {text_col: F.split(text_col, f"(?={T.HUMAN_TAG}|{T.BOT_TAG})")})
+
+    def exchange(part: Column, at: Column) -> Column:
+        answer = F.get(F.col(text_col), at + 1)
+        return F.when(
+            part.startswith(T.HUMAN_TAG) & answer.startswith(T.BOT_TAG),
+            F.struct(
+                T.strip_whitespace(F.substring(part, len(T.HUMAN_TAG) + 1, 2**31 - 1)).alias("prompt"),
+                T.strip_whitespace(F.substring(answer, len(T.BOT_TAG) + 1, 2**31 - 1)).alias("response"),
+            ),
+        )
+
+    found = F.filter(F.transform(text_col, exchange), lambda e: (e["prompt"] != "") & (e["response"] != ""))
+    others = [c for c in df.columns if c not in (text_col, "exchange_no", "prompt", "response")]
+    rows = parts.select(*others, F.posexplode(found).alias("at", "exchange"))
+    return rows.select(
+        *others,
+        (F.col("at") + 1).cast("bigint").alias("exchange_no"),
+        T.sanitize("exchange.prompt").alias("prompt"),
+        F.col("exchange.response").alias("response"),
+    )
+
+
 def transcripts_to_prompts(df: DataFrame, text_col: str = "text") -> DataFrame:
     """Replace the transcript text with its prompt: the last human turn, cut at the bot tag, stripped."""
     return df.withColumn("prompt", T.transcript_prompt(text_col)).drop(text_col)
@@ -240,19 +275,31 @@ def dedup_prompts(df: DataFrame, prompt_col: str = "prompt", id_col: str = "prom
 
 
 def stamp_provenance(
-    df: DataFrame, source: str | None = None, max_tokens: int = -1, source_col: str = "source"
+    df: DataFrame, source: str | None = None, settings: dict | None = None, source_col: str = "source"
 ) -> DataFrame:
     """Attach a run's source label and model settings.
 
     ``source`` overrides the row's own source when given ('' gives ''); otherwise
-    the row's source is kept, null included. ``model_settings`` records the
-    settings given to the model factory.
+    the row's source is kept, null included. ``model_settings`` records every
+    one of the ``settings`` given to the model factory (default: ``max_tokens`` -1).
     """
     if source is not None:
         df = df.withColumn(source_col, F.lit(source))
     elif source_col not in df.columns:
         df = df.withColumn(source_col, F.lit(None).cast("string"))
-    return df.withColumn("model_settings", F.struct(F.lit(max_tokens).cast("bigint").alias("max_tokens")))
+    return df.withColumn("model_settings", _setting({"max_tokens": -1} if settings is None else settings))
+
+
+def _setting(value) -> Column:
+    """A setting as a column: dicts as structs, whole numbers as bigint; null for an empty dict."""
+    if isinstance(value, dict):
+        fields = [_setting(v).alias(k) for k, v in value.items()]
+        return F.struct(*fields) if fields else F.lit(None).cast("struct<max_tokens:bigint>")
+    if isinstance(value, (list, tuple)):
+        return F.array(*map(_setting, value))
+    if value is None:
+        return F.lit(None).cast("string")
+    return F.lit(value).cast("bigint") if type(value) is int else F.lit(value)
 
 
 def pair_record(df: DataFrame) -> DataFrame:

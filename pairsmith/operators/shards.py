@@ -11,28 +11,24 @@ Spark plans, reuses or recomputes the two branches.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _part_of(id_col: str, bounds: list) -> F.Column:
-    """How many bounds lie below the id: 0 .. len(bounds), non-decreasing in the id (nulls: 0)."""
-    if not bounds:
-        return F.lit(0)
-    below = F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col(id_col))
-    return F.coalesce(F.size(below), F.lit(0))
-
-
 def rank_by(df: DataFrame, id_col: str, partitions: int | None = None) -> DataFrame:
     """Add ``rank``, 1.. by ascending ``id_col`` (numeric, date or timestamp; ties keep an arbitrary order; nulls first)."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probs = [i / n for i in range(1, n)]
-    bounds = []
-    if probs:
-        # Numeric, date and timestamp keys; one small row of n - 1 values comes back to the driver.
-        found = df.agg(F.percentile_approx(id_col, probs, 10_000)).first()[0] or []
-        bounds = sorted(set(found))
-    parted = df.withColumn("_part", _part_of(id_col, bounds))
+    is_date = df.schema[id_col].dataType.typeName() == "date"
+    place = (F.unix_date(id_col) if is_date else F.col(id_col)).cast("double")
+    placed = df.withColumn("_place", F.coalesce(place, F.lit(-math.inf)))
+    # One small row of up to n values comes back to the driver.
+    bounds = placed.agg(F.percentile_approx("_place", [i / n for i in range(1, n + 1)], 10_000)).first()[0] or [0.0]
+    splits = [-math.inf, *sorted({b for b in bounds if math.isfinite(b)} or {0.0}), math.inf]
+    # The part is found by binary search, so it costs about the same however many parts there are.
+    parted = Bucketizer(splits=splits, inputCol="_place", outputCol="_part").transform(placed).drop("_place")
     numbered = parted.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_part").orderBy(F.col(id_col).asc_nulls_first()))
     )

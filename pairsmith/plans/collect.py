@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsmith.functions import text as T
@@ -109,7 +109,7 @@ def answer_prompts(
     ``response``, ``model_settings``, ``max_tokens`` and code-point lengths.
     """
     settings = dict(PAIR_SETTINGS if settings is None else settings)
-    stamped = P.stamp_provenance(judged, source=source, max_tokens=settings.get("max_tokens", -1))
+    stamped = P.stamp_provenance(judged, source=source, settings=settings)
 
     def write(records: DataFrame, out: str) -> None:
         jsonl.append_pairs(P.pair_record(records), out)
@@ -118,7 +118,7 @@ def answer_prompts(
     done = _run(stamped, model, output, steps, settings, partitions, concurrency, write if sinks else None)
     done.records = done.records.withColumns(
         {
-            "max_tokens": F.col("model_settings.max_tokens"),
+            "max_tokens": F.lit(settings.get("max_tokens", -1)).cast("bigint"),
             "prompt_len": T.text_length("prompt"),
             "response_len": T.text_length("response"),
         }
@@ -149,6 +149,15 @@ def collect_pairs(
     return answer_prompts(judged, model, output, settings, source, partitions, concurrency)
 
 
+def collect_prompt_files(spark: SparkSession, path: str, model, output: str, settings: dict | None = None, **kw) -> Collected:
+    """:func:`collect_pairs` over all prompt JSON Lines files in and below the folder ``path``.
+
+    :func:`pairsmith.streaming.incremental.collect_prompt_files_stream` does
+    the same as files arrive.
+    """
+    return collect_pairs(jsonl.read_lines(spark, path), model, output, settings, **kw)
+
+
 def collect_prompt_table(
     prompts: DataFrame,
     model,
@@ -189,6 +198,26 @@ def collect_conversations(
     return _run(judged, model, output, steps, None, partitions, concurrency, write)
 
 
+def extend_pairs(
+    pairs: DataFrame,
+    model,
+    output: str,
+    instruction: str = T.FOLLOW_UP_INSTRUCTION,
+    separator: str = "",
+    partitions: int | None = None,
+    concurrency: int = 1,
+) -> Collected:
+    """Grow answered prompts into two exchanges; the first answer is reused, not asked for again.
+
+    Rows equal in ``prompt``, ``response`` and ``source`` are grown once. A
+    failing call stops the pair's chain and its prompt goes to the failure sink.
+    """
+    distinct = pairs.select("prompt", "response", "source").distinct()
+    judged = distinct.withColumn("reject_reason", F.lit(None).cast("string"))
+    steps = G.conversation_steps(instruction, separator)[1:]
+    return _run(judged, model, output, steps, None, partitions, concurrency, jsonl.append_conversations)
+
+
 def build_dataset(
     transcripts: DataFrame,
     model,

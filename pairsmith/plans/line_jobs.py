@@ -6,7 +6,7 @@ every check reads that value, so no Python runs here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairsmith.functions import json as J
@@ -86,9 +86,15 @@ def count_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per drop: files, lines, accepted, rejects per reason, and the earliest arrival."""
+    """Per drop: files, lines, accepted, rejects per reason, the earliest arrival and late lines.
+
+    A line is late if it is stamped earlier than the latest line of an earlier drop.
+    """
     lines = _lines(spark, tables_dir).select("line_id", "file_name", "batch_no", "line", "arrived_at")
-    judged = P.validate_prompt_lines(lines)
+    latest = lines.groupBy("batch_no").agg(F.max("arrived_at").alias("latest"))  # one row per drop
+    earlier = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
+    latest = latest.select("batch_no", F.max("latest").over(earlier).alias("latest_before"))
+    judged = P.validate_prompt_lines(lines).join(latest, "batch_no", "left")
     reason = F.col("reject_reason")
     counts = [F.count_if(reason == r).alias(r) for r in J.REJECT_REASONS]
     return judged.groupBy("batch_no").agg(
@@ -97,4 +103,5 @@ def drop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(reason.isNull()).alias("accepted"),
         *counts,
         F.min("arrived_at").alias("first_at"),
+        F.count_if(F.col("arrived_at") < F.col("latest_before")).alias("late_lines"),
     )

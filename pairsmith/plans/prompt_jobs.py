@@ -37,7 +37,8 @@ def convert(transcripts: DataFrame, prompt_dir: str, quarantine_dir: str, table_
     ``table_dir``, read back from a Parquet copy stored there first, from
     which the JSON lines are also written, so later stages do not convert again.
     """
-    kept, rejected = P.project_transcript(transcripts.select("transcript_id", "text", "metadata"))
+    columns = [c for c in ("transcript_id", "text", "metadata", "_corrupt_record") if c in transcripts.columns]
+    kept, rejected = P.project_transcript(transcripts.select(columns))
     rejected.write.mode("overwrite").parquet(quarantine_dir)
     prompts = P.transcripts_to_prompts(kept).select("transcript_id", "prompt", "source")
     if table_dir is not None:
@@ -248,7 +249,7 @@ def pages_to_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stamp_provenance(spark: SparkSession, tables_dir: str, source: str | None = None, max_tokens: int = -1) -> DataFrame:
-    df = P.stamp_provenance(_prompts(spark, tables_dir), source, max_tokens)
+    df = P.stamp_provenance(_prompts(spark, tables_dir), source, {"max_tokens": max_tokens})
     return df.select("prompt_id", "source", F.col("model_settings.max_tokens").alias("max_tokens"))
 
 

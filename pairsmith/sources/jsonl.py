@@ -83,8 +83,18 @@ def read_transcripts(spark: SparkSession, path: str, extra_fields: list[StructFi
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines with their file: ``file_name``, ``line``."""
-    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    """Raw lines of all files in and below ``path``, with their file: ``file_name``, ``line``."""
+    return _named_lines(spark.read.option("recursiveFileLookup", "true").text(path))
+
+
+def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+    """:func:`read_lines` as a stream that takes up to ``files_per_batch`` new files at a time."""
+    options = {"recursiveFileLookup": "true", "maxFilesPerTrigger": files_per_batch}
+    return _named_lines(spark.readStream.options(**options).text(path))
+
+
+def _named_lines(files: DataFrame) -> DataFrame:
+    return files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 
 def read_prompt_records(spark: SparkSession, path: str) -> DataFrame:
@@ -93,9 +103,13 @@ def read_prompt_records(spark: SparkSession, path: str) -> DataFrame:
     return df.select(F.col("`00`").alias("prompt"), "source")
 
 
-def read_pairs(spark: SparkSession, path: str) -> DataFrame:
-    """Pair records: prompt, response, model_settings, source, prompt_len, response_len."""
-    df = spark.read.schema(PAIR_WIRE).json(path)
+def read_pairs(spark: SparkSession, path: str, settings: StructType = SETTINGS_TYPE) -> DataFrame:
+    """Pair records: prompt, response, model_settings, source, prompt_len, response_len.
+
+    ``settings`` names the model settings to read.
+    """
+    wire = StructType([StructField(f.name, settings if f.name == "model_settings" else f.dataType) for f in PAIR_WIRE.fields])
+    df = spark.read.schema(wire).json(path)
     return df.select([F.col(f"`{f.name}`").alias(PAIR_NAMES.get(f.name, f.name)) for f in PAIR_WIRE.fields])
 
 
@@ -120,17 +134,23 @@ def write_prompts(df: DataFrame, path: str, prompt_col: str = "prompt", source_c
     _json_writer(out, "overwrite").json(path)
 
 
-def append_pairs(df: DataFrame, path: str) -> None:
+def write_dialogues(df: DataFrame, path: str) -> None:
+    """Replace ``path`` with dialogues of one or two exchanges; the keys of null values are left out."""
+    keys = [F.col(name).alias(key) for key, name in CONVERSATION_NAMES.items()]
+    df.select(*keys, "source").write.mode("overwrite").option("ignoreNullFields", "true").json(path)
+
+
+def append_pairs(df: DataFrame, path: str, mode: str = "append") -> None:
     """Append pair records (the six fields of :func:`pairsmith.operators.prepare.pair_record`)."""
     out = df.select(
         F.col("prompt").alias("00"),
         F.col("response").alias("01"),
-        F.col("model_settings").cast(SETTINGS_TYPE).alias("model_settings"),
+        F.col("model_settings"),
         F.col("source").alias("source"),
         F.col("prompt_len").cast("bigint").alias("00_len"),
         F.col("response_len").cast("bigint").alias("01_len"),
     )
-    _json_writer(out, "append").json(path)
+    _json_writer(out, mode).json(path)
 
 
 def append_conversations(df: DataFrame, path: str) -> None:

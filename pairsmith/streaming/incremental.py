@@ -125,11 +125,38 @@ def collect_pairs_stream(
     return _run(_stream(spark, source, PROMPT_LINE_SCHEMA, source_format, files_per_batch), handle, checkpoint, available_now)
 
 
-def _answer_batch(judged: DataFrame, model, settings, output: str, batch_id: int) -> None:
+def collect_prompt_files_stream(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    model=None,
+    settings: dict | None = None,
+    files_per_batch: int = 1000,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Pair collection over plain prompt JSON Lines files as they arrive in or below ``source``.
+
+    Per batch, pair records go to ``<output>/batch=<id>`` as JSON lines with
+    all model settings; failures and rejects as in :func:`collect_pairs_stream`.
+    """
+    model = DigestModel() if model is None else model
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        judged = P.validate_prompt_lines(batch).drop("record").withColumn("prompt", T.sanitize("prompt"))
+        _answer_batch(judged, model, settings, output, batch_id, as_json=True)
+
+    return _run(jsonl.stream_lines(spark, source, files_per_batch), handle, checkpoint, available_now)
+
+
+def _answer_batch(judged: DataFrame, model, settings, output: str, batch_id: int, as_json: bool = False) -> None:
     """Answer one batch and write its pairs, failures and rejects in overwrite mode."""
     work = batch_path(output.rstrip("/") + "_work", batch_id)
     done = C.answer_prompts(judged, model, work, settings, sinks=False)
-    done.records.drop("model_settings").write.mode("overwrite").parquet(batch_path(output, batch_id))
+    if as_json:
+        jsonl.append_pairs(done.records, batch_path(output, batch_id), mode="overwrite")
+    else:
+        done.records.drop("model_settings").write.mode("overwrite").parquet(batch_path(output, batch_id))
     _write_failures(done.failed, output, batch_id)
     done.rejected.write.mode("overwrite").parquet(batch_path(output.rstrip("/") + "_rejects", batch_id))
 

@@ -132,6 +132,7 @@ def test_drop_report(spark, tables):
         assert (r.files, r.lines, r.accepted) == (g.file_name.nunique(), len(g), int(g.reject_reason.isna().sum()))
         assert [r[x] for x in REASONS] == [int((g.reject_reason == x).sum()) for x in REASONS]
         assert r.first_at == g.arrived_at.min().to_pydatetime().replace(tzinfo=None)
+        assert r.late_lines == int((g.arrived_at < want[want.batch_no < b].arrived_at.max()).sum())
 
 
 def test_upsert_prompt_drops(spark, tables):

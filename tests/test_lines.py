@@ -127,5 +127,5 @@ def test_converter_over_transcript_json_lines(spark, tmp_path):
     assert got == [(1, "Q?", "s"), (1, "Q?", "s")]
     quarantined = [(r.transcript_id if r.transcript_id is not None else -1, r.status)
                    for r in spark.read.parquet(rejects).collect()]
-    assert sorted(quarantined) == [(-1, "missing_text"), (2, "missing_text"), (3, "missing_source"), (4, "missing_source")]
+    assert sorted(quarantined) == [(-1, "malformed"), (2, "missing_text"), (3, "missing_source"), (4, "missing_source")]
     assert sorted(tuple(r) for r in jsonl.read_prompt_records(spark, out).collect()) == [("Q?", "s"), ("Q?", "s")]
