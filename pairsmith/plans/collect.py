@@ -230,7 +230,7 @@ def build_dataset(
     """The whole workflow: tagged transcripts to cleaned, deduplicated, answered pair records.
 
     Transcripts lacking text or source go to ``<work>/transcript_rejects``; the
-    prompt records are stored once (``<work>/prompt_table``, and as JSON lines
+    prompt records are stored once (``<work>/judged_transcripts``, and as JSON lines
     in ``<work>/prompts``); then HTML and Markdown are removed and white space
     stripped, and prompts left empty go to ``<work>/prompt_rejects`` with
     reason ``blank``. The rest are sanitized and deduplicated (lowest
@@ -238,7 +238,7 @@ def build_dataset(
     unique prompt is answered once. ``<work>/reconciliation`` accounts for
     every transcript: input = pairs + failed + rejected + duplicates removed.
     """
-    prompts = convert(transcripts, work + "/prompts", work + "/transcript_rejects", work + "/prompt_table")
+    prompts = convert(transcripts, work + "/prompts", work + "/transcript_rejects", work + "/judged_transcripts")
     cleaned = compute_once(prompts, {"prompt": P.clean_text("prompt")})
     judged = cleaned.withColumn("reject_reason", F.when(T.is_blank("prompt"), "blank"))
     judged = materialize(judged, work + "/cleaned_prompts")

@@ -33,16 +33,18 @@ def convert(transcripts: DataFrame, prompt_dir: str, quarantine_dir: str, table_
 
     Rows lacking text or source are written to ``quarantine_dir`` with their
     status; the prompt records replace ``prompt_dir`` as JSON lines with keys
-    00 and source. Returns ``transcript_id, prompt, source``: with
-    ``table_dir``, read back from a Parquet copy stored there first, from
-    which the JSON lines are also written, so later stages do not convert again.
+    00 and source. Returns ``transcript_id, prompt, source``. The transcripts
+    are read once: all three come from one table of judged rows, stored in
+    ``table_dir`` (default: a new folder of the shared root).
     """
     columns = [c for c in ("transcript_id", "text", "metadata", "_corrupt_record") if c in transcripts.columns]
-    kept, rejected = P.project_transcript(transcripts.select(columns))
-    rejected.write.mode("overwrite").parquet(quarantine_dir)
-    prompts = P.transcripts_to_prompts(kept).select("transcript_id", "prompt", "source")
-    if table_dir is not None:
-        prompts = materialize(prompts, table_dir)
+    usable = F.col("status") == "ok"
+    judged = P.transcript_status(transcripts.select(columns)).drop("metadata")
+    judged = judged.withColumn("prompt", F.when(usable, T.transcript_prompt("text")))
+    judged = judged.withColumn("text", F.when(~usable, F.col("text")))
+    judged = materialize(judged, table_dir or work_dir(transcripts.sparkSession, "judged_transcripts"))
+    judged.where(~usable).drop("prompt").write.mode("overwrite").parquet(quarantine_dir)
+    prompts = judged.where(usable).select("transcript_id", "prompt", "source")
     jsonl.write_prompts(prompts, prompt_dir)
     return prompts
 
