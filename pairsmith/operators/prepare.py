@@ -74,11 +74,6 @@ def transcript_exchanges(df: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
-def transcripts_to_prompts(df: DataFrame, text_col: str = "text") -> DataFrame:
-    """Replace the transcript text with its prompt: the last human turn, cut at the bot tag, stripped."""
-    return df.withColumn("prompt", T.transcript_prompt(text_col)).drop(text_col)
-
-
 # ------------------------------------------------------------- prompt lines
 
 def _line_fields(record: Column, fields: list[str]) -> Column:
