@@ -3,7 +3,9 @@
 Lines are normalised and hashed, and for each host the distinct texts that hold
 a line are counted, so that exact copies of one document don't make its lines
 common. Lines above the limit are removed; a document that loses too much is
-rejected. Only hashes and counts are shuffled, never texts.
+rejected. Long lines don't recur by chance, so a few texts are their limit at
+any size of a host. Short ones do, the more often the larger the host, so theirs
+is a share of its texts. Only hashes and counts are shuffled, never texts.
 """
 
 from __future__ import annotations
@@ -23,7 +25,9 @@ def line_rules(
     id_col: str = "doc_id",
     text_col: str = "text",
     host_col: str = "source",
-    max_documents: int = 100,
+    max_documents: int = 10,
+    max_share: float = 0.01,
+    long_words: int = 20,
     min_left: float = 0.5,
     min_words: int = 10,
     max_repeated: int = 20,
@@ -34,7 +38,8 @@ def line_rules(
     lines), ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``n_removed_words``, ``base_failed`` and ``kept``. A
     line goes if more than ``max_documents`` distinct texts of the host hold
-    it. ``base_failed`` marks texts of fewer than ``min_words`` words, or with
+    it; if it has fewer than ``long_words`` words, they must also be more than
+    ``max_share`` of the host's distinct texts. ``base_failed`` marks texts of fewer than ``min_words`` words, or with
     over ``max_repeated`` percent of their words in repeated windows of five.
     The others are kept if at least ``min_left`` of their words are left.
 
@@ -46,9 +51,15 @@ def line_rules(
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.col(host_col).cast("string").alias("host"))
     rows = rows.withColumn("text_key", F.xxhash64("host", "text"))
 
-    seen = rows.select("host", "text_key", F.explode(F.array_distinct(_lines(F.col("text"))["line"])).alias("line")).distinct()
+    seen = rows.select("host", "text_key", F.explode(_lines(F.col("text"))).alias("one"))
+    seen = seen.select("host", "text_key", "one.line", (F.col("one.words") >= long_words).alias("long")).distinct()
     seen = materialize(seen, f"{folder}/lines")
-    common = seen.groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") > max_documents)
+    # Only hosts this large have a share above max_documents, so they are few.
+    large = rows.select("host", "text_key").distinct().groupBy(F.col("host").alias("of")).agg((max_share * F.count("*")).alias("share"))
+    large = F.broadcast(large.filter(F.col("share") > max_documents))
+    common = seen.groupBy("host", "line", "long").agg(F.count("*").alias("n")).filter(F.col("n") > max_documents)
+    common = common.join(large, F.col("host").eqNullSafe(F.col("of")), "left")
+    common = common.filter(F.col("long") | F.col("share").isNull() | (F.col("n") > F.col("share")))
     common = materialize(common.select(F.col("host").alias("of"), F.col("line").alias("common")), f"{folder}/common-lines")
     held = seen.join(common, F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("common")))
     held = materialize(held.groupBy("text_key").agg(F.collect_set("line").alias("removed")), f"{folder}/removed-lines")

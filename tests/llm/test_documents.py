@@ -81,6 +81,16 @@ def test_line_rules_equal_plain_counts(spark):
     assert all(not r["kept"] and not r["base_failed"] and re.fullmatch(r"Note \d", r["text"]) for r in short)
 
 
+@pytest.mark.parametrize("size", [300, 6000])
+def test_common_lines_are_the_same_at_every_size(spark, size):
+    long, menu, saying = " ".join(VOCABULARY[:30]), "Home News Contact", "That is all."
+    texts = [f"{' '.join(PICK.choices(VOCABULARY, k=15))} {i}" for i in range(size)]
+    for line, holders in ((long, 12), (menu, size // 20), (saying, size // 200)):
+        texts[:holders] = [f"{text}\n{line}" for text in texts[:holders]]
+    found = line_frequency.line_rules(documents(spark, texts)).collect()
+    assert [sum(line in r["text"] for r in found) for line in (long, menu, saying)] == [0, 0, size // 200]
+
+
 def test_shards_are_even_and_keep_the_mixture(spark):
     sources = ["big"] * 300 + ["small"] * 60 + [None] * 40
     placed = interleaving.interleave(documents(spark, ["t"] * 400, sources=sources, ids=[None, 1, 1, *range(3, 400)]), "source", "doc_id", 7).collect()
