@@ -26,12 +26,16 @@ from pyspark.sql import functions as F
 from pairsmith.llm import logistic
 from pairsmith.llm.page_samples import labelled_pages
 
-#: Elements whose content is never text of the page.
-UNSEEN = "script|style|noscript|template|svg|math|iframe|object|canvas|textarea|select|button|title|audio|video"
+#: Elements whose content is never text of the page. Tags in the content of raw ones don't count.
+RAW = "script style noscript iframe textarea title".split()
+UNSEEN = {*RAW, *"template svg math object canvas select button audio video".split()}
+#: A tag ends at the first '>' or '<' outside the quoted values of its attributes, so each is read once.
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][\w:-]*)((?:[^<>\"']|\"[^\"<]*+(?:<[^\"<]*+){{0,20}}+\"|'[^'<]*+(?:<[^'<]*+){{0,20}}+')*+)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-z][\w:-]*+)((?:[^<>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s<>\"'][^\s<>]*+)?+)*+)>?|<[!?][^>]*+>?",
     re.DOTALL | re.IGNORECASE,
 )
+#: What ends a raw element: its end tag or, if that was left out, the next start tag. Scripts and styles may hold the latter.
+RAW_END = {tag: re.compile(rf"<({'/' if tag in ('script', 'style') else '/?'}){tag}(?=[\s/>])[^>]*+>?", re.IGNORECASE) for tag in RAW}
 #: Elements that are part of the text around them; all others begin and end a block.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label map mark meter nobr output progress q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = set("area base col embed hr link meta param source track".split())
@@ -40,6 +44,7 @@ CLOSES = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td
 #: These keep an element outside them from being closed from within.
 SCOPES = set("table ul ol dl div section article main aside nav body html blockquote form".split())
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+QUOTED = re.compile(r"=\s*(?:\"[^\"]*\"|'[^']*')")
 MARK = re.compile(r"data-main=\"([01])\"")
 #: Parts of class, id and role names that tell what an element is for.
 HINTS = {
@@ -70,6 +75,55 @@ class Page:
     texts: list[str | None]
 
 
+@dataclass
+class Tag:
+    """A tag and its place in the page; comments and whole raw elements have no name."""
+
+    start: int
+    end: int
+    closes: bool = False
+    name: str = ""
+    attributes: str = ""
+
+
+def _tags(source: str) -> list[Tag]:
+    """All markup of a page, with each unseen element as one nameless tag.
+
+    An unseen element without an end tag of its own, before the element around
+    it ends, hides nothing; only scripts and styles then run to the page's end.
+    """
+    tags: list[Tag] = []
+    open_tags: list[tuple[str, int]] = []
+    still_open: Counter[str] = Counter()
+    at = 0
+    while markup := MARKUP.search(source, at):
+        tag = Tag(markup.start(), markup.end(), bool(markup[1]), (markup[2] or "").lower(), markup[3] or "")
+        if tag.name in RAW_END and not tag.closes:
+            end = RAW_END[tag.name].search(source, tag.end)
+            if end and end[1]:
+                tag = Tag(tag.start, end.end())
+            elif tag.name in ("script", "style"):
+                tag = Tag(tag.start, len(source))
+        elif tag.closes and still_open[tag.name]:
+            name = ""
+            while name != tag.name:
+                name, place = open_tags.pop()
+                still_open[name] -= 1
+            if name in UNSEEN:
+                tag = Tag(tags[place].start, tag.end)
+                del tags[place:]
+        elif tag.name and not (tag.closes or tag.name in INLINE or tag.name in EMPTY or _is_empty_drawing(tag)):
+            open_tags.append((tag.name, len(tags)))
+            still_open[tag.name] += 1
+        tags.append(tag)
+        at = tag.end
+    return tags
+
+
+def _is_empty_drawing(tag: Tag) -> bool:
+    return tag.name in ("svg", "math") and tag.attributes.endswith("/")
+
+
 def parse(source: str) -> Page:
     """Split a page into its block elements and runs of text; broken markup is closed as browsers do."""
     page = Page([-1], [("root",)], [0], [None])
@@ -89,15 +143,17 @@ def parse(source: str) -> Page:
     def close(place: int) -> None:
         del open_nodes[place:], open_tags[place:]
 
-    for markup in MARKUP.finditer(source):
-        text, at = source[at : markup.start()], markup.end()
+    for markup in _tags(source):
+        text, at = source[at : markup.start], markup.end
         run.append(text)
         linked += len(text) * in_link
-        tag = (markup[3] or "").lower()
+        tag = markup.name
+        if tag in UNSEEN:
+            continue
         if tag in INLINE:
-            in_link = in_link if tag != "a" else not markup[2]
+            in_link = in_link if tag != "a" else not markup.closes
             run.append(" " if tag == "br" else "")
-        elif tag and markup[2]:
+        elif tag and markup.closes:
             end_run()
             if tag in open_tags[1:]:
                 close(len(open_tags) - 1 - open_tags[::-1].index(tag))
@@ -113,9 +169,9 @@ def parse(source: str) -> Page:
                     close(place)
                 elif open_tags[place] in SCOPES:
                     break
-            mark = MARK.search(markup[4]) if "data-main" in markup[4] else None
+            mark = MARK.search(markup.attributes) if "data-main" in markup.attributes else None
             parent = open_nodes[-1]
-            _add(page, parent, _look(tag, markup[4]), int(mark[1]) if mark else page.labels[parent], None)
+            _add(page, parent, _look(tag, markup.attributes), int(mark[1]) if mark else page.labels[parent], None)
             open_nodes.append(len(page.parents) - 1)
             open_tags.append(tag)
     run.append(source[at:])
@@ -131,6 +187,8 @@ def _add(page: Page, parent: int, look: tuple[str, ...], label: int, text: str |
 
 
 def _look(tag: str, attributes: str) -> tuple[str, ...]:
+    if "<" in attributes:  # markup kept in a value says nothing of this element
+        attributes = QUOTED.sub(lambda value: "" if "<" in value[0] else value[0], attributes)
     names = re.findall(r"[a-z]+", " ".join(ATTRIBUTE.findall(attributes)).lower()) if attributes else ()
     return (f"tag:{tag}", *sorted({f"hint:{HINT_OF[n]}" for n in names if n in HINT_OF}))
 

@@ -54,6 +54,23 @@ def test_blocks_references_and_broken_markup(spark):
     assert found[0] == "A & B\nOne two three four\nFive" and found[1:4] == ["", "", ""]
 
 
+def test_unclosed_elements_and_markup_in_attributes_hide_no_text():
+    def seen(source: str) -> str:
+        return " ".join(text for text in main_text.parse(source).texts if text)
+
+    for opening in (
+        '<svg class="x"/>', "<math/>", "<button>", "<select>", "<video src=a />", "<iframe src='a'/>", "<noscript>", "<video-player>", "<svg-icon></svg-icon>",
+        f"<div data-html=\"{'<p class=nav>no</p>' * 30}\">", "<div title='a' b\">", '<div title="a>',
+    ):
+        for after in ("", "<svg><text>no</text></svg><select><option>no</select><button>no</button><iframe>no</iframe><noscript>no</noscript><video>no</video>"):
+            assert seen(f"<div>{opening}</div><p>One</p>{after}<p>Two</p>") == "One Two", opening
+            assert seen(f"{opening}<p>One</p>{after}<p>Two</p>") == "One Two", opening
+    assert seen("One<svg><svg>no</svg>no</svg><template><p>no</template> two<script>'<script>'</script> three<style>no<p>no") == "One two three"
+    assert main_text.parse("<div data-html=\"<p class='menu'>\" class='article'>").looks[1] == ("tag:div", "hint:content")
+    for piece in ('<a ="<a " ', "<iframe>", "<!", "<svg>", "</svg>", "<a '", "<a"):
+        main_text.parse(piece * 100_000)
+
+
 def test_messages_give_exact_marginals():
     model = main_text.train()
     page = main_text.parse('<body><div class="text"><p>Some words of text here.</p></div><div><a href="/">More</a></div></body>')
