@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from pairsmith.session import materialize, work_dir
 
 RUN = 3
+#: The fewest runs of a question or an answer. A changed word breaks up to RUN of them, so half are left.
+PART_RUNS = 2 * RUN
 BLOCK = 64
 PASSAGE = 256
 ITEM_CHARS = 50_000_000
@@ -152,8 +154,22 @@ def leaks_in(index: Index, text: str | None, threshold: float, overlap: float) -
     return found
 
 
+def split_item(text: str) -> tuple[str, str]:
+    """The question and the answer of an item: its last sentence, with those before it while it is short.
+
+    A text too short for two parts of ``PART_RUNS`` runs is all question.
+    """
+    starts = [m.start() for m in WORD.finditer(text)]
+    if len(starts) >= 2 * PART_RUNS + RUN - 1:
+        first, last = starts[PART_RUNS + RUN - 2], starts[-PART_RUNS]
+        cuts = [m.end() for m in SENTENCE_END.finditer(text) if first < m.end() <= last]
+        if cuts:
+            return text[: cuts[-1]], text[cuts[-1] :]
+    return text, ""
+
+
 def _indexes(items: DataFrame, id_col: str, text_col: str) -> Iterator[bytes]:
-    """Pickled indexes that together hold all items; the last sentence of a text is its answer, the rest its question."""
+    """Pickled indexes that together hold all items, each split into question and answer."""
     rows = items.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = materialize(rows, work_dir(items.sparkSession, "benchmark-items"))
     parts = (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // ITEM_CHARS + 1
@@ -161,9 +177,7 @@ def _indexes(items: DataFrame, id_col: str, text_col: str) -> Iterator[bytes]:
         mine = rows.filter(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part)
         found = []
         for row in mine.orderBy("id", "text").toLocalIterator():
-            ends = [m.end() for m in SENTENCE_END.finditer(row["text"])]
-            cut = ends[-1] if ends else len(row["text"])
-            found.append((row["id"], row["text"][:cut], row["text"][cut:]))
+            found.append((row["id"], *split_item(row["text"])))
         yield cloudpickle.dumps(build_index(found))
 
 

@@ -149,6 +149,18 @@ def test_leaks_are_found_and_nothing_else(spark):
     assert {r["doc_id"] for r in clean.collect()} == set(range(len(texts))) - {d for d, _ in found}
 
 
+def test_items_with_one_changed_word_are_found():
+    passage = prose(40).replace("\n", " ")
+    texts = [f"{passage} Yes.", f"{passage} So it is. No.", f"Why so? {passage}", *ITEMS[:20]]
+    index = decontamination.build_index([(i, *decontamination.split_item(t)) for i, t in enumerate(texts)])
+    for i, text in enumerate(texts):
+        words = text.split()
+        for at in (0, 1, 2, -3, -2, -1):
+            changed = [*words]
+            changed[at] = "other"
+            assert i in decontamination.leaks_in(index, " ".join(changed), 0.5, 0.5), (text, at)
+
+
 def test_block_max_wand_equals_full_scoring():
     texts = [" ".join(PICK.choices(VOCABULARY[:9], k=30)) for _ in range(300)]
     index = decontamination.build_index([(i, t, "") for i, t in enumerate(texts)])
