@@ -10,6 +10,7 @@ A logistic regression turns the mentions of a document into its score.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import replace
 
@@ -28,7 +29,8 @@ REPORTING = {"said", "says", "called", "quoted", "quote", "wrote", "word", "term
 ADDRESS = {"you", "your", "youre", "yourself", "u", "ur"}
 #: What a misspelled and a quoted mention count for, next to a plain one.
 MISSPELLED, QUOTED = 0.7, 0.2
-QUOTES = re.compile("[\"“”„«»]")
+#: Quotation marks; by what is beside them, some can only end a quote (as an inch sign) and some only begin one.
+QUOTES = re.compile(r"(?P<ends>(?<=\S)[\"“”„«»](?!\w))|(?P<begins>(?<!\S)[\"“”„«»](?=\w))|[\"“”„«»]")
 
 
 def learn_terms(labelled: DataFrame, min_documents: int = 5, min_odds: float = 20.0, min_forms: int = 5) -> list[Term]:
@@ -85,13 +87,20 @@ def features(text: str | None, lexicon: Lexicon) -> list[float]:
         return [0.0, 0.0]
     places = [i for i, word in enumerate(words) if word in hits]
     starts = [m.start() for m in WORD.finditer(low)]
-    quotes = np.array([m.start() for m in QUOTES.finditer(low)], np.int64)
+    marks = list(QUOTES.finditer(low))
+    quotes = [m.start() for m in marks]
+    breaks = [-1, *(m.start() for m in re.finditer("\n", low)), len(low)] if marks else []
     total = 0.0
     for n, i in enumerate(places):
         term, edits = hits[words[i]]
         near = set(words[max(0, i - NEAR) : i + NEAR + 1])
-        marks_before = int(np.searchsorted(quotes, starts[i]))
-        quoted = marks_before % 2 == 1 and marks_before < len(quotes)
+        after = bisect(quotes, starts[i])
+        quoted = 0 < after < len(quotes) and not marks[after - 1]["ends"] and not marks[after]["begins"]
+        if quoted:  # both marks must be in the mention's line or near it
+            line = bisect(breaks, starts[i])
+            first = min(breaks[line - 1], starts[max(0, i - NEAR)] - 1)
+            last = max(breaks[line], starts[i + NEAR + 1] if i + NEAR + 1 < len(starts) else len(low))
+            quoted = first <= quotes[after - 1] and quotes[after] <= last
         beside = (n > 0 and i - places[n - 1] <= NEAR) or (n + 1 < len(places) and places[n + 1] - i <= NEAR)
         score = term.weight * (1 + 0.5 * beside + 0.5 * bool(near & ADDRESS))
         total += score * (MISSPELLED if edits else 1) * (QUOTED if quoted or near & REPORTING else 1)

@@ -11,6 +11,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from pairsmith.llm import cotraining, decontamination, interleaving, jobs, line_frequency, packing, simhash, toxicity
+from pairsmith.llm.lexicon import Lexicon, Term
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, id string, row string, fingerprint string"
 PICK = random.Random(7)
@@ -189,6 +190,19 @@ def test_toxicity_learns_terms_and_their_context(spark):
     assert len({r["s"] for r in documents(spark, cases).select(empty.score("text").alias("s")).collect()}) == 1
 
 
+def test_only_marks_around_a_mention_quote_it():
+    # A made-up insult stands in for a toxic word.
+    lexicon, filler = Lexicon([Term("grobnik", 3.0, False, 0)]), "la " * 20
+    for before, after, quoted in (
+        ('"', '"', True), (f'"{filler}', f' {filler}la"', True), ("« ", " ».", True), ('("', '")', True), ('"la\n', '"', True),
+        (f'a 5" pipe {filler}', f' {filler} "la"', False), (f'a 5" pipe {filler}', f' {filler} a 6" pipe', False),
+        ('"la" ', ' "la"', False), (f'"{filler}\n{filler}', f' {filler}\n{filler}la"', False),
+    ):
+        plain = [re.sub("[\"«»]", "", part) for part in (before, after)]
+        found, full = (toxicity.features(f"{a}grobnik{b}", lexicon)[1] for a, b in ((before, after), plain))
+        assert found == pytest.approx(full * (toxicity.QUOTED if quoted else 1)), (before, after)
+
+
 def test_cotraining_finds_junk(spark):
     texts = [prose(80) if i % 3 else " | ".join(PICK.choices(VOCABULARY[:20], k=80)) for i in range(300)]
     docs = documents(spark, [*texts, None, ""])
