@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsmith.llm import cotraining, decontamination, interleaving, line_frequency, main_text, packing, simhash, toxicity, url_cascade
+from pairsmith.llm import cotraining, decontamination, interleaving, line_frequency, main_text, packing, simhash, toxicity, url_cascade, whole_packing
 from pairsmith.session import read_table
 
 SHARDS = 40
@@ -64,11 +64,22 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Pack documents with the word vocabulary of ``TOKENIZER_DIR`` unless another ``tokenizer`` file is given."""
-    pieces = packing.token_pieces(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pieces = packing.token_pieces(docs, tokenizer or _word_vocabulary())
     checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack(checked)
 
 
+def whole_sequences(spark: SparkSession, tables_dir: str, window: int = 2048) -> DataFrame:
+    """Where each document lies in as few sequences as possible; only documents longer than one are cut."""
+    pieces = packing.token_pieces(read_table(spark, tables_dir, "documents"), _word_vocabulary(), window=window, end_id=0)
+    piece = (F.col("start") / window).cast("int").alias("piece")
+    return whole_packing.pack_whole(pieces.select("doc_id", piece, "start", "length", F.crc32("ids").alias("ids_crc32")), window)
+
+
+def _word_vocabulary() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and how much of it is covered."""
     return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

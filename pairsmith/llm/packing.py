@@ -16,7 +16,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import partial
-from unicodedata import normalize
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -81,11 +81,16 @@ def _cut_batches(batches: Iterator[pa.RecordBatch], tokenizer: str, window: int,
 
 
 def _words(text: str) -> list[str]:
-    """The text between spaces and line ends, in lower case letter by letter; special tokens stay as they are."""
-    words = text.replace("\n", " ").replace("Σ", "σ")
-    if "<|" in text:
-        return [word if "<|" in word else word.lower() for word in words.split(" ")]
-    return words.lower().split(" ")
+    """The text between spaces and line ends, in lower case letter by letter.
+
+    Special tokens stay as they are, and so do words whose small letters join
+    with their marks where the capitals don't: the tokenizer joins first.
+    """
+    words = normalize("NFC", text).replace("\n", " ").replace("Σ", "σ")
+    lower = words.lower()
+    if "<|" in text or not is_normalized("NFC", lower):
+        return [word if "<|" in word or not is_normalized("NFC", word.lower()) else word.lower() for word in words.split(" ")]
+    return lower.split(" ")
 
 
 def _encode(texts: list[list[str]], model: Tokenizer, known: dict[str, bytes]) -> Iterator[bytes]:
@@ -97,11 +102,10 @@ def _encode(texts: list[list[str]], model: Tokenizer, known: dict[str, bytes]) -
         known.update({mark: _pack_ids(model.encode(mark, add_special_tokens=False).ids) for mark in ("", *MARKS)})
         new = words.difference(known)
     marked = [word for word in new if word[-1] in MARKS and word[:-1].isalpha()]
-    letters = {word for word in new if word.isalpha()} | {word[:-1] for word in marked if word[:-1] not in known}
+    letters = {word for word in new if word.isalpha() and word == word.lower()} | {word[:-1] for word in marked if word[:-1] not in known}
     if letters:
         bpe, bytes_as_letters = model.model, ByteLevel(add_prefix_space=False, use_regex=False)
-        plain = normalize("NFC", " ".join(letters))
-        for word, spelled in zip(letters, bytes_as_letters.pre_tokenize_str(plain)[0][0].split("\u0120")):
+        for word, spelled in zip(letters, bytes_as_letters.pre_tokenize_str(" ".join(letters))[0][0].split("\u0120")):
             known[word] = _pack_ids([token.id for token in bpe.tokenize(spelled)])
     for word in marked:
         known[word] = known[word[:-1]] + known[word[-1]]
