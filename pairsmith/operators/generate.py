@@ -8,30 +8,40 @@ failing call stops the chain for that row only: its ``error`` column is set
 and its later outputs stay null.
 
 Spark re-runs a plan for every action, and model calls are paid for and may
-answer differently each time. Whatever consumes the result of these operators
-more than once must first write it once (see :func:`pairsmith.session.materialize`);
-the collection jobs in :mod:`pairsmith.plans.collect` do so.
+answer differently each time. :func:`store_answers` therefore writes the result
+once for everything that reads it, and saves each reply before the next call,
+so that neither a lost worker nor a stopped run loses answers. The
+collection jobs in :mod:`pairsmith.plans.collect` all use it.
 """
 
 from __future__ import annotations
 
 import sys
+import time
+import uuid
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext, cloudpickle
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from pairsmith.functions.text import FOLLOW_UP_INSTRUCTION
+from pairsmith.operators.replies import LINE, ReplyLog, read_log
+from pairsmith.session import materialize, work_dir
 
 Part = tuple[str, str]  # ("col", column name) or ("lit", literal text)
 Step = tuple[str, Sequence[Part]]
 
 DEFAULT_SETTINGS = {"max_tokens": -1}
 
+#: After a failed job, its other workers go on for up to two seconds before Spark ends them.
+WORKERS_END_SECONDS = 3
+
 
 def col(name: str) -> Part:
     return ("col", name)
@@ -41,10 +51,12 @@ def lit(text: str) -> Part:
     return ("lit", text)
 
 
-def _chain(model, settings: dict, steps: Sequence[Step], concurrency: int, skip_col: str | None):
+def _chain(model, settings: dict, steps: Sequence[Step], concurrency: int, skip_col: str | None, log: str | None = None):
     """Build the per-partition function; the model is built once per partition.
 
     Only the columns that requests are made of are read; all others pass through as they are.
+    With a ``log`` folder, each reply is saved there, and the columns ``_row``
+    and ``_lines`` (a row's number and earlier log lines) give way to ``calls``.
     """
     made = [name for name, _ in steps]
     read = {value for _, parts in steps for kind, value in parts if kind == "col" and value not in made}
@@ -52,10 +64,16 @@ def _chain(model, settings: dict, steps: Sequence[Step], concurrency: int, skip_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         answer = model(dict(settings))
         pool = ThreadPoolExecutor(concurrency) if concurrency > 1 else None
+        replies = ReplyLog(log, TaskContext.get().partitionId()) if log else None
         try:
             for batch in batches:
                 inputs = {c: batch.column(c).to_pylist() for c in read}
                 skip = batch.column(skip_col).to_pylist() if skip_col else None
+                if replies:
+                    numbers = batch.column("_row").to_pylist()
+                    for lines in batch.column("_lines").drop_null().to_pylist():
+                        for line in lines:
+                            replies.add(line)
 
                 def one(i: int):
                     done: dict[str, str] = {}
@@ -71,6 +89,12 @@ def _chain(model, settings: dict, steps: Sequence[Step], concurrency: int, skip_
                             if v is None:
                                 return done, f"{name}: input column {value} is null"
                             pieces.append(v)
+                        if replies:
+                            reply = replies.ask(numbers[i], name, answer, "".join(pieces))
+                            if reply.get("error") is not None:
+                                return done, f"{name}: {reply['error']}"
+                            done[name] = reply["text"]
+                            continue
                         try:
                             done[name] = answer("".join(pieces))
                         except Exception as exc:  # recorded per row, the run goes on
@@ -79,12 +103,19 @@ def _chain(model, settings: dict, steps: Sequence[Step], concurrency: int, skip_
 
                 rows = range(batch.num_rows)
                 results = list(pool.map(one, rows)) if pool else [one(i) for i in rows]
+                if replies:
+                    batch = batch.drop_columns(["_row", "_lines"])
                 for name in made:
                     batch = batch.append_column(name, pa.array([r[0].get(name) for r in results], pa.string()))
-                yield batch.append_column("error", pa.array([r[1] for r in results], pa.string()))
+                batch = batch.append_column("error", pa.array([r[1] for r in results], pa.string()))
+                if replies:
+                    batch = batch.append_column("calls", pa.array([replies.calls.get(n, 0) for n in numbers], pa.int64()))
+                yield batch
         finally:
             if pool:
                 pool.shutdown()
+            if replies:
+                replies.close()
 
     return run
 
@@ -97,6 +128,7 @@ def run_steps(
     partitions: int | None = None,
     concurrency: int = 1,
     skip_col: str | None = None,
+    log: str | None = None,
 ) -> DataFrame:
     """Add one string column per step plus ``error``; exactly one pass over the input.
 
@@ -108,6 +140,7 @@ def run_steps(
     into a few partitions by bytes, which an explicit count prevents. ``concurrency`` runs that many calls at once inside each task, for
     models that wait on a network. Rows where ``skip_col`` is not null (a
     reject reason, say) pass through without a call, with null outputs.
+    ``log`` is for :func:`store_answers`.
     """
     names = [n for n, _ in steps]
     base = df.drop(*[c for c in names + ["error"] if c in df.columns])
@@ -117,27 +150,96 @@ def run_steps(
     if partitions:
         base = base.repartition(partitions)
     schema = StructType(
-        list(base.schema.fields)
-        + [StructField(n, StringType(), True) for n in names]
-        + [StructField("error", StringType(), True)]
+        [f for f in base.schema.fields if not log or f.name not in ("_row", "_lines")]
+        + [StructField(n, StringType(), True) for n in [*names, "error"]]
+        + [StructField("calls", LongType(), True)] * bool(log)
     )
-    return base.mapInArrow(_chain(model, settings or DEFAULT_SETTINGS, steps, concurrency, skip_col), schema)
+    return base.mapInArrow(_chain(model, settings or DEFAULT_SETTINGS, steps, concurrency, skip_col, log), schema)
 
 
-def generate_response(df: DataFrame, model, settings: dict | None = None, prompt_col: str = "prompt", **kw) -> DataFrame:
-    """``response = model(prompt)``, stored unchanged, plus ``error``."""
-    return run_steps(df, model, [("response", [col(prompt_col)])], settings, **kw)
+def store_answers(
+    df: DataFrame,
+    model,
+    steps: Sequence[Step],
+    path: str,
+    settings: dict | None = None,
+    run: str | None = None,
+    **kw,
+) -> DataFrame:
+    """:func:`run_steps` written once at ``path``, with every reply saved before the next call.
+
+    Adds ``calls``, how often the model was asked for each row, calls that a
+    lost worker made included. After a loss each worker repeats the one call
+    it was waiting for. Spark retries lost tasks; a job that fails all the same is
+    started again as long as new replies were saved. To go on after the
+    whole session was stopped, call this again with the same ``run`` folder: the
+    rows and replies stored there are taken instead of ``df`` and of new calls.
+    """
+    spark = df.sparkSession
+    run = run or work_dir(spark, "answers")
+    requests = _stored_once(df.drop("_row", "_lines", "calls").withColumn("_row", F.monotonically_increasing_id()), run)
+    first = requests.select("_metadata.file_path").first()
+    # The stored rows name the file system that tasks have to write to.
+    replies = first[0].rsplit("/requests/", 1)[0] + "/replies" if first else None
+    saved, before = read_log(spark, replies) if replies else None, -1
+    while True:
+        lines = F.lit(None).cast(f"array<struct<{LINE.replace(' ', ':').replace(',:', ',')}>>")
+        todo = requests.withColumn("_lines", lines)
+        if saved is not None:
+            todo = requests.join(saved.select(F.col("row").alias("_row"), F.col("lines").alias("_lines")), "_row", "left")
+        log = f"{replies}/{uuid.uuid4().hex}" if replies else None
+        try:
+            return materialize(run_steps(todo, model, steps, settings, log=log, **kw), path)
+        except (PySparkException, Py4JJavaError):
+            time.sleep(WORKERS_END_SECONDS)
+            saved = read_log(spark, replies) if replies else None
+            now = saved.agg(F.sum(F.size("lines"))).first()[0] if saved else None
+            if not now or now <= before:
+                raise
+            before = now
+
+
+def _stored_once(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` as stored in ``folder``; written only if an earlier run didn't get to the end of that."""
+    spark = df.sparkSession
+    try:
+        spark.read.schema("done boolean").parquet(f"{folder}/requests_done")
+        return spark.read.parquet(f"{folder}/requests")
+    except AnalysisException:
+        stored = materialize(df, f"{folder}/requests")
+        spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(f"{folder}/requests_done")
+        return stored
+
+
+def _answer(df: DataFrame, model, step: Step, settings: dict | None, path: str | None, kw: dict) -> DataFrame:
+    if path:
+        return store_answers(df, model, [step], path, settings, **kw)
+    return run_steps(df, model, [step], settings, **kw)
+
+
+def generate_response(
+    df: DataFrame, model, settings: dict | None = None, prompt_col: str = "prompt", path: str | None = None, **kw
+) -> DataFrame:
+    """``response = model(prompt)``, stored unchanged, plus ``error``.
+
+    With a ``path``, the result is written there by :func:`store_answers`, which loses no reply with a worker.
+    """
+    return _answer(df, model, ("response", [col(prompt_col)]), settings, path, kw)
 
 
-def generate_follow_up(df: DataFrame, model, instruction: str = FOLLOW_UP_INSTRUCTION, **kw) -> DataFrame:
-    """``follow_up = model(instruction + prompt + response)``, plus ``error``."""
-    return run_steps(df, model, [("follow_up", [lit(instruction), col("prompt"), col("response")])], **kw)
+def generate_follow_up(
+    df: DataFrame, model, instruction: str = FOLLOW_UP_INSTRUCTION, settings: dict | None = None, path: str | None = None, **kw
+) -> DataFrame:
+    """``follow_up = model(instruction + prompt + response)``, plus ``error``; ``path`` as in :func:`generate_response`."""
+    return _answer(df, model, ("follow_up", [lit(instruction), col("prompt"), col("response")]), settings, path, kw)
 
 
-def generate_second_answer(df: DataFrame, model, separator: str = "", **kw) -> DataFrame:
-    """``follow_up_response = model(prompt + response + follow_up)``, plus ``error``."""
+def generate_second_answer(
+    df: DataFrame, model, separator: str = "", settings: dict | None = None, path: str | None = None, **kw
+) -> DataFrame:
+    """``follow_up_response = model(prompt + response + follow_up)``, plus ``error``; ``path`` as in :func:`generate_response`."""
     parts = [col("prompt"), lit(separator), col("response"), lit(separator), col("follow_up")]
-    return run_steps(df, model, [("follow_up_response", [p for p in parts if p != ("lit", "")])], **kw)
+    return _answer(df, model, ("follow_up_response", [p for p in parts if p != ("lit", "")]), settings, path, kw)
 
 
 def conversation_steps(instruction: str = FOLLOW_UP_INSTRUCTION, separator: str = "") -> list[Step]:

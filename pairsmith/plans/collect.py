@@ -69,20 +69,21 @@ def _run(
     partitions: int | None,
     concurrency: int,
     write_records,
+    run: str | None = None,
 ) -> Collected:
     """Call the model for rows without a reject reason, store once, write every sink.
 
     With ``write_records=None`` only the results table is written and the
     caller writes the sinks (the streaming jobs do, per micro-batch).
     """
-    answered = G.run_steps(
-        judged, model, steps, settings, partitions=partitions, concurrency=concurrency, skip_col="reject_reason"
+    results = G.store_answers(
+        judged, model, steps, output.rstrip("/") + "_results", settings, run, partitions=partitions,
+        concurrency=concurrency, skip_col="reject_reason",
     )
-    results = materialize(answered, output.rstrip("/") + "_results")
     sent = results.where(F.col("reject_reason").isNull())
     records = sent.where(F.col("error").isNull()).drop("reject_reason", "error")
     failed = sent.where(F.col("error").isNotNull()).drop("reject_reason")
-    rejected = results.where(F.col("reject_reason").isNotNull()).drop(*[n for n, _ in steps], "error")
+    rejected = results.where(F.col("reject_reason").isNotNull()).drop(*[n for n, _ in steps], "error", "calls")
     done = Collected(results, records, failed, rejected, output)
     if write_records is not None:
         write_records(records, output)
@@ -101,12 +102,15 @@ def answer_prompts(
     partitions: int | None = None,
     concurrency: int = 1,
     sinks: bool = True,
+    run: str | None = None,
 ) -> Collected:
     """Pair collection over rows that already carry ``prompt``, ``source`` and ``reject_reason``.
 
     Accepted rows get ``response = model(prompt)``; succeeded rows are appended
     to ``output`` as pair records and keep every input column plus
     ``response``, ``model_settings``, ``max_tokens`` and code-point lengths.
+    A run that was stopped goes on with its saved replies when it is started
+    again with the same ``run`` folder (see :func:`pairsmith.operators.generate.store_answers`).
     """
     settings = dict(PAIR_SETTINGS if settings is None else settings)
     stamped = P.stamp_provenance(judged, source=source, settings=settings)
@@ -115,7 +119,7 @@ def answer_prompts(
         jsonl.append_pairs(P.pair_record(records), out)
 
     steps = [("response", [G.col("prompt")])]
-    done = _run(stamped, model, output, steps, settings, partitions, concurrency, write if sinks else None)
+    done = _run(stamped, model, output, steps, settings, partitions, concurrency, write if sinks else None, run)
     done.records = done.records.withColumns(
         {
             "max_tokens": F.lit(settings.get("max_tokens", -1)).cast("bigint"),
@@ -167,10 +171,11 @@ def collect_prompt_table(
     partitions: int | None = None,
     concurrency: int = 1,
     max_chars: int = T.MAX_PROMPT_CHARS,
+    run: str | None = None,
 ) -> Collected:
     """Typed prompt rows to pair records: null is not_string, blank is rejected, the rest sanitized."""
     judged = P.sanitize_prompts(prompts, "prompt", max_chars)
-    return answer_prompts(judged, model, output, settings, source, partitions, concurrency)
+    return answer_prompts(judged, model, output, settings, source, partitions, concurrency, run=run)
 
 
 def collect_conversations(
@@ -183,6 +188,7 @@ def collect_conversations(
     partitions: int | None = None,
     concurrency: int = 1,
     sinks: bool = True,
+    run: str | None = None,
 ) -> Collected:
     """Grow each prompt into two exchanges with three chained calls, all or nothing.
 
@@ -195,7 +201,7 @@ def collect_conversations(
         judged = judged.withColumn("source", F.lit(source))
     steps = G.conversation_steps(instruction, separator)
     write = jsonl.append_conversations if sinks else None
-    return _run(judged, model, output, steps, None, partitions, concurrency, write)
+    return _run(judged, model, output, steps, None, partitions, concurrency, write, run)
 
 
 def extend_pairs(

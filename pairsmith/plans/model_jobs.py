@@ -20,7 +20,7 @@ from pairsmith.operators import prepare as P
 from pairsmith.operators.compute import compute_once, spread
 from pairsmith.operators.shards import assign_shards
 from pairsmith.plans import collect as C
-from pairsmith.session import materialize, read_table, work_dir
+from pairsmith.session import read_table, work_dir
 from pairsmith.sources import jsonl
 
 PAIR_COLUMNS = ["prompt", "response", "max_tokens", "source", "prompt_len", "response_len"]
@@ -60,6 +60,18 @@ def collect_conversations(spark: SparkSession, tables_dir: str, model=None) -> D
     return done.records.select(*CONVERSATION_COLUMNS)
 
 
+def crash_safe_collection(spark: SparkSession, tables_dir: str, model=None, run: str | None = None) -> DataFrame:
+    """Pairs for the prompt table, with how often the model was called for each prompt.
+
+    Each reply is saved before its worker's next call. Give the ``run`` folder
+    of a stopped collection to go on with it; its pairs are then written once.
+    """
+    prompts = read_table(spark, tables_dir, "prompts").select("prompt_id", "prompt", "source")
+    run = run or work_dir(spark, "crash_safe")
+    done = C.collect_prompt_table(prompts, _model(model), run + "/pairs", run=run)
+    return done.records.select("prompt_id", "prompt", "response", "calls")
+
+
 def resume_pairs(spark: SparkSession, tables_dir: str, model=None) -> DataFrame:
     """Pairs only for prompts that have none in the pair log yet."""
     prompts = read_table(spark, tables_dir, "prompts").select("prompt_id", "prompt", "source")
@@ -159,8 +171,7 @@ def generate_response(spark: SparkSession, tables_dir: str, model=None, settings
     """One stored call per non-null prompt row; response unchanged, with the settings used."""
     settings = dict(C.PAIR_SETTINGS if settings is None else settings)
     prompts = read_table(spark, tables_dir, "prompts").select("prompt_id", "prompt").where(F.col("prompt").isNotNull())
-    answered = G.generate_response(prompts, _model(model), settings)
-    stored = materialize(answered, work_dir(spark, "generate_response") + "/results")
+    stored = G.generate_response(prompts, _model(model), settings, path=work_dir(spark, "generate_response") + "/results")
     return stored.select(
         "prompt_id", "response", F.lit(settings.get("max_tokens", -1)).cast("bigint").alias("max_tokens")
     )
@@ -169,7 +180,7 @@ def generate_response(spark: SparkSession, tables_dir: str, model=None, settings
 def generate_follow_up(spark: SparkSession, tables_dir: str, model=None) -> DataFrame:
     """The follow-up question the model asks after each logged first exchange."""
     log = read_table(spark, tables_dir, "conversation_log").select("run_id", "prompt_id", "prompt", "response")
-    stored = materialize(G.generate_follow_up(log, _model(model)), work_dir(spark, "follow_up") + "/results")
+    stored = G.generate_follow_up(log, _model(model), path=work_dir(spark, "follow_up") + "/results")
     return stored.select("run_id", "prompt_id", "follow_up")
 
 
@@ -178,7 +189,7 @@ def generate_second_answer(spark: SparkSession, tables_dir: str, model=None) ->
     log = read_table(spark, tables_dir, "conversation_log").select(
         "run_id", "prompt_id", "prompt", "response", "follow_up"
     )
-    stored = materialize(G.generate_second_answer(log, _model(model)), work_dir(spark, "second_answer") + "/results")
+    stored = G.generate_second_answer(log, _model(model), path=work_dir(spark, "second_answer") + "/results")
     return stored.select("run_id", "prompt_id", "follow_up_response")
 
 
@@ -186,8 +197,7 @@ def split_failures(spark: SparkSession, tables_dir: str, model=None) -> DataFram
     """One stored call per non-null prompt; status ok or failed, failures also sent to the sink."""
     prompts = read_table(spark, tables_dir, "prompts").select("prompt_id", "prompt").where(F.col("prompt").isNotNull())
     run = work_dir(spark, "split_failures")
-    stored = materialize(G.generate_response(prompts, DigestModel(fail_on_zero=True) if model is None else model),
-                         run + "/results")
+    stored = G.generate_response(prompts, DigestModel(fail_on_zero=True) if model is None else model, path=run + "/results")
     ok, failed = G.split_failures(stored)
     jsonl.append_failures(failed, jsonl.fails_path(run + "/pairs"))
     return stored.select(
@@ -201,8 +211,7 @@ def append_failures(spark: SparkSession, tables_dir: str, model=None) -> DataFra
     """Failed prompts appended as JSON string lines beside the output, then read back."""
     prompts = read_table(spark, tables_dir, "prompts").select("prompt_id", "prompt").where(F.col("prompt").isNotNull())
     run = work_dir(spark, "append_failures")
-    stored = materialize(G.generate_response(prompts, DigestModel(fail_on_zero=True) if model is None else model),
-                         run + "/results")
+    stored = G.generate_response(prompts, DigestModel(fail_on_zero=True) if model is None else model, path=run + "/results")
     _, failed = G.split_failures(stored)
     # The sink holds bare prompts; carry the id in a sibling table to read them back by row.
     sink = jsonl.fails_path(run + "/pairs")

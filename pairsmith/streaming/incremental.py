@@ -7,8 +7,8 @@ handled by ``foreachBatch``: every batch writes its rows into folders named
 input before running it and re-runs the same input under the same id after a
 failure, so a replayed batch replaces exactly what its first attempt wrote,
 and a committed batch is never read again. Outputs are therefore exactly
-once, while model calls are at least once: only a batch that had not
-committed when the job stopped is answered again.
+once. Model replies are saved one by one, so a batch that had not committed
+when the job stopped goes on with them.
 
 ``trigger(availableNow=True)`` processes what is in the folder and stops, for
 scheduled runs; pass ``available_now=False`` to keep the query running.
@@ -152,11 +152,11 @@ def collect_prompt_files_stream(
 def _answer_batch(judged: DataFrame, model, settings, output: str, batch_id: int, as_json: bool = False) -> None:
     """Answer one batch and write its pairs, failures and rejects in overwrite mode."""
     work = batch_path(output.rstrip("/") + "_work", batch_id)
-    done = C.answer_prompts(judged, model, work, settings, sinks=False)
+    done = C.answer_prompts(judged, model, work, settings, sinks=False, run=work + "_run")
     if as_json:
         jsonl.append_pairs(done.records, batch_path(output, batch_id), mode="overwrite")
     else:
-        done.records.drop("model_settings").write.mode("overwrite").parquet(batch_path(output, batch_id))
+        done.records.drop("model_settings", "calls").write.mode("overwrite").parquet(batch_path(output, batch_id))
     _write_failures(done.failed, output, batch_id)
     done.rejected.write.mode("overwrite").parquet(batch_path(output.rstrip("/") + "_rejects", batch_id))
 
@@ -183,8 +183,8 @@ def collect_conversations_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         work = batch_path(output.rstrip("/") + "_work", batch_id)
         prompts = batch.select("prompt_id", "prompt", "source")
-        done = C.collect_conversations(prompts, model, work, sinks=False)
-        done.records.write.mode("overwrite").parquet(batch_path(output, batch_id))
+        done = C.collect_conversations(prompts, model, work, sinks=False, run=work + "_run")
+        done.records.drop("calls").write.mode("overwrite").parquet(batch_path(output, batch_id))
         _write_failures(done.failed, output, batch_id)
 
     return _run(_stream(spark, source, PROMPT_SCHEMA, source_format, files_per_batch), handle, checkpoint, available_now)
