@@ -192,10 +192,14 @@ def map_records(df: DataFrame, default: Column | str, line_col: str = "line") ->
     Kept lines are JSON objects whose 00 is a string with a character outside
     WS (the accepted lines of :func:`validate_prompt_lines`); ``prompt`` is that
     string unchanged and ``source`` is set as in :func:`default_source`.
+    ``record`` is the whole object as JSON text, with that source if it had none.
     """
-    parsed = _with_line_fields(df, line_col, ["reject_reason", "prompt", "mapper_source"])
-    accepted = parsed.where(F.col("reject_reason").isNull())
-    return accepted.withColumn("source", _mapper_source(default)).drop("reject_reason", "mapper_source")
+    parsed = _with_line_fields(df, line_col, ["reject_reason", "prompt", "mapper_source", "record"])
+    accepted = parsed.where(F.col("reject_reason").isNull()).withColumn("source", _mapper_source(default))
+    text = F.to_json("record")
+    added = F.concat(F.lit('{"source":'), J.to_string_literal("source"), F.lit(","), F.substring(text, 2, 2**31 - 1))
+    whole = F.when(F.col("mapper_source.absent") & F.col("source").isNotNull(), added).otherwise(text)
+    return accepted.withColumn("record", whole).drop("reject_reason", "mapper_source")
 
 
 # ------------------------------------------------------------------ prompts
