@@ -112,8 +112,8 @@ def second_turn_request(
 # HTML removal rules, applied in order. Script and style elements and comments
 # go with their content; runs of block tags become one LF; other tags go;
 # then a few entities are decoded, &amp; last so that "&amp;lt;" gives "&lt;".
-HTML_DROP = r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->"
-HTML_BLOCK = r"(?i)(?:</?(?:p|br|div|li|ul|ol|h[1-6]|tr|td|th|title|nav|article|footer)\b[^<>]*>)++"
+HTML_DROP = r"(?is)<script(?=[\s/>]).*?</script\s*>|<style(?=[\s/>]).*?</style\s*>|<!--.*?-->"
+HTML_BLOCK = r"(?i)(?:</?(?:p|br|div|li|ul|ol|h[1-6]|tr|td|th|title|nav|article|footer)(?=[\s/>])[^<>]*>)++"
 HTML_TAG = r"</?[A-Za-z][^<>]*>|<![^<>]*>"
 HTML_ENTITIES = [
     ("&lt;", "<"),
@@ -143,8 +143,8 @@ MARKDOWN_RULES = [
     (r"(?md)^```[^\n]*\n?", ""),  # fence lines; the code stays
     (r"!?\[([^\]\n]*)\]\([^)\n]*\)", "$1"),  # links and images
     (r"(?md)^ {0,3}(?:#{1,6}|>|[-*+]) +", ""),  # headings, quotes, bullets
-    (r"\*\*([^*\s](?:[^*\n]*[^*\s])?)\*\*", "$1"),  # bold
-    (r"\*([^*\s](?:[^*\n]*[^*\s])?)\*", "$1"),  # italic
+    (r"\*\*([^* \n](?:[^*\n]*[^* \n])?)\*\*", "$1"),  # bold
+    (r"\*([^* \n](?:[^*\n]*[^* \n])?)\*", "$1"),  # italic
     (r"`([^`\n]+)`", "$1"),  # inline code
 ]
 

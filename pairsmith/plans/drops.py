@@ -4,220 +4,49 @@ The table holds one row per distinct accepted prompt (exact 00 string): its
 first line and drop, the source of that line, the last drop it appeared in,
 and how many lines carried it.
 
-Storage is merge-on-read, so merging a drop costs work in proportion to the
-drop, not to the table. A merge writes the drop's accepted lines, each
-already in the table's shape, as a delta (a map-only step: no shuffle), then
-records the drop in a small manifest. The table is the fold of the latest
-base and the deltas recorded after it; every ``compact_every`` merges that
-fold is written as a new base, so a reader never combines more than that
-many deltas. The fold is a partial aggregate, combined map-side, so a prompt
-repeated across a third of the lines costs one row per task in its shuffle.
-The three counters fold with associative, commutative operations (least
-first line, greatest last drop, sum of lines), so the fold equals merging
-the drops one by one in order. A drop that the manifest already lists is not
-merged again, and a merge that stopped before its manifest entry is redone
-from scratch.
+Each drop is summed up to one row per prompt and stored in a folder of its own,
+any number of drops in one write. Merging a drop again replaces its folder with
+the same rows, so it changes nothing. The table is one aggregation over those
+folders; least first line, greatest last drop and sum of lines are the same in
+whatever order drops are merged.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsmith.operators import prepare as P
 from pairsmith.session import read_table, work_dir
 
-COMPACT_EVERY = 16
-
-MANIFEST_SCHEMA = "kind string, batch_no bigint, seq bigint"
-
-TABLE_SCHEMA = (
-    "prompt string, first_line_id bigint, first_batch bigint, last_batch bigint, times_seen bigint, source string"
-)
-
-
-@dataclass
-class Manifest:
-    """What a table's manifest lists: merged drops by merge number, and the latest base."""
-
-    drops: dict[int, int] = field(default_factory=dict)  # batch_no -> merge number (1, 2, ...)
-    base: int = 0  # the latest base folds merges 1..base; 0 means no base yet
-
-    def pending(self) -> list[int]:
-        """Drops merged after the latest base, by merge number."""
-        return sorted(b for b, seq in self.drops.items() if seq > self.base)
-
-
-def read_manifest(spark: SparkSession, table: str) -> Manifest:
-    """The manifest of ``table``: one small row per merged drop or written base."""
-    try:
-        rows = spark.read.schema(MANIFEST_SCHEMA).parquet(table + "/manifest").collect()
-    except AnalysisException:
-        return Manifest()
-    m = Manifest()
-    for r in rows:
-        if r.kind == "drop":
-            m.drops[r.batch_no] = r.seq
-        else:
-            m.base = max(m.base, r.seq)
-    return m
-
-
-def _record(spark: SparkSession, table: str, kind: str, batch_no: int | None, seq: int) -> None:
-    spark.createDataFrame([(kind, batch_no, seq)], MANIFEST_SCHEMA).write.mode("append").parquet(table + "/manifest")
-
-
-def _delta_path(table: str, batch_no: int) -> str:
-    return f"{table}/deltas/batch_no={batch_no}"
-
-
-def _base_path(table: str, seq: int) -> str:
-    return f"{table}/bases/merges={seq}"
-
-
-def drop_lines(lines: DataFrame) -> DataFrame:
-    """The accepted lines of a drop, each in the stored table's shape (a map-only step)."""
-    judged = P.validate_prompt_lines(lines.select("line_id", "batch_no", "line"))
-    accepted, _ = P.split_rejects(judged.drop("record"))
-    return accepted.select(
-        "prompt",
-        F.struct("batch_no", "line_id", "source").alias("first"),
-        F.col("batch_no").alias("last_batch"),
-        F.lit(1).cast("bigint").alias("times_seen"),
-    )
-
-
-def drop_summary(lines: DataFrame) -> DataFrame:
-    """One row per accepted prompt of the given lines, in the stored table's shape."""
-    return fold(drop_lines(lines))
-
-
-def fold(parts: DataFrame) -> DataFrame:
-    """Combine summaries of the same prompt: first line, last drop and line counts."""
-    return parts.groupBy("prompt").agg(
-        F.min("first").alias("first"),
-        F.max("last_batch").alias("last_batch"),
-        F.sum("times_seen").alias("times_seen"),
-    )
-
-
-def _parts(spark: SparkSession, table: str, m: Manifest) -> DataFrame | None:
-    paths = ([_base_path(table, m.base)] if m.base else []) + [_delta_path(table, b) for b in m.pending()]
-    return spark.read.parquet(*paths) if paths else None
-
-
-def current(spark: SparkSession, table: str, manifest: Manifest | None = None) -> DataFrame | None:
-    """The table as of its latest merge, or None before the first merge."""
-    m = manifest or read_manifest(spark, table)
-    if not m.pending():
-        return spark.read.parquet(_base_path(table, m.base)) if m.base else None
-    return fold(_parts(spark, table, m))
+SUMMARY = "prompt string, first struct<batch_no: bigint, line_id: bigint, source: string>, times_seen bigint, batch_no bigint"
 
 
-def compact(spark: SparkSession, table: str, manifest: Manifest | None = None) -> None:
-    """Write the latest base and pending deltas, folded, as a new base; readers then skip those deltas."""
-    m = manifest or read_manifest(spark, table)
-    if not m.pending():
-        return
-    seq = max(m.drops.values())
-    fold(_parts(spark, table, m)).write.mode("overwrite").parquet(_base_path(table, seq))
-    _record(spark, table, "base", None, seq)
-    m.base = seq
+def merge_drops(lines: DataFrame, table: str) -> None:
+    """Merge all drops that ``lines`` (``line_id``, ``batch_no``, ``line``) holds into ``table``, whole drops only."""
+    accepted, _ = P.split_rejects(P.validate_prompt_lines(lines.select("line_id", "batch_no", "line")).drop("record"))
+    first = F.min(F.struct("batch_no", "line_id", "source")).alias("first")
+    summed = accepted.groupBy("batch_no", "prompt").agg(first, F.count("*").alias("times_seen"))
+    writer = summed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("batch_no").parquet(table)
 
 
-def _write_delta(table: str, lines: DataFrame, batch_no: int) -> None:
-    drop_lines(lines.where(F.col("batch_no") == batch_no)).write.mode("overwrite").parquet(
-        _delta_path(table, batch_no)
+def prompt_table(spark: SparkSession, table: str) -> DataFrame:
+    """The table as of its latest merge: one row per prompt."""
+    merged = spark.read.schema(SUMMARY).parquet(table).groupBy("prompt").agg(
+        F.min("first").alias("first"), F.max("batch_no").alias("last_batch"), F.sum("times_seen").alias("times_seen")
     )
-
-
-def merge_drops(
-    spark: SparkSession,
-    table: str,
-    lines: DataFrame,
-    batch_nos: list[int],
-    manifest: Manifest | None = None,
-    compact_every: int = COMPACT_EVERY,
-    parallelism: int = 8,
-) -> list[int]:
-    """Merge each of ``batch_nos`` not merged yet as its own delta, in ascending order; returns those merged.
-
-    The deltas do not depend on each other, so up to ``parallelism`` of them
-    are written as concurrent Spark jobs. Their manifest rows, numbered in
-    ascending ``batch_no`` order, are then appended in one write: a stop
-    before it leaves none of them merged, and a rerun writes them again.
-    """
-    m = manifest if manifest is not None else read_manifest(spark, table)
-    todo = sorted(b for b in set(batch_nos) if b not in m.drops)
-    if not todo:
-        return []
-    with ThreadPoolExecutor(max(1, parallelism)) as pool:
-        list(pool.map(lambda b: _write_delta(table, lines, b), todo))
-    first = max(m.drops.values(), default=0) + 1
-    rows = [("drop", b, first + i) for i, b in enumerate(todo)]
-    spark.createDataFrame(rows, MANIFEST_SCHEMA).write.mode("append").parquet(table + "/manifest")
-    for _, b, seq in rows:
-        m.drops[b] = seq
-    if len(m.pending()) >= compact_every:
-        compact(spark, table, m)
-    return todo
-
-
-def merge_drop(
-    spark: SparkSession,
-    table: str,
-    lines: DataFrame,
-    batch_no: int,
-    manifest: Manifest | None = None,
-    compact_every: int = COMPACT_EVERY,
-) -> bool:
-    """Merge drop ``batch_no`` of ``lines`` into ``table``; False if it was merged before.
-
-    Pass the same ``manifest`` to a series of merges to read it only once.
-    """
-    m = manifest if manifest is not None else read_manifest(spark, table)
-    if batch_no in m.drops:
-        return False
-    seq = max(m.drops.values(), default=0) + 1
-    _write_delta(table, lines, batch_no)
-    _record(spark, table, "drop", batch_no, seq)
-    m.drops[batch_no] = seq
-    if len(m.pending()) >= compact_every:
-        compact(spark, table, m)
-    return True
-
-
-def prompt_table(state: DataFrame) -> DataFrame:
-    """The stored table with its first line spelled out."""
-    return state.select(
-        "prompt",
-        F.col("first.line_id").alias("first_line_id"),
-        F.col("first.batch_no").alias("first_batch"),
-        "last_batch",
-        F.col("times_seen").cast("bigint").alias("times_seen"),
-        F.col("first.source").alias("source"),
+    return merged.select(
+        "prompt", F.col("first.line_id").alias("first_line_id"), F.col("first.batch_no").alias("first_batch"), "last_batch",
+        "times_seen", F.col("first.source").alias("source"),
     )
 
 
 def upsert_prompt_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every drop of the prompt lines in ascending order, then merge the first again (a no-op).
-
-    Drops are merged ``COMPACT_EVERY`` at a time with :func:`merge_drops`, so
-    a base is written after each such group.
-    """
-    lines = read_table(spark, tables_dir, "prompt_lines").select("line_id", "batch_no", "line")
+    """Merge the earlier half of the drops, then the later half, then the first drop again (which changes nothing)."""
+    lines = read_table(spark, tables_dir, "prompt_lines")
     table = work_dir(spark, "prompt_drops")
-    drops = [r[0] for r in lines.select("batch_no").distinct().orderBy("batch_no").collect()]
-    manifest = read_manifest(spark, table)
-    for i in range(0, len(drops), COMPACT_EVERY):
-        merge_drops(spark, table, lines, drops[i : i + COMPACT_EVERY], manifest)
-    if drops:
-        merge_drop(spark, table, lines, drops[0], read_manifest(spark, table))
-    state = current(spark, table)
-    if state is None:
-        return spark.createDataFrame([], TABLE_SCHEMA)
-    return prompt_table(state)
+    first, middle = lines.agg(F.min("batch_no"), F.floor(F.avg("batch_no"))).first()
+    for drops in (F.col("batch_no") <= middle, F.col("batch_no") > middle, F.col("batch_no") == first):
+        merge_drops(lines.where(drops), table)
+    return prompt_table(spark, table)

@@ -50,6 +50,11 @@ def reject_counts(judged: DataFrame) -> DataFrame:
     return judged.groupBy("reject_reason").agg(F.count("*").alias("lines"))
 
 
+def require_prompt(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Lines that are JSON objects with a 00 key, and the type of its value; ``strict`` stops at any other line."""
+    return P.require_prompt(_lines(spark, tables_dir).select("line_id", "line"), strict=strict).select("line_id", "kind")
+
+
 def require_string(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that are objects whose 00 is a JSON string, with the decoded string."""
     return P.require_string(_lines(spark, tables_dir).select("line_id", "line")).select("line_id", "prompt")

@@ -28,7 +28,7 @@ def failure_kind(file_name: Column | str) -> Column:
     fails = name.endswith("_fails.jsonl")
     return (
         F.when(fails & last.startswith("conversations-"), "conversations")
-        .when(fails & last.startswith("pairs-"), "pairs")
+        .when(last.startswith("pairs-"), "pairs")
         .otherwise("other")
     )
 
@@ -267,17 +267,11 @@ def write_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jsonl.read_prompt_records(spark, out)
 
 
-def _run_ids(df: DataFrame) -> list[int]:
-    """The distinct run ids of a log, ascending; one entry per collection run, -1 for a log without runs."""
-    return [r[0] for r in df.select("run_id").distinct().orderBy("run_id").collect()] or [-1]
-
-
 def append_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pair records appended one run at a time to one folder, then read back."""
+    """Pair records appended run by run, each run to its own folder in one write, then read back."""
     log = _table(spark, tables_dir, "pair_log")
     out = work_dir(spark, "append_pairs") + "/pairs"
-    for run in _run_ids(log):
-        jsonl.append_pairs(log.where(F.col("run_id") == run), out)
+    jsonl.append_pairs(log, out, by="run_id")
     back = jsonl.read_pairs(spark, out)
     return back.select(
         "prompt", "response", F.col("model_settings.max_tokens").alias("max_tokens"), "source", "prompt_len",
@@ -286,9 +280,8 @@ def append_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Conversation records appended one run at a time to one folder, then read back."""
+    """Conversation records appended run by run, each run to its own folder in one write, then read back."""
     log = _table(spark, tables_dir, "conversation_log")
     out = work_dir(spark, "append_conversations") + "/conversations"
-    for run in _run_ids(log):
-        jsonl.append_conversations(log.where(F.col("run_id") == run), out)
+    jsonl.append_conversations(log, out, by="run_id")
     return jsonl.read_conversations(spark, out)

@@ -1 +1 @@
-SELECT prompt_id, trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(prompt, '(?m)^```[^\n]*\n?', '', 'g'), '!?\[([^\]\n]*)\]\([^)\n]*\)', '\1', 'g'), '(?m)^ {0,3}(?:#{1,6}|>|[-*+]) +', '', 'g'), '\*\*([^*\s](?:[^*\n]*[^*\s])?)\*\*', '\1', 'g'), '\*([^*\s](?:[^*\n]*[^*\s])?)\*', '\1', 'g'), '`([^`\n]+)`', '\1', 'g'), (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) AS result FROM prompts
+SELECT prompt_id, trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(prompt, '(?m)^```[^\n]*\n?', '', 'g'), '!?\[([^\]\n]*)\]\([^)\n]*\)', '\1', 'g'), '(?m)^ {0,3}(?:#{1,6}|>|[-*+]) +', '', 'g'), '\*\*([^* \n](?:[^*\n]*[^* \n])?)\*\*', '\1', 'g'), '\*([^* \n](?:[^*\n]*[^* \n])?)\*', '\1', 'g'), '`([^`\n]+)`', '\1', 'g'), (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) AS result FROM prompts

@@ -140,9 +140,13 @@ def write_dialogues(df: DataFrame, path: str) -> None:
     df.select(*keys, "source").write.mode("overwrite").option("ignoreNullFields", "true").json(path)
 
 
-def append_pairs(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Append pair records (the six fields of :func:`pairsmith.operators.prepare.pair_record`)."""
+def append_pairs(df: DataFrame, path: str, mode: str = "append", by: str | None = None) -> None:
+    """Append pair records (the six fields of :func:`pairsmith.operators.prepare.pair_record`).
+
+    With ``by``, a column such as the run, records go to one folder below ``path`` for each of its values.
+    """
     out = df.select(
+        *[by] * bool(by),
         F.col("prompt").alias("00"),
         F.col("response").alias("01"),
         F.col("model_settings"),
@@ -150,19 +154,20 @@ def append_pairs(df: DataFrame, path: str, mode: str = "append") -> None:
         F.col("prompt_len").cast("bigint").alias("00_len"),
         F.col("response_len").cast("bigint").alias("01_len"),
     )
-    _json_writer(out, mode).json(path)
+    _json_writer(out, mode).partitionBy(*[by] * bool(by)).json(path)
 
 
-def append_conversations(df: DataFrame, path: str) -> None:
-    """Append conversation records with keys 00, 01, 02, 03 and source."""
+def append_conversations(df: DataFrame, path: str, by: str | None = None) -> None:
+    """Append conversation records with keys 00, 01, 02, 03 and source; ``by`` as in :func:`append_pairs`."""
     out = df.select(
+        *[by] * bool(by),
         F.col("prompt").alias("00"),
         F.col("response").alias("01"),
         F.col("follow_up").alias("02"),
         F.col("follow_up_response").alias("03"),
         F.col("source").alias("source"),
     )
-    _json_writer(out, "append").json(path)
+    _json_writer(out, "append").partitionBy(*[by] * bool(by)).json(path)
 
 
 def append_failures(df: DataFrame, path: str, prompt_col: str = "prompt") -> None:

@@ -7,7 +7,6 @@ from pairsmith.functions import text as T
 from pairsmith.models import DigestModel
 from pairsmith.operators import generate as G
 from pairsmith.operators import prepare as P
-from pairsmith.plans import drops
 
 
 def executed(df) -> str:
@@ -42,12 +41,6 @@ def test_dedup_combines_copies_before_the_shuffle(spark):
     assert plan.index("partial_min") > plan.index("Exchange hashpartitioning")  # deeper in the tree: below it
 
 
-def test_a_drop_delta_is_a_map_only_step(spark):
-    assert "Exchange" not in executed(drops.drop_lines(lines_df(spark)))
-    plan = executed(drops.fold(drops.drop_lines(lines_df(spark))))
-    assert plan.index("partial_min") > plan.index("Exchange hashpartitioning")
-
-
 def test_the_model_stage_has_an_explicit_partition_count(spark):
     prompts = spark.createDataFrame([(1, "a")], "prompt_id bigint, prompt string").groupBy("prompt").agg(
         F.min("prompt_id").alias("prompt_id")

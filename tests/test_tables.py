@@ -77,60 +77,29 @@ def test_merging_drops(spark):
         "line_id bigint, batch_no bigint, line string",
     )
     table = work_dir(spark, "test_drops")
-    assert drops.merge_drop(spark, table, lines, 0)
-    assert drops.merge_drop(spark, table, lines, 1)
-    assert not drops.merge_drop(spark, table, lines, 0)
-    assert drops.merge_drop(spark, table, lines, 2)
-    got = {r.prompt: tuple(r)[1:] for r in drops.prompt_table(drops.current(spark, table)).collect()}
+    for drop in (0, 1, 0, 2):
+        drops.merge_drops(lines.where(F.col("batch_no") == drop), table)
+    got = {r.prompt: tuple(r)[1:] for r in drops.prompt_table(spark, table).collect()}
     assert got == {"a": (1, 0, 2, 3, "s1"), "b": (2, 0, 0, 1, None)}
 
 
-def test_merging_drops_with_compaction(spark):
-    # made-up drops for the test: a prompt in every drop, compacted after every second merge
-    rows = [(d * 10 + i, d, '{"00": "%s", "source": "s%d"}' % ("a" if i == 0 else f"p{d}-{i}", d))
-            for d in range(5) for i in range(3)]
-    lines = spark.createDataFrame(rows, "line_id bigint, batch_no bigint, line string")
-    table = work_dir(spark, "test_drops_compacted")
-    for d in range(5):
-        assert drops.merge_drop(spark, table, lines, d, compact_every=2)
-    manifest = drops.read_manifest(spark, table)
-    assert manifest.base == 4 and manifest.pending() == [4]
-    assert not drops.merge_drop(spark, table, lines, 3, compact_every=2)
-    got = {r.prompt: tuple(r)[1:] for r in drops.prompt_table(drops.current(spark, table)).collect()}
-    assert got["a"] == (0, 0, 4, 5, "s0")
-    assert len(got) == 1 + 5 * 2
-    assert got["p4-2"] == (42, 4, 4, 1, "s4")
-
-
-def test_a_merge_that_stopped_before_its_manifest_entry_is_redone(spark):
-    # made-up drop for the test
-    lines = spark.createDataFrame([(1, 0, '{"00": "a"}'), (2, 0, '{"00": "a"}')], "line_id bigint, batch_no bigint, line string")
-    table = work_dir(spark, "test_drops_redo")
-    drops.drop_summary(lines).write.parquet(table + "/deltas/batch_no=0")
-    assert drops.current(spark, table) is None
-    assert drops.merge_drop(spark, table, lines, 0)
-    got = [tuple(r) for r in drops.prompt_table(drops.current(spark, table)).collect()]
-    assert got == [("a", 1, 0, 0, 2, None)]
-
-
 def test_merging_drops_together_equals_one_at_a_time(spark):
     # made-up drops for the test: a prompt in every drop, blanks and a broken line
     rows = [(d * 10 + i, d, '{"00": "%s", "source": "s%d"}' % ("a" if i == 0 else f"p{(d + i) % 4}", d))
             for d in range(6) for i in range(4)] + [(99, 2, '{"00": " "}'), (98, 3, "{")]
     lines = spark.createDataFrame(rows, "line_id bigint, batch_no bigint, line string")
     one, many = work_dir(spark, "test_drops_one"), work_dir(spark, "test_drops_many")
-    for d in range(6):
-        drops.merge_drop(spark, one, lines, d)
-    assert drops.merge_drops(spark, many, lines, [3, 1, 0], compact_every=4) == [0, 1, 3]
-    assert drops.merge_drops(spark, many, lines, [0, 1, 2, 3, 4, 5], compact_every=4) == [2, 4, 5]
-    assert drops.merge_drops(spark, many, lines, [5, 0], compact_every=4) == []
-    manifest = drops.read_manifest(spark, many)
-    assert [manifest.drops[d] for d in (0, 1, 3, 2, 4, 5)] == [1, 2, 3, 4, 5, 6] and manifest.base == 6
+    for d in (5, 0, 3, 1, 4, 2):
+        drops.merge_drops(lines.where(F.col("batch_no") == d), one)
+    drops.merge_drops(lines.where("batch_no <= 3"), many)
+    drops.merge_drops(lines.where("batch_no >= 2"), many)
 
     def table(t):
-        return sorted(tuple(r) for r in drops.prompt_table(drops.current(spark, t)).collect())
+        return sorted(tuple(r) for r in drops.prompt_table(spark, t).collect())
 
     assert table(one) == table(many)
+    assert table(one)[0] == ("a", 0, 0, 5, 6, "s0")
+    drops.merge_drops(lines.where("batch_no = 9"), work_dir(spark, "test_no_drops"))
 
 
 def test_shards_stay_consecutive_when_later_steps_carry_other_columns(spark):
