@@ -1,8 +1,9 @@
 """Document quality by co-training: one classifier reads the text, the other the metadata.
 
 Both start from the same labelled documents. In each round, each classifier
-labels the unlabelled documents it is sure about for the other one, so that
-each learns from cases that only the other view could settle. In the end each
+scores all unlabelled documents and labels those it is sure about for the other
+one, so that each learns from cases that only the other view could settle. What
+a fit reads of them is a bounded sample. In the end each
 view is calibrated on labelled documents kept out of training, and their
 calibrated log-odds are combined, so a view that says little counts for little.
 """
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsmith.llm import logistic
+from pairsmith.session import materialize, work_dir
 
 SYMBOLS = re.compile(r"[^\w\s.,;:'’()\"?!-]+")
 CAPITALS = re.compile(r"[^\W\d_a-zß-öø-ÿ]{2,}")
@@ -46,12 +48,12 @@ def text_features(text: str | None) -> list[float]:
 
 
 def metadata_features(values: tuple) -> list[float]:
-    """The metadata values hashed to ``METADATA_BUCKETS`` flags; numbers count by their magnitude."""
-    flags = [0.0] * METADATA_BUCKETS
+    """Each metadata value hashed to one of its column's ``METADATA_BUCKETS`` flags; numbers count by their magnitude."""
+    flags = [0.0] * (METADATA_BUCKETS * len(values))
     for name, value in enumerate(values):
         if isinstance(value, (int, float)):
             value = int(np.log2(abs(value) + 1)) if np.isfinite(value) else None
-        flags[crc32(f"{name}={value}".encode()) % METADATA_BUCKETS] = 1.0
+        flags[name * METADATA_BUCKETS + crc32(str(value).encode()) % METADATA_BUCKETS] = 1.0
     return flags
 
 
@@ -83,50 +85,71 @@ def train(
     docs: DataFrame, labels: DataFrame, metadata: list[str], id_col: str = "doc_id", text_col: str = "text",
     label_col: str = "quality", max_rows: int = 10_000, rounds: int = 4, sure: float = 0.98,
 ) -> Model:
-    """Co-train on up to ``max_rows`` labelled and as many other documents, chosen by a hash of their ids.
+    """Co-train on up to ``max_rows`` labelled documents, chosen by a hash of their ids, and all others.
 
     ``labels`` has ``id_col`` and ``label_col`` (1 good, 0 not); null ids and
     labels are left out. ``metadata`` names at least one column of ``docs``. In
-    each of the ``rounds`` a view passes on the labels of which it is at least
-    ``sure``. Without labels every document scores one half.
+    each of the ``rounds`` a view labels every other document of which it is at
+    least ``sure``, and the other view learns from up to ``max_rows`` of
+    them. Without labels every document scores one half.
     """
     known = labels.filter(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
     known = known.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
-    known = known.orderBy(F.xxhash64("id"), "label").limit(max_rows)
-    others = docs.select(F.col(id_col).alias("id"), F.lit(None).cast("double").alias("label")).filter("id IS NOT NULL")
-    others = others.orderBy(F.xxhash64("id", F.lit("other"))).limit(max_rows)
-    chosen = known.union(others).groupBy("id").agg(F.max("label").alias("label"))
+    known = known.orderBy(F.xxhash64("id"), "label").limit(max_rows).groupBy("id").agg(F.max("label").alias("label"))
 
     @F.arrow_udf("array<double>")
     def measured(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             yield pa.array([text_features(t.as_py()) for t in batch], pa.list_(pa.float64()))
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.struct(*metadata).alias("metadata"))
-    sample = rows.join(F.broadcast(chosen), "id").select(F.xxhash64("id").alias("mixed"), measured("text").alias("x"), "metadata", "label").collect()
-    if not any(r["label"] is not None for r in sample):
-        return Model([np.zeros(len(text_features("")) + 1), np.zeros(METADATA_BUCKETS + 1)], np.zeros(3), metadata)
-    views = [np.array([r["x"] for r in sample]), np.array([metadata_features(tuple(r["metadata"])) for r in sample])]
-    labels_known = np.array([np.nan if r["label"] is None else r["label"] for r in sample])
-    kept_out = np.array([r["mixed"] % 4 == 0 for r in sample]) & ~np.isnan(labels_known)
-    return Model(*_exchange(views, labels_known, kept_out, rounds, sure), metadata)
-
-
-def _exchange(views: list[np.ndarray], labels: np.ndarray, kept_out: np.ndarray, rounds: int, sure: float) -> tuple[list[np.ndarray], np.ndarray]:
-    """Train both views, exchanging labels, and combine them on the rows ``kept_out``."""
-    taught = [np.where(kept_out, np.nan, labels) for _ in views]
-    weights = []
-    for _ in range(rounds + 1):
-        weights = [logistic.fit(x[~np.isnan(y)], y[~np.isnan(y)]) for x, y in zip(views, taught)]
-        chances = [logistic.sigmoid(logistic.logit(x, w)) for x, w in zip(views, weights)]
-        for view, chance in enumerate(chances):
-            other = taught[1 - view]
-            new = np.isnan(other) & np.isnan(labels) & (np.maximum(chance, 1 - chance) >= sure)
-            other[new] = chance[new].round()
+    rows = docs.filter(F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.xxhash64(id_col).alias("mixed"), measured(text_col).alias("x"), F.struct(*metadata).alias("metadata")
+    )
+    rows = materialize(rows.join(F.broadcast(known), "id", "left").drop("id"), work_dir(docs.sparkSession, "quality"))
+    sample = rows.filter("label IS NOT NULL").collect()
+    empty = [np.zeros(len(text_features("")) + 1), np.zeros(METADATA_BUCKETS * len(metadata) + 1)]
+    if not sample:
+        return Model(empty, np.zeros(3), metadata)
+    views, taught = _views(sample), np.array([r["label"] for r in sample])
+    kept_out = np.array([r["mixed"] % 4 == 0 for r in sample])
+    others = rows.filter("label IS NULL")
+    passed_on = [(x[:0], taught[:0]) for x in views]
+    for left in range(rounds, -1, -1):
+        weights = [logistic.fit(np.r_[x[~kept_out], more], np.r_[taught[~kept_out], y]) for x, (more, y) in zip(views, passed_on)]
+        if left:
+            passed_on = [_taught(others, 1 - view, weights[1 - view], sure, max_rows, left) for view in range(2)]
+    return Model(weights, _combination(views, weights, taught, kept_out), metadata)
+
+
+def _views(rows: list) -> list[np.ndarray]:
+    return [np.array([r["x"] for r in rows]), np.array([metadata_features(tuple(r["metadata"])) for r in rows])]
+
+
+def _taught(others: DataFrame, teacher: int, weights: np.ndarray, sure: float, max_rows: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """What the other view learns from: up to ``max_rows`` of the documents that the ``teacher`` is sure about, and its labels."""
+
+    @F.arrow_udf("double")
+    def chance(x: pa.Array, metadata: pa.Array) -> pa.Array:
+        if not len(x):
+            return pa.array([], pa.float64())
+        columns = metadata.flatten()
+        seen = np.array(x.to_pylist()) if teacher == 0 else np.array([metadata_features(v) for v in _rows(columns)])
+        return pa.array(logistic.sigmoid(logistic.logit(seen, weights)))
+
+    scored = others.withColumn("chance", chance("x", "metadata")).filter(F.abs(F.col("chance") - 0.5) >= sure - 0.5)
+    chosen = scored.orderBy(F.xxhash64("mixed", F.lit(seed))).limit(max_rows).collect()
+    if not chosen:
+        width = METADATA_BUCKETS * len(others.schema["metadata"].dataType) if teacher == 0 else len(text_features(""))
+        return np.empty((0, width)), np.empty(0)
+    return _views(chosen)[1 - teacher], np.array([r["chance"] for r in chosen]).round()
+
+
+def _combination(views: list[np.ndarray], weights: list[np.ndarray], labels: np.ndarray, kept_out: np.ndarray) -> np.ndarray:
+    """The weights of both views' log-odds, each calibrated on the rows ``kept_out``, and the intercept."""
     odds = np.stack([logistic.logit(x, w) for x, w in zip(views, weights)], axis=1)
-    rest = kept_out if kept_out.any() else ~np.isnan(labels)
+    rest = kept_out if kept_out.any() else np.ones(len(labels), bool)
     scales = [logistic.fit(odds[rest, i : i + 1], labels[rest]) for i in range(2)]
     calibrated = np.stack([logistic.logit(odds[:, i : i + 1], s) for i, s in enumerate(scales)], axis=1)
     joint = logistic.fit(calibrated[rest], labels[rest])
     slopes = np.array([s[0] for s in scales])
-    return weights, np.r_[joint[:2] * slopes, joint[2] + joint[:2] @ np.array([s[1] for s in scales])]
+    return np.r_[joint[:2] * slopes, joint[2] + joint[:2] @ np.array([s[1] for s in scales])]

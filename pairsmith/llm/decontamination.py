@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -56,6 +57,7 @@ class Index:
 
     ids: list
     words: dict[str, int]
+    pairs: np.ndarray
     runs: np.ndarray
     postings: list[Postings]
     questions: list[set[int]]
@@ -68,7 +70,9 @@ def build_index(items: list[tuple[object, str, str]]) -> Index:
     split = [(i, WORD.findall(q.lower()), WORD.findall(a.lower())) for i, q, a in items]
     split = [(i, q, a) for i, q, a in split if q or a]
     words = {w: n for n, w in enumerate(dict.fromkeys(w for _, q, a in split for w in q + a))}
-    keys = [_runs(np.array([words[w] for w in q + a], np.int64), len(words)) for _, q, a in split]
+    numbered = [_padded(np.array([words[w] for w in q + a], np.int64), len(words)) for _, q, a in split]
+    pairs = np.unique(np.concatenate([n[:-2] * (len(words) + 1) + n[1:-1] for n in numbered])) if numbered else np.empty(0, np.int64)
+    keys = [_runs(n, len(words), pairs) for n in numbered]
     runs = np.unique(np.concatenate(keys)) if keys else np.empty(0, np.int64)
     numbers = [np.searchsorted(runs, k).tolist() for k in keys]
     found_in = Counter(n for ns in numbers for n in set(ns))
@@ -91,16 +95,24 @@ def build_index(items: list[tuple[object, str, str]]) -> Index:
         p.block_best = [max(p.scores[i : i + BLOCK]) for i in range(0, len(p.scores), BLOCK)]
         p.best = max(p.block_best)
     longest = max((len(q) + len(a) for _, q, a in split), default=0)
-    return Index([i for i, _, _ in split], words, runs, postings, questions, answers, max(PASSAGE, 2 * longest))
+    return Index([i for i, _, _ in split], words, pairs, runs, postings, questions, answers, max(PASSAGE, 2 * longest))
 
 
-def _runs(words: np.ndarray, known: int) -> np.ndarray:
-    """A key for each run of three words; fewer words make one run, and one with an unknown word is -1."""
-    if len(words) < RUN:
-        words = np.r_[words, np.full(RUN - len(words), known)]
-    base = known + 1
-    keys = (words[:-2] * base + words[1:-1]) * base + words[2:]
-    return np.where((words[:-2] < 0) | (words[1:-1] < 0) | (words[2:] < 0), -1, keys)
+def _padded(words: np.ndarray, known: int) -> np.ndarray:
+    """Word numbers, filled up to one run."""
+    return np.r_[words, np.full(max(0, RUN - len(words)), known)]
+
+
+def _runs(words: np.ndarray, known: int, pairs: np.ndarray) -> np.ndarray:
+    """A key for each run of three words, or -1 if its words or its first two together are in no item.
+
+    Runs are keyed by the number of their first two words among ``pairs`` and
+    the third word, which fits 64 bits however many words the items hold.
+    """
+    first, second, third = words[:-2], words[1:-1], words[2:]
+    pair = np.where((first < 0) | (second < 0) | (third < 0), -1, first * (known + 1) + second)
+    at = np.searchsorted(pairs, pair).clip(max=len(pairs) - 1)
+    return np.where(pairs[at] == pair, at * (known + 1) + third, -1)
 
 
 def retrieve(index: Index, runs: set[int], threshold: float) -> Iterator[tuple[int, float]]:
@@ -121,15 +133,20 @@ def retrieve(index: Index, runs: set[int], threshold: float) -> Iterator[tuple[i
         item = lists[live[pivot]].items[at[live[pivot]]]
         near = [i for i in live if lists[i].items[at[i]] <= item]
         for i in near:
-            while at[i] < len(lists[i].items) and lists[i].items[at[i]] < item:
-                at[i] += 1
+            at[i] = bisect_left(lists[i].items, item, at[i])
         here = [i for i in near if at[i] < len(lists[i].items) and lists[i].items[at[i]] == item]
+        onward = item + 1
         if sum(lists[i].block_best[at[i] // BLOCK] for i in here) >= threshold - 1e-9:
             score = sum(lists[i].scores[at[i]] for i in here)
             if score >= threshold - 1e-9:
                 yield item, score
+        else:
+            # No item up to the end of the nearest block can reach the threshold, unless another list joins in.
+            ends = [lists[i].items[min(at[i] // BLOCK * BLOCK + BLOCK, len(lists[i].items)) - 1] + 1 for i in here]
+            joins = [lists[i].items[at[i]] for i in live if at[i] < len(lists[i].items) and lists[i].items[at[i]] > item]
+            onward = min(ends + joins)
         for i in here:
-            at[i] += 1
+            at[i] = bisect_left(lists[i].items, onward, at[i])
         live = [i for i in live if at[i] < len(lists[i].items)]
 
 
@@ -138,7 +155,8 @@ def leaks_in(index: Index, text: str | None, threshold: float, overlap: float) -
     words = WORD.findall((text or "").lower())
     if not words or not len(index.runs):
         return {}
-    keys = _runs(np.fromiter(map(index.words.get, words, repeat(-1)), np.int64, len(words)), len(index.words))
+    numbers = np.fromiter(map(index.words.get, words, repeat(-1)), np.int64, len(words))
+    keys = _runs(_padded(numbers, len(index.words)), len(index.words), index.pairs)
     known = np.flatnonzero(keys >= 0)
     numbers = np.searchsorted(index.runs, keys[known]).clip(max=len(index.runs) - 1)
     real = index.runs[numbers] == keys[known]

@@ -225,3 +225,26 @@ def test_empty_tables_give_no_rows(spark):
     ):
         assert found.count() == 0
     assert decontamination.find_leaks(documents(spark, ODD), items(spark).filter("item_id < 0")).count() == 0
+
+
+def test_items_are_found_however_many_words_the_index_holds():
+    rare = [f"w{i}" for i in range(2_200_000)]
+    items_of = [" ".join(rare[i : i + 20]) for i in range(0, len(rare), 20)]
+    index = decontamination.build_index([(i, t, "") for i, t in enumerate(items_of)])
+    for i in (0, 1, 50_000, len(items_of) - 2, len(items_of) - 1):
+        assert set(decontamination.leaks_in(index, "before " + items_of[i] + " after", 0.5, 0.5)) == {i}
+
+
+def test_blocks_are_skipped_without_losing_an_item(monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK", 4)
+    pick = random.Random(5)
+    texts = [" ".join(pick.choices("abcd", k=pick.randint(3, 14))) for _ in range(400)]
+    index = decontamination.build_index([(i, t, "") for i, t in enumerate(texts)])
+    for _ in range(40):
+        runs = set(pick.sample(range(len(index.runs)), 6))
+        want = Counter()
+        for run in runs:
+            want.update(dict(zip(index.postings[run].items, index.postings[run].scores)))
+        for threshold in (0.1, 0.3, 0.6):
+            high = {i: s for i, s in want.items() if s >= threshold}
+            assert dict(decontamination.retrieve(index, runs, threshold)) == pytest.approx(high)
