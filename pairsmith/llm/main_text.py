@@ -45,6 +45,7 @@ CLOSES = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td
 SCOPES = set("table ul ol dl div section article main aside nav body html blockquote form".split())
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 QUOTED = re.compile(r"=\s*(?:\"[^\"]*\"|'[^']*')")
+WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 MARK = re.compile(r"data-main=\"([01])\"")
 #: Parts of class, id and role names that tell what an element is for.
 HINTS = {
@@ -58,11 +59,14 @@ HINTS = {
     "reader": "comment comments reply replies discussion respond disqus share social",
 }
 HINT_OF = {word: hint for hint, words in HINTS.items() for word in words.split()}
+#: Words that say nothing by themselves. A name with any other word beside its hints, such as "related-work", is a topic.
+GENERIC = set("area bar block box btn button buttons center column container css desktop div fixed global group id inner item items js left level links list main mobile module outer page panel primary right row secondary section site slot sticky sub unit widget wrap wrapper".split())
+BODY_TAG = re.compile(r"<body[\s>]", re.IGNORECASE)
 
 
 #: The chance of a run of text to be content by its parent's label, the odds of a page's root, and the weight of the
 #: look of one run, which says little beside that of the others.
-RUN_ENTRY, ROOT_ODDS, RUN_WEIGHT = (0.01, 0.99), 0.25, 0.4
+RUN_ENTRY, ROOT_ODDS, RUN_WEIGHT = (0.01, 0.99), 0.25, 0.6
 
 
 @dataclass
@@ -126,6 +130,8 @@ def _is_empty_drawing(tag: Tag) -> bool:
 
 def parse(source: str) -> Page:
     """Split a page into its block elements and runs of text; broken markup is closed as browsers do."""
+    if not BODY_TAG.search(source):
+        source = "<body>" + source
     page = Page([-1], [("root",)], [0], [None])
     open_nodes, open_tags = [0], ["root"]
     run: list[str] = []
@@ -135,7 +141,7 @@ def parse(source: str) -> Page:
         nonlocal linked
         text = " ".join(html.unescape("".join(run)).split())
         if text:
-            look = (f"length:{len(text).bit_length()}", f"links:{min(4, 4 * linked // len(text))}", f"ends:{text[-1] in '.!?:'}")
+            look = (f"length:{min(10, len(text).bit_length())}", f"links:{min(4, 4 * linked // len(text))}", f"ends:{text[-1] in '.!?:'}")
             _add(page, open_nodes[-1], look, page.labels[open_nodes[-1]], text)
         run.clear()
         linked = 0
@@ -189,8 +195,12 @@ def _add(page: Page, parent: int, look: tuple[str, ...], label: int, text: str |
 def _look(tag: str, attributes: str) -> tuple[str, ...]:
     if "<" in attributes:  # markup kept in a value says nothing of this element
         attributes = QUOTED.sub(lambda value: "" if "<" in value[0] else value[0], attributes)
-    names = re.findall(r"[a-z]+", " ".join(ATTRIBUTE.findall(attributes)).lower()) if attributes else ()
-    return (f"tag:{tag}", *sorted({f"hint:{HINT_OF[n]}" for n in names if n in HINT_OF}))
+    hints = set()
+    for name in " ".join(ATTRIBUTE.findall(attributes)).split() if attributes else ():
+        words = [word.lower() for word in WORDS.findall(name)]
+        if all(word in HINT_OF or word in GENERIC for word in words):
+            hints |= {f"hint:{HINT_OF[word]}" for word in words if word in HINT_OF}
+    return (f"tag:{tag}", *sorted(hints))
 
 
 class Entry(dict):

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from pairsmith.llm.ranks import add_ranks, bucket_count, bucket_of, unit_interval
+from pairsmith.llm.ordering import in_order
 from pairsmith.session import materialize, work_dir
 
 GRAIN = 8
@@ -129,23 +129,20 @@ def pack(pieces: DataFrame, window: int = 2048) -> DataFrame:
     """
     folder = work_dir(pieces.sparkSession, "packing")
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    mixed = unit_interval(F.xxhash64(F.monotonically_increasing_id()))
     sized = F.ceil(F.col("length") / GRAIN).cast("int")
-    rows = pieces.select(F.struct(*kept).alias("row"), sized.alias("size_class"), mixed.alias("mixed"))
-    rows = materialize(rows, f"{folder}/pieces")
+    rows = pieces.select(F.struct(*kept).alias("row"), sized.alias("size_class"), F.monotonically_increasing_id().alias("number"))
+    rows, runs = in_order(materialize(rows, f"{folder}/pieces"), "size_class", ["number"], folder)
     histogram = np.zeros(window // GRAIN + 1, np.int64)
-    for row in rows.groupBy("size_class").count().collect():
-        histogram[row["size_class"]] = row["count"]
-
-    places = rows.sparkSession.createDataFrame(_places(plan_sequences(histogram)), "of int, first bigint, until bigint, each int, sequence bigint, part int")
-    buckets = bucket_count(int(histogram.sum()))
-    ranked = add_ranks(rows.withColumn("bucket", bucket_of(F.col("mixed"), buckets)), ["size_class"], ["mixed"], f"{folder}/classes")
-    here = (F.col("size_class") == F.col("of")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("until"))
-    ahead = F.col("rank") - F.col("first")
-    placed = ranked.join(F.broadcast(places), here).select(
+    for row in runs.select("size_class", "size").distinct().collect():
+        histogram[row["size_class"]] = row["size"]
+
+    places = rows.sparkSession.createDataFrame(_places(plan_sequences(histogram)), "of int, first bigint, until bigint, each int, sequence bigint, position int")
+    here = (F.col("size_class") == F.col("of")) & (F.col("place") >= F.col("first")) & (F.col("place") < F.col("until"))
+    ahead = F.col("place") - F.col("first")
+    placed = rows.join(F.broadcast(places), here).select(
         "row",
         (F.col("sequence") + F.call_function("div", ahead, F.col("each").cast("bigint"))).alias("sequence_id"),
-        (F.col("part") + ahead % F.col("each")).alias("part"),
+        (F.col("position") + ahead % F.col("each")).alias("part"),
     )
     before = Window.partitionBy("sequence_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum("row.length").over(before), F.lit(0)).cast("bigint")

@@ -39,11 +39,19 @@ LAYOUTS = [
     f'<body><div><div>{MENU}</div><div data-main="1">{PLAIN}{BODY}</div><div>{{s}} <a href="/t">{{s}}</a></div></div></body>',
     f'<body><article data-main="1"><h1>{{s}}</h1><p>{{s}}</p></article><footer><p>{{l}}</p></footer><div class="popup">{{m}}</div></body>',
     f'<body><nav>{MENU}</nav><article data-main="1"><h1>{{m}}</h1><section><h2>{{s}}</h2><p>{{l}}</p><table><tr><th>{{s}}</th><td>{{s}}</td></tr></table><pre>{{m}}</pre></section><figure><figcaption>{{m}}</figcaption></figure></article>{FORM}</body>',
+    '<body><div class="x7k2q" data-main="1"><h1>{m}</h1><p>{l}</p></div></body>',
+    f'<body><div class="css-1q8z">{MENU}</div><div class="css-77ab" data-main="1"><h1>{{s}}</h1><p>{{l}}</p><p>{{l}}</p></div><div class="css-9f">{{s}}</div></body>',
+    f'<body><div id="r1"><div class="k3">{MENU}</div><div class="k4"><div data-main="1">{PLAIN}</div></div><div class="k5"><p>{{s}}</p></div></div></body>',
+    '<body data-main="1"><h1>{s}</h1><p>{l}</p></body>',
+    f'<body data-main="1">{PLAIN}</body>',
+    '<body data-main="1"><pre>{l} {l} {l}</pre></body>',
+    '<body data-main="1">{l} {l} {l}</body>',
+    f'<body><article data-main="1"><h1>{{s}}</h1><section id="search-results-explained"><h2>{{s}}</h2><p>{{l}}</p></section><div class="related-work"><p>{{l}}</p></div></article><div class="related-links">{MENU}</div></body>',
 ]
 
 
-def labelled_pages(copies: int = 12, seed: int = 0) -> list[str]:
-    """Every layout ``copies`` times, each with its own filler."""
+def labelled_pages(copies: int = 12, seed: int = 0, layouts: list[str] = LAYOUTS) -> list[str]:
+    """Every one of the ``layouts`` ``copies`` times, each with its own filler."""
     pick = random.Random(seed)
     lengths = {"s": (1, 5), "m": (6, 20), "l": (25, 150)}
 
@@ -51,4 +59,4 @@ def labelled_pages(copies: int = 12, seed: int = 0) -> list[str]:
         words = ["".join(pick.choices("aeionrstlu", k=pick.randint(2, 9))) for _ in range(pick.randint(*lengths[match[1]]))]
         return " ".join(words).capitalize() + ("." if match[1] != "s" or pick.random() < 0.3 else "")
 
-    return [re.sub(r"\{([sml])\}", filler, layout) for layout in LAYOUTS for _ in range(copies)]
+    return [re.sub(r"\{([sml])\}", filler, layout) for layout in layouts for _ in range(copies)]

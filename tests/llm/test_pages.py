@@ -47,6 +47,17 @@ def test_main_text_of_unseen_pages():
     assert right >= 0.9 * len(samples)
 
 
+def test_ordinary_pages_keep_their_text():
+    model, text = main_text.train(), "Some words make a sentence of text here. "
+    heading, paragraph = "<h1>A heading</h1>", f"<p>{text * 7}</p>"
+    for page in (
+        text * 100, f"<pre>{text * 100}</pre>", f"<body>{heading}{paragraph}</body>", f"<div class='zq1'>{heading}{paragraph}</div>",
+        f"<div class='zq1'>{heading}{paragraph}{paragraph}</div>",
+        f"<article>{heading}<section id='search-results-explained'>{paragraph}</section><div class='related-work'>{paragraph}</div></article>",
+    ):
+        assert model.text(page).split() == re.sub("<[^>]*>", " ", page).split()
+
+
 def test_blocks_references_and_broken_markup(spark):
     article = '<nav><a href="/">Home</a></nav><!-- x --><article><h1>A &amp; B</h1><p>One\n <b>two&nbsp;three<br>four<p>Five<script>"</p>"</script></article><footer>End</footer>'
     rows = spark.createDataFrame([(article,), (None,), ("",), ("<p",), ("<div>" * 2000 + "<" * 5000,)], "html string")
@@ -66,7 +77,7 @@ def test_unclosed_elements_and_markup_in_attributes_hide_no_text():
             assert seen(f"<div>{opening}</div><p>One</p>{after}<p>Two</p>") == "One Two", opening
             assert seen(f"{opening}<p>One</p>{after}<p>Two</p>") == "One Two", opening
     assert seen("One<svg><svg>no</svg>no</svg><template><p>no</template> two<script>'<script>'</script> three<style>no<p>no") == "One two three"
-    assert main_text.parse("<div data-html=\"<p class='menu'>\" class='article'>").looks[1] == ("tag:div", "hint:content")
+    assert main_text.parse("<div data-html=\"<p class='menu'>\" class='article'>").looks[2] == ("tag:div", "hint:content")
     for piece in ('<a ="<a " ', "<iframe>", "<!", "<svg>", "</svg>", "<a '", "<a"):
         main_text.parse(piece * 100_000)
 
