@@ -47,16 +47,20 @@ def text_features(text: str | None) -> list[float]:
     ]
 
 
-def metadata_features(values: tuple) -> list[float]:
-    """Each metadata value hashed to one of its column's ``METADATA_BUCKETS`` flags; numbers count by their magnitude."""
-    flags = [0.0] * (METADATA_BUCKETS * len(values))
-    for name, value in enumerate(values):
+def metadata_flags(values: tuple) -> list[int]:
+    """The flag of each metadata value, hashed among its column's ``METADATA_BUCKETS``; numbers count by their magnitude."""
+    flags = []
+    for column, value in enumerate(values):
         if isinstance(value, (int, float)):
             value = int(np.log2(abs(value) + 1)) if np.isfinite(value) else None
-        flags[name * METADATA_BUCKETS + crc32(str(value).encode()) % METADATA_BUCKETS] = 1.0
+        flags.append(column * METADATA_BUCKETS + crc32(str(value).encode()) % METADATA_BUCKETS)
     return flags
 
 
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+
+
 class Model:
     """The weights of both views and of their combination."""
 
@@ -70,13 +74,19 @@ class Model:
         @F.arrow_udf("double")
         def score(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
             for texts, *metadata in columns:
-                x = [np.array([text_features(t.as_py()) for t in texts]), np.array([metadata_features(v) for v in _rows(metadata)])]
-                odds = np.stack([logistic.logit(part, view) for part, view in zip(x, views)], axis=1) if len(texts) else np.empty((0, 2))
+                x = np.array([text_features(t.as_py()) for t in texts]).reshape(len(texts), -1)
+                flags = np.array([metadata_flags(v) for v in _rows(metadata)], int).reshape(len(texts), -1)
+                odds = np.stack(_log_odds(x, flags, views), axis=1) if len(texts) else np.empty((0, 2))
                 yield pa.array(logistic.sigmoid(logistic.logit(odds, combination)))
 
         return score(text, *self.metadata)
 
 
+def _log_odds(x: np.ndarray, flags: np.ndarray, weights: list[np.ndarray]) -> list[np.ndarray]:
+    """What the text and the metadata view say of each row."""
+    return [logistic.logit(x, weights[0]), weights[1][flags].sum(1) + weights[1][-1]]
+
+
 def _rows(columns: list[pa.Array]) -> Iterator[tuple]:
     return zip(*(c.to_pylist() for c in columns))
 
@@ -90,7 +100,7 @@ def train(
     ``labels`` has ``id_col`` and ``label_col`` (1 good, 0 not); null ids and
     labels are left out. ``metadata`` names at least one column of ``docs``. In
     each of the ``rounds`` a view labels every other document of which it is at
-    least ``sure``, and the other view learns from up to ``max_rows`` of
+    least ``sure``, and the other view learns from up to twice ``max_rows`` of
     them. Without labels every document scores one half.
     """
     known = labels.filter(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
@@ -102,46 +112,50 @@ def train(
         for batch in texts:
             yield pa.array([text_features(t.as_py()) for t in batch], pa.list_(pa.float64()))
 
+    @F.arrow_udf("array<int>")
+    def flagged(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for values in columns:
+            yield pa.array([metadata_flags(v) for v in _rows(values)], pa.list_(pa.int32()))
+
     rows = docs.filter(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.xxhash64(id_col).alias("mixed"), measured(text_col).alias("x"), F.struct(*metadata).alias("metadata")
+        F.col(id_col).alias("id"), F.xxhash64(id_col).alias("mixed"), measured(text_col).alias("x"), flagged(*metadata).alias("flags")
     )
     rows = materialize(rows.join(F.broadcast(known), "id", "left").drop("id"), work_dir(docs.sparkSession, "quality"))
-    sample = rows.filter("label IS NOT NULL").collect()
-    empty = [np.zeros(len(text_features("")) + 1), np.zeros(METADATA_BUCKETS * len(metadata) + 1)]
-    if not sample:
-        return Model(empty, np.zeros(3), metadata)
-    views, taught = _views(sample), np.array([r["label"] for r in sample])
-    kept_out = np.array([r["mixed"] % 4 == 0 for r in sample])
-    others = rows.filter("label IS NULL")
+    sample = rows.filter("label IS NOT NULL").toArrow()
+    if not sample.num_rows:
+        return Model([np.zeros(len(text_features("")) + 1), np.zeros(METADATA_BUCKETS * len(metadata) + 1)], np.zeros(3), metadata)
+    views, taught = _views(sample, len(metadata)), sample["label"].to_numpy()
+    kept_out = sample["mixed"].to_numpy() % 4 == 0
     passed_on = [(x[:0], taught[:0]) for x in views]
     for left in range(rounds, -1, -1):
         weights = [logistic.fit(np.r_[x[~kept_out], more], np.r_[taught[~kept_out], y]) for x, (more, y) in zip(views, passed_on)]
         if left:
-            passed_on = [_taught(others, 1 - view, weights[1 - view], sure, max_rows, left) for view in range(2)]
+            passed_on = _exchange(rows.filter("label IS NULL"), weights, len(metadata), sure, max_rows, left)
     return Model(weights, _combination(views, weights, taught, kept_out), metadata)
 
 
-def _views(rows: list) -> list[np.ndarray]:
-    return [np.array([r["x"] for r in rows]), np.array([metadata_features(tuple(r["metadata"])) for r in rows])]
-
+def _views(rows: pa.Table, columns: int) -> list[np.ndarray]:
+    flags = np.zeros((rows.num_rows, METADATA_BUCKETS * columns))
+    if rows.num_rows:
+        np.put_along_axis(flags, _matrix(rows["flags"].combine_chunks()), 1.0, axis=1)
+    return [_matrix(rows["x"].combine_chunks()) if rows.num_rows else np.zeros((0, len(text_features("")))), flags]
 
-def _taught(others: DataFrame, teacher: int, weights: np.ndarray, sure: float, max_rows: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """What the other view learns from: up to ``max_rows`` of the documents that the ``teacher`` is sure about, and its labels."""
 
-    @F.arrow_udf("double")
-    def chance(x: pa.Array, metadata: pa.Array) -> pa.Array:
-        if not len(x):
-            return pa.array([], pa.float64())
-        columns = metadata.flatten()
-        seen = np.array(x.to_pylist()) if teacher == 0 else np.array([metadata_features(v) for v in _rows(columns)])
-        return pa.array(logistic.sigmoid(logistic.logit(seen, weights)))
+def _exchange(others: DataFrame, weights: list[np.ndarray], columns: int, sure: float, max_rows: int, seed: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each view, documents that the other one is sure about, and its labels: a sample of all such documents."""
 
-    scored = others.withColumn("chance", chance("x", "metadata")).filter(F.abs(F.col("chance") - 0.5) >= sure - 0.5)
-    chosen = scored.orderBy(F.xxhash64("mixed", F.lit(seed))).limit(max_rows).collect()
-    if not chosen:
-        width = METADATA_BUCKETS * len(others.schema["metadata"].dataType) if teacher == 0 else len(text_features(""))
-        return np.empty((0, width)), np.empty(0)
-    return _views(chosen)[1 - teacher], np.array([r["chance"] for r in chosen]).round()
+    @F.arrow_udf("array<double>")
+    def chances(x: pa.Array, flags: pa.Array) -> pa.Array:
+        odds = _log_odds(_matrix(x), _matrix(flags), weights) if len(x) else [np.empty(0)] * 2
+        return pa.ListArray.from_arrays(np.arange(0, 2 * len(x) + 1, 2, np.int32), pa.array(logistic.sigmoid(np.stack(odds, axis=1)).ravel()))
+
+    scored = others.withColumn("chances", chances("x", "flags"))
+    useful = scored.filter(F.exists("chances", lambda chance: F.abs(chance - 0.5) >= sure - 0.5))
+    chosen = useful.orderBy(F.xxhash64("mixed", F.lit(seed))).limit(2 * max_rows).toArrow()
+    views = _views(chosen, columns)
+    said = _matrix(chosen["chances"].combine_chunks()) if chosen.num_rows else np.zeros((0, 2))
+    is_sure = np.abs(said - 0.5) >= sure - 0.5
+    return [(views[view][is_sure[:, 1 - view]], said[is_sure[:, 1 - view], 1 - view].round()) for view in range(2)]
 
 
 def _combination(views: list[np.ndarray], weights: list[np.ndarray], labels: np.ndarray, kept_out: np.ndarray) -> np.ndarray:
