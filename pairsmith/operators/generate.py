@@ -5,7 +5,8 @@ and earlier columns, concatenated with no separators unless the caller adds
 them. Steps of one row run in order inside a single Python task, so a
 conversation's three chained calls need no shuffle between turns, and a
 failing call stops the chain for that row only: its ``error`` column is set
-and its later outputs stay null.
+and its later outputs stay null. A step made of :func:`turns` alone answers a whole
+list of questions, however many a row has.
 
 Spark re-runs a plan for every action, and model calls are paid for and may
 answer differently each time. :func:`store_answers` therefore writes the result
@@ -28,13 +29,14 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
 from pairsmith.functions.text import FOLLOW_UP_INSTRUCTION
 from pairsmith.operators.replies import LINE, ReplyLog, read_log
 from pairsmith.session import materialize, work_dir
 
-Part = tuple[str, str]  # ("col", column name) or ("lit", literal text)
+Part = tuple[str, str]  # ("col", column name), ("lit", literal text) or ("turns", name of a list column)
 Step = tuple[str, Sequence[Part]]
 
 DEFAULT_SETTINGS = {"max_tokens": -1}
@@ -51,6 +53,15 @@ def lit(text: str) -> Part:
     return ("lit", text)
 
 
+def turns(name: str) -> Part:
+    """The questions of a conversation: each is asked after all earlier ones, each of those followed by its new answer."""
+    return ("turns", name)
+
+
+def _reply_types(steps: Sequence[Step]) -> dict[str, DataType]:
+    return {name: ArrayType(StringType()) if parts[0][0] == "turns" else StringType() for name, parts in steps}
+
+
 def _chain(model, settings: dict, steps: Sequence[Step], concurrency: int, skip_col: str | None, log: str | None = None):
     """Build the per-partition function; the model is built once per partition.
 
@@ -58,8 +69,8 @@ def _chain(model, settings: dict, steps: Sequence[Step], concurrency: int, skip_
     With a ``log`` folder, each reply is saved there, and the columns ``_row``
     and ``_lines`` (a row's number and earlier log lines) give way to ``calls``.
     """
-    made = [name for name, _ in steps]
-    read = {value for _, parts in steps for kind, value in parts if kind == "col" and value not in made}
+    made = {name: to_arrow_type(kind) for name, kind in _reply_types(steps).items()}
+    read = {value for _, parts in steps for kind, value in parts if kind != "lit" and value not in made}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         answer = model(dict(settings))
@@ -75,38 +86,59 @@ def _chain(model, settings: dict, steps: Sequence[Step], concurrency: int, skip_
                         for line in lines:
                             replies.add(line)
 
+                def ask(i: int, name: str, request: str) -> tuple[str | None, str | None]:
+                    """The reply and None, or None and why the call failed."""
+                    if replies:
+                        reply = replies.ask(numbers[i], name, answer, request)
+                        text, error = reply.get("text"), reply.get("error")
+                    else:
+                        try:
+                            text, error = answer(request), None
+                        except Exception as exc:  # recorded per row, the run goes on
+                            text, error = None, f"{type(exc).__name__}: {exc}"
+                    return text, None if error is None else f"{name}: {error}"
+
+                def converse(i: int, name: str, questions: list[str | None]) -> tuple[list[str], str | None]:
+                    """The replies to all questions and None, or those before a failed call and why it failed."""
+                    context, found = "", []
+                    for number, question in enumerate(questions, 1):
+                        if question is None:
+                            return found, f"{name} {number}: the question is null"
+                        context += question
+                        text, error = ask(i, f"{name} {number}", context)
+                        if error is not None:
+                            return found, error
+                        found.append(text)
+                        context += text
+                    return found, None
+
                 def one(i: int):
-                    done: dict[str, str] = {}
+                    done: dict[str, str | list[str]] = {}
                     if skip is not None and skip[i] is not None:
                         return done, None
                     for name, parts in steps:
-                        pieces = []
-                        for kind, value in parts:
-                            if kind == "lit":
-                                pieces.append(value)
-                                continue
-                            v = done[value] if value in done else inputs[value][i]
-                            if v is None:
+                        pieces = [
+                            value if kind == "lit" else done[value] if value in done else inputs[value][i]
+                            for kind, value in parts
+                        ]
+                        for (_, value), piece in zip(parts, pieces):
+                            if piece is None:
                                 return done, f"{name}: input column {value} is null"
-                            pieces.append(v)
-                        if replies:
-                            reply = replies.ask(numbers[i], name, answer, "".join(pieces))
-                            if reply.get("error") is not None:
-                                return done, f"{name}: {reply['error']}"
-                            done[name] = reply["text"]
-                            continue
-                        try:
-                            done[name] = answer("".join(pieces))
-                        except Exception as exc:  # recorded per row, the run goes on
-                            return done, f"{name}: {type(exc).__name__}: {exc}"
+                        if parts[0][0] == "turns":
+                            reply, error = converse(i, name, pieces[0])
+                        else:
+                            reply, error = ask(i, name, "".join(pieces))
+                        if error is not None:
+                            return done, error
+                        done[name] = reply
                     return done, None
 
                 rows = range(batch.num_rows)
                 results = list(pool.map(one, rows)) if pool else [one(i) for i in rows]
                 if replies:
                     batch = batch.drop_columns(["_row", "_lines"])
-                for name in made:
-                    batch = batch.append_column(name, pa.array([r[0].get(name) for r in results], pa.string()))
+                for name, kind in made.items():
+                    batch = batch.append_column(name, pa.array([r[0].get(name) for r in results], kind))
                 batch = batch.append_column("error", pa.array([r[1] for r in results], pa.string()))
                 if replies:
                     batch = batch.append_column("calls", pa.array([replies.calls.get(n, 0) for n in numbers], pa.int64()))
@@ -130,7 +162,9 @@ def run_steps(
     skip_col: str | None = None,
     log: str | None = None,
 ) -> DataFrame:
-    """Add one string column per step plus ``error``; exactly one pass over the input.
+    """Add one column per step plus ``error``; exactly one pass over the input.
+
+    A step gives a string, or an array of strings if it is made of :func:`turns`.
 
     ``partitions`` spreads rows over that many tasks first (round robin, which
     Spark makes repeatable on retry), and 0 keeps the input's partitioning. It
@@ -151,7 +185,7 @@ def run_steps(
         base = base.repartition(partitions)
     schema = StructType(
         [f for f in base.schema.fields if not log or f.name not in ("_row", "_lines")]
-        + [StructField(n, StringType(), True) for n in [*names, "error"]]
+        + [StructField(n, kind, True) for n, kind in {**_reply_types(steps), "error": StringType()}.items()]
         + [StructField("calls", LongType(), True)] * bool(log)
     )
     return base.mapInArrow(_chain(model, settings or DEFAULT_SETTINGS, steps, concurrency, skip_col, log), schema)

@@ -74,6 +74,18 @@ def transcript_exchanges(df: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
+def transcript_questions(text: Column | str) -> Column:
+    """All questions of a tagged transcript, in text order, as an array.
+
+    A question runs from a human tag to the next tag. Without a human tag, the
+    text before the first bot tag is the only one. White space around a
+    question is stripped, and empty ones are left out; null gives null.
+    """
+    parts = F.split(text, T.HUMAN_TAG)
+    asked = F.when(F.size(parts) > 1, F.slice(parts, 2, F.greatest(F.size(parts), F.lit(1)))).otherwise(parts)
+    return F.filter(F.transform(asked, lambda p: T.strip_whitespace(T.before_first_bot(p))), lambda q: q != "")
+
+
 # ------------------------------------------------------------- prompt lines
 
 def _line_fields(record: Column, fields: list[str]) -> Column:

@@ -224,6 +224,37 @@ def extend_pairs(
     return _run(judged, model, output, steps, None, partitions, concurrency, jsonl.append_conversations)
 
 
+def reanswer_transcripts(
+    transcripts: DataFrame,
+    model,
+    output: str,
+    settings: dict | None = None,
+    partitions: int | None = None,
+    concurrency: int = 1,
+    run: str | None = None,
+) -> Collected:
+    """Have the model answer every question of the tagged transcripts, in its conversation.
+
+    The old answers are ignored: each question is sent after the earlier ones
+    and their new answers. Rows equal in ``transcript_id`` count once.
+    Transcripts lacking text or source are rejected with their status. If a
+    call fails, the conversation ends there, its first question goes to the
+    failure sink, and it gives no record. Records hold ``questions`` and
+    ``responses``, arrays of equal length, both empty if nothing was asked.
+    """
+    labelled = P.transcript_status(transcripts.dropDuplicates(["transcript_id"]))
+    usable = F.col("status") == "ok"
+    asked = compute_once(
+        labelled.select("transcript_id", "text", "source", F.when(~usable, F.col("status")).alias("reject_reason")),
+        {"questions": P.transcript_questions("text")},
+    )
+    judged = asked.withColumns(
+        {"prompt": F.get("questions", F.lit(0)), "text": F.when(F.col("reject_reason").isNotNull(), F.col("text"))}
+    )
+    steps = [("responses", [G.turns("questions")])]
+    return _run(judged, model, output, steps, settings, partitions, concurrency, jsonl.append_dialogues, run)
+
+
 def build_dataset(
     transcripts: DataFrame,
     model,

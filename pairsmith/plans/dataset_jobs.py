@@ -37,6 +37,24 @@ def transcripts_to_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def reanswer_transcripts(spark: SparkSession, tables_dir: str, model=None) -> DataFrame:
+    """Every question of the tagged transcripts with the model's new answer, one row per question.
+
+    Questions and new answers are also written as whole conversations, in JSON lines.
+    """
+    transcripts = read_table(spark, tables_dir, "transcripts")
+    out = work_dir(spark, "reanswer_transcripts") + "/conversations"
+    records = collect.reanswer_transcripts(transcripts, DigestModel() if model is None else model, out).records
+    exchanges = F.posexplode(F.arrays_zip("questions", "responses")).alias("at", "exchange")
+    return records.select("transcript_id", "source", exchanges).select(
+        "transcript_id",
+        (F.col("at") + 1).cast("bigint").alias("exchange_no"),
+        F.col("exchange.questions").alias("prompt"),
+        F.col("exchange.responses").alias("response"),
+        "source",
+    )
+
+
 def extend_pairs(spark: SparkSession, tables_dir: str, model=None) -> DataFrame:
     """Conversations grown from the pair log, with two calls for each distinct pair."""
     log = read_table(spark, tables_dir, "pair_log")

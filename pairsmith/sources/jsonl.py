@@ -170,6 +170,18 @@ def append_conversations(df: DataFrame, path: str, by: str | None = None) -> Non
     _json_writer(out, "append").partitionBy(*[by] * bool(by)).json(path)
 
 
+def append_dialogues(df: DataFrame, path: str, questions_col: str = "questions", answers_col: str = "responses") -> None:
+    """Append conversations of any length; their texts have the keys 00, 01, 02 and so on, in turn.
+
+    Conversations without a question are left out.
+    """
+    texts = F.flatten(F.zip_with(questions_col, answers_col, lambda asked, answered: F.array(asked, answered)))
+    keyed = F.transform(texts, lambda text, at: F.struct(F.format_string("%02d", at).alias("key"), text.alias("value")))
+    source = F.array(F.struct(F.lit("source").alias("key"), F.col("source").alias("value")))
+    lines = df.where(F.size(questions_col) > 0).select(F.to_json(F.map_from_entries(F.concat(keyed, source))).alias("value"))
+    lines.write.mode("append").text(path)
+
+
 def append_failures(df: DataFrame, path: str, prompt_col: str = "prompt") -> None:
     """Append each failed prompt as one line holding a JSON string literal."""
     df.select(J.to_string_literal(prompt_col).alias("value")).write.mode("append").text(path)

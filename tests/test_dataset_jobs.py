@@ -1,5 +1,6 @@
 """Pairs out of transcripts and prompt files, against plain-Python readings of the same rows."""
 
+import json
 import os
 import re
 from collections import Counter
@@ -49,6 +50,62 @@ def test_exchanges_of_a_transcript(spark):
     assert [tuple(r) for r in rows] == [(1, "b", "c"), (2, "f", "g <BOT>: h")]
 
 
+def questions(text):
+    parts = re.split("(<human>: |<bot>:)", text)
+    asked = [part for tag, part in zip(parts[1::2], parts[2::2]) if tag == "<human>: "] or ([] if "<human>: " in text else parts[:1])
+    return [q.strip(WS) for q in asked if q.strip(WS)]
+
+
+def reanswered(text, answer):
+    context = ""
+    for n, question in enumerate(questions(text), 1):
+        reply = answer(context + question)
+        context += question + reply
+        yield n, question, reply
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reanswered_transcripts(spark, data_root, folder):
+    tables, want = os.path.join(data_root, folder), set()
+    for row in pq.read_table(os.path.join(tables, "transcripts.parquet")).to_pylist():
+        source = (row["metadata"] or {}).get("source")
+        if row["text"] is not None and source is not None:
+            want |= {(row["transcript_id"], *exchange, source) for exchange in reanswered(row["text"], DigestModel()({}))}
+    got = [tuple(r) for r in dataset_jobs.reanswer_transcripts(spark, tables).collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
+def test_conversations_end_at_a_failed_call(spark, tmp_path):
+    # made-up transcripts: many turns, a repeated row, no tags, nothing asked, no text, no source
+    talk = "".join(f"<human>: question {i}<bot>: old answer" for i in range(40))
+    texts = [talk, talk, "<bot>: hello<human>:  one \n<human>: two", " plain <bot>: no", "<human>: <bot>: x", "", None, "lost"]
+    ids = [1, 1, 2, 3, 4, 5, 6, 7]
+    rows = [(i, t, (None if t == "lost" else "s",)) for i, t in zip(ids, texts)]
+    table = spark.createDataFrame(rows, "transcript_id bigint, text string, metadata struct<source: string>")
+    log, out = str(tmp_path / "calls.txt"), work_dir(spark, "test_reanswer") + "/conversations"
+    done = C.reanswer_transcripts(table, CountingModel(log, fail_on_zero=True), out)
+
+    answer, made, whole, failed = DigestModel(fail_on_zero=True)({}), 0, {}, set()
+    for i, text in list(zip(ids, texts))[1:6]:
+        found = []
+        try:
+            for exchange in reanswered(text, answer):
+                found.append(exchange[1:])
+            whole[i] = found
+        except Exception:
+            made += 1
+            failed.add(questions(text)[0])
+        made += len(found)
+    assert failed == {"question 0"} and calls(log) == made
+    assert {r["transcript_id"]: list(zip(r["questions"], r["responses"])) for r in done.records.collect()} == whole
+    assert {r["prompt"] for r in jsonl.read_failures(spark, jsonl.fails_path(out)).collect()} == failed
+    assert {(r["transcript_id"], r["reject_reason"]) for r in done.rejected.collect()} == {(6, "missing_text"), (7, "missing_source")}
+    written = sorted(r["value"] for r in spark.read.text(out).collect())
+    first, second = whole[2]
+    line = {"00": first[0], "01": first[1], "02": second[0], "03": second[1], "source": "s"}
+    assert len(written) == 2 and json.loads(written[0]) == line
+
+
 def test_prompt_files_at_once_and_as_a_stream(spark, tmp_path):
     # made-up prompt files: equal lines, no source, a rejected line, a file in a subfolder
     lines = ['{"00": "one", "source": "s", "id": 7}', '{"00": "one", "source": "s", "id": 7}', '{"00": "two"}', "{broken"]
