@@ -8,13 +8,18 @@ replicated to every anchor within 1 + ``distance // 2`` bits of its blocks,
 the two meet at the anchor that covers either of them, so comparing the
 fingerprints of each anchor misses no pair. At three bits this makes at most
 32 small rows for each distinct fingerprint.
+
+Short texts have fingerprints with few ones, which crowd around some anchors.
+A crowded anchor is split: with the bits dealt out to more parts than may
+differ, near fingerprints are equal in all but ``distance`` parts, so they still
+meet among those that share the other parts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations
+from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +33,8 @@ from pairsmith.session import materialize, work_dir
 SEED = 42
 BLOCK = 31
 SHINGLES_AT_ONCE = 1 << 16
+#: The most fingerprints that are compared with each other; larger groups are split.
+CROWD = 1 << 14
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, distance: int = 3) -> DataFrame:
@@ -92,18 +99,38 @@ def _fingerprint_batches(batches: Iterator[pa.RecordBatch], words: int) -> Itera
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["id", "fingerprint"])
 
 
-def near_pairs(distinct: DataFrame, distance: int) -> DataFrame:
+def near_pairs(distinct: DataFrame, distance: int, crowd: int = CROWD) -> DataFrame:
     """Links ``a``, ``b`` that join all fingerprints within ``distance`` bits of each other into one component.
 
     Within an anchor, a group of near fingerprints gets a chain of links
     rather than all of its pairs, so the rows grow with the fingerprints.
+    Groups of more than ``crowd`` fingerprints are split until none is left.
     """
     if not 0 <= distance <= 5:
         raise ValueError("distance must be 0 to 5 bits")
-    spread = distinct.mapInArrow(partial(_anchor_batches, radius=1 + distance // 2), "anchor bigint, fingerprint bigint")
+    folder = work_dir(distinct.sparkSession, "simhash-links")
     partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = spread.repartition(partitions, "anchor").sortWithinPartitions("anchor")
-    return met.mapInArrow(partial(_compare_batches, distance=distance), "a bigint, b bigint")
+    met = distinct.mapInArrow(partial(_anchor_batches, radius=1 + distance // 2), "anchor bigint, fingerprint bigint")
+    links = None
+    for parts in count(distance + 2, 2):
+        met = met.repartition(partitions, "anchor").sortWithinPartitions("anchor")
+        compare = partial(_compare_batches, distance=distance, crowd=crowd)
+        found = materialize(met.mapInArrow(compare, "a bigint, b bigint, crowded bigint"), f"{folder}/{parts}")
+        near = found.filter("crowded IS NULL").select("a", "b")
+        links = near if links is None else links.union(near)
+        crowded = found.filter("crowded IS NOT NULL")
+        if crowded.isEmpty():
+            return links
+        masks = F.array(*map(F.lit, _shared_bits(parts, distance)))
+        keys = F.transform(masks, lambda mask: F.xxhash64("crowded", mask, F.col("a").bitwiseAND(mask)))
+        met = crowded.select(F.explode(keys).alias("anchor"), F.col("a").alias("fingerprint"))
+
+
+def _shared_bits(parts: int, distance: int) -> list[int]:
+    """Masks of the bits left when any ``distance`` of the parts are taken away; the parts take turns at the bits."""
+    dealt = [sum(1 << bit for bit in range(part, 64, parts)) for part in range(parts)]
+    masks = [sum(chosen) for chosen in combinations(dealt, parts - distance)]
+    return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
 def _anchor_table(radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,30 +171,45 @@ def _anchor_batches(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(prints[owners])], ["anchor", "fingerprint"])
 
 
-def _compare_batches(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
-    """Compare the fingerprints of each anchor; an anchor's rows are adjacent but may span batches."""
-    keys, prints = np.empty(0, np.int64), np.empty(0, np.int64)
+def _compare_batches(batches: Iterator[pa.RecordBatch], distance: int, crowd: int) -> Iterator[pa.RecordBatch]:
+    """Compare the fingerprints of each anchor; an anchor's rows are adjacent but may span batches.
+
+    The rows of a crowded anchor are handed on as they come, in ``a``, with the anchor in ``crowded``.
+    """
+    keys, prints, open_crowd = np.empty(0, np.int64), np.empty(0, np.int64), []
     for batch in batches:
         keys = np.concatenate([keys, batch.column(0).to_numpy()])
         prints = np.concatenate([prints, batch.column(1).to_numpy()])
         if len(keys):
-            done = np.searchsorted(keys, keys[-1])
-            yield _links(keys[:done], prints[:done], distance)
-            keys, prints = keys[done:], prints[done:]
-    yield _links(keys, prints, distance)
+            done, last = np.searchsorted(keys, keys[-1]), [keys[-1]]
+            goes_on = len(keys) - done > crowd or last == open_crowd
+            if goes_on:
+                done = len(keys)
+            yield _links(keys[:done], prints[:done], distance, crowd, open_crowd)
+            keys, prints, open_crowd = keys[done:], prints[done:], last if goes_on else []
+    yield _links(keys, prints, distance, crowd, open_crowd)
 
 
-def _links(keys: np.ndarray, prints: np.ndarray, distance: int) -> pa.RecordBatch:
+def _links(keys: np.ndarray, prints: np.ndarray, distance: int, crowd: int, open_crowd: list[int]) -> pa.RecordBatch:
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.empty(0, np.int64)
     sizes = np.diff(np.r_[starts, len(keys)])
-    pairs = starts[sizes == 2]
+    crowded = (sizes > crowd) | np.isin(keys[starts], open_crowd)
+    handed_on = np.repeat(crowded, sizes)
+    pairs = starts[(sizes == 2) & ~crowded]
     near = pairs[_differing(prints[pairs], prints[pairs + 1]) <= distance]
     a, b = [prints[near]], [prints[near + 1]]
-    for start, size in zip(starts[sizes > 2], sizes[sizes > 2]):
+    several = (sizes > 2) & ~crowded
+    for start, size in zip(starts[several], sizes[several]):
         for chain in _near_groups(prints[start : start + size], distance):
             a.append(chain[:-1])
             b.append(chain[1:])
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+    links, rest = sum(map(len, a)), int(handed_on.sum())
+    columns = [
+        pa.array(np.concatenate([*a, prints[handed_on]])),
+        pa.concat_arrays([pa.array(np.concatenate(b)), pa.nulls(rest, pa.int64())]),
+        pa.concat_arrays([pa.nulls(links, pa.int64()), pa.array(keys[handed_on])]),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["a", "b", "crowded"])
 
 
 def _differing(a: np.ndarray, b: np.ndarray) -> np.ndarray:

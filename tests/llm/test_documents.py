@@ -65,6 +65,25 @@ def test_close_fingerprints_share_an_anchor(distance):
         assert set(found[0][0][found[0][1] == i]) & set(found[1][0][found[1][1] == i])
 
 
+def test_crowded_anchors_lose_no_link(spark):
+    # four different words give two shingles, so most bits are 0 and many texts meet at few anchors
+    short = {simhash.fingerprint(" ".join(PICK.sample(VOCABULARY, 4)).encode(), 3) for _ in range(8000)}
+    prints = np.array(sorted(short | {p ^ 5 << PICK.randrange(60) for p in list(short)[:200]}), np.int64)
+    table = spark.createDataFrame([(int(p),) for p in prints], "fingerprint bigint")
+    assert max(Counter(simhash.anchors(prints, 2)[0].tolist()).values()) > 40
+    links = simhash.near_pairs(table, 3, crowd=40).collect()
+    group = {int(p): {int(p)} for p in prints}
+    for a, b in links:
+        if group[a] is not group[b]:
+            group[a] |= group[b]
+            for member in group[b]:
+                group[member] = group[a]
+    near = [(p, q) for p in prints for q in prints[simhash._differing(prints, p) <= 3] if p != q]
+    assert len(near) >= 400 and all(group[int(p)] is group[int(q)] for p, q in near)
+    linked = {int(p) for pair in near for p in pair}
+    assert all(len(group[int(p)]) == 1 for p in prints if int(p) not in linked)
+
+
 def test_line_rules_equal_plain_counts(spark):
     footer = "Subscribe to our weekly letter for more of this"
     texts = ODD + [f"{prose(96)}\n{footer}\n{footer}" for _ in range(6)] + [f"Note {i}\n {footer.upper()} " for i in range(3)] + [footer] * 9
