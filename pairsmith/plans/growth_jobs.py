@@ -14,6 +14,7 @@ from pairsmith.functions import json as J
 from pairsmith.functions import text as T
 from pairsmith.operators import corpus_map as M
 from pairsmith.operators import prepare as P
+from pairsmith.operators.compute import compute_once
 from pairsmith.plans.collect import resume_candidates
 from pairsmith.session import materialize, read_table, work_dir
 
@@ -114,7 +115,7 @@ def withdraw(tables: dict[str, DataFrame], source: str, folder: str) -> dict[str
     """Take ``source`` out of ``tables``, each with ``prompt`` and perhaps ``source``; returns the removed rows.
 
     Records without a source go too if their sanitized prompt is one of the
-    withdrawn source's. Each table is written once, to ``<folder>/<name>``: what
+    withdrawn source's. Each table is written anew to ``<folder>/<name>``: what
     stays is in ``removed=false`` there, and the rest in ``removed=true``.
     """
     named = {name: df if "source" in df.columns else df.withColumn("source", F.lit(None).cast("string")) for name, df in tables.items()}
@@ -123,23 +124,24 @@ def withdraw(tables: dict[str, DataFrame], source: str, folder: str) -> dict[str
         part = df.where((F.col("source") == source) & F.col("prompt").isNotNull()).select(T.sanitize("prompt").alias("_theirs"))
         theirs = part if theirs is None else theirs.union(part)
     theirs = materialize(theirs.distinct(), f"{folder}/withdrawn_prompts")
+    # Only these records need a look at their prompt; in the join, all others would meet at the null key.
+    looked_up = (F.coalesce("source", F.lit("")) == "") & F.col("prompt").isNotNull()
+    is_source = F.coalesce(F.col("source") == source, F.lit(False))
     removed = {}
     for name, df in named.items():
-        unnamed = F.coalesce(F.col("source"), F.lit("")) == ""
-        keyed = df.withColumn("_prompt", F.when(unnamed, T.sanitize("prompt")))
-        found = keyed.join(theirs, F.col("_prompt") == F.col("_theirs"), "left")
-        gone = F.coalesce(F.col("source") == source, F.lit(False)) | F.col("_theirs").isNotNull()
-        marked = found.select(*tables[name].columns, gone.alias("removed"))
-        marked.write.mode("overwrite").partitionBy("removed").parquet(f"{folder}/{name}")
-        schema = marked.schema
-        removed[name] = df.sparkSession.read.schema(schema).parquet(f"{folder}/{name}").where("removed").drop("removed")
+        by_source, by_prompt = df.where(~looked_up), df.where(looked_up)
+        for gone, join in ((False, "left_anti"), (True, "left_semi")):
+            matched = by_prompt.join(theirs, T.sanitize("prompt") == F.col("_theirs"), join)
+            part = by_source.where(is_source == gone).union(matched).select(tables[name].columns)
+            part.write.mode("overwrite").parquet(f"{folder}/{name}/removed={str(gone).lower()}")
+        removed[name] = df.sparkSession.read.schema(part.schema).parquet(f"{folder}/{name}/removed=true")
     return removed
 
 
 def withdraw_source(spark: SparkSession, tables_dir: str, source: str = "mixhub/general_chat.jsonl") -> DataFrame:
     """Every record removed from the prompts, both logs and the failure lines when ``source`` is withdrawn."""
     tables = {name: read_table(spark, tables_dir, name) for name in ("prompts", "pair_log", "conversation_log")}
-    tables["failure_lines"] = read_table(spark, tables_dir, "failure_lines").withColumn("prompt", J.string_literal("line"))
+    tables["failure_lines"] = compute_once(read_table(spark, tables_dir, "failure_lines"), {"prompt": J.string_literal("line")})
     missing = {"prompts": ["run_id"], "failure_lines": ["prompt_id"]}
     out = None
     for name, df in withdraw(tables, source, work_dir(spark, "withdraw_source")).items():

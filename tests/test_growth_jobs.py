@@ -5,6 +5,7 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from pairsmith.operators.prepare import require_prompt
 from pairsmith.plans import growth_jobs
@@ -57,6 +58,24 @@ def test_withdrawn_source_leaves_no_record(spark, tables):
     assert sorted(got, key=order) == sorted(want, key=order) and got
 
 
+def test_named_records_are_not_gathered_for_a_withdrawal(spark):
+    rows = spark.range(0, 4000, numPartitions=4).selectExpr("id prompt_id", "concat('p', id) prompt", "if(id % 4 = 0, 'a', 'b') source")
+    kept = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in kept}
+    folder = work_dir(spark, "test_withdraw")
+    try:
+        for key, value in kept.items():
+            spark.conf.set(key, value)
+        removed = growth_jobs.withdraw({"prompts": rows}, "a", folder)["prompts"]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert removed.count() == 1000
+    stays = spark.read.parquet(f"{folder}/prompts/removed=false")
+    sizes = [r["count"] for r in stays.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 1000
+
+
 def spark_string(line: str) -> str | None:
     import json
 
