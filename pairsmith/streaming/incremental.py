@@ -16,9 +16,6 @@ scheduled runs; pass ``available_now=False`` to keep the query running.
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,8 +70,8 @@ def _stream(spark: SparkSession, source: str, schema: StructType, fmt: str, file
     return spark.readStream.schema(schema).format(fmt).option("maxFilesPerTrigger", files_per_batch).load(source)
 
 
-def _run(stream: DataFrame, handle, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+def _run(stream: DataFrame, handle, checkpoint: str, available_now: bool, mode: str = "append") -> StreamingQuery:
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
@@ -217,31 +214,9 @@ DEDUP_SCHEMA = StructType(
 )
 SEEN_SCHEMA = StructType(DEDUP_SCHEMA.fields + [StructField("batch", LongType())])
 
-# Per prompt, the first copy emitted.
-_FIRST_COPY_STATE = StructType([StructField("line_id", LongType()), StructField("batch_no", LongType())])
-
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _first_copies(key, chunks, state):
-    """The summaries of one prompt in a micro-batch: emit the smallest copy unless emitted before.
-
-    Each upstream batch contributes at most one summary row per prompt, so a
-    group stays small however often the prompt repeats.
-    """
-    import pandas as pd
-
-    if state.exists:
-        for _ in chunks:
-            pass
-        return
-    parts = [pdf[["batch_no", "line_id"]] for pdf in chunks]
-    rows = pd.concat(parts).sort_values(["batch_no", "line_id"])
-    batch_no, line_id = int(rows.iloc[0]["batch_no"]), int(rows.iloc[0]["line_id"])
-    state.update((line_id, batch_no))
-    yield pd.DataFrame({"line_id": [line_id], "batch_no": [batch_no], "prompt": [key[0]]})
-
-
 def _use_rocksdb(spark: SparkSession) -> None:
     conf = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(conf, None)
@@ -266,9 +241,9 @@ def dedup_prompt_stream(
     line_id)``, a partial aggregate, so a prompt holding a third of a batch
     costs one row per task) to ``<checkpoint>/summaries``; a replayed batch
     appends the same minimum again, which changes nothing. The second streams
-    those summaries into a stateful step that keeps the prompts already
-    emitted in its state store, one entry per distinct prompt: a micro-batch
-    looks up only its own prompts, emits the smallest copy of each new one to
+    those summaries into an aggregate that keeps the prompts already emitted
+    in its state store, one entry per distinct prompt: a micro-batch looks up
+    only its own prompts, emits the smallest copy of each new one to
     ``<output>/batch=<id>``, and a restart never emits a prompt twice. Files
     arrive in drop order, so a later summary never holds a smaller copy. A
     session that has not chosen a state store gets RocksDB, so the state need
@@ -292,21 +267,20 @@ def dedup_prompt_stream(
     except AnalysisException:
         spark.createDataFrame([], _SUMMARY_SCHEMA).write.mode("append").parquet(summaries)
     summary_rows = spark.readStream.schema(_SUMMARY_SCHEMA).parquet(summaries)
-    firsts = summary_rows.groupBy("prompt").applyInPandasWithState(
-        _first_copies, DEDUP_SCHEMA, _FIRST_COPY_STATE, "append", "NoTimeout"
+    # A micro-batch's time is in the checkpoint, so a replayed one sees the same. Only a new prompt has a single time.
+    timed = summary_rows.withColumn("_time", F.current_timestamp())
+    firsts = timed.groupBy("prompt").agg(
+        F.min(F.struct("batch_no", "line_id")).alias("_first"), F.min("_time").alias("_since"), F.max("_time").alias("_latest")
     )
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_path(output, batch_id))
+        new = batch.where(F.col("_since") == F.col("_latest")).select("_first.line_id", "_first.batch_no", "prompt")
+        new.write.mode("overwrite").parquet(batch_path(output, batch_id))
 
-    emitting = _run(firsts, emit, checkpoint.rstrip("/") + "/firsts", available_now)
+    emitting = _run(firsts, emit, checkpoint.rstrip("/") + "/firsts", available_now, mode="update")
     return judging, emitting
 
 
 _SUMMARY_SCHEMA = StructType(
     [StructField("prompt", StringType()), StructField("batch_no", LongType()), StructField("line_id", LongType())]
 )
-
-
-# Executors must not need this package installed: ship the stateful step by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -70,6 +70,16 @@ def test_dedup_stream_keeps_first_copy_across_restarts(spark):
     assert set(r.reject_reason for r in rejected.collect()) == {"malformed"}
 
 
+def test_dedup_stream_looks_its_prompts_up_without_python(spark, capsys):
+    run = work_dir(spark, "test_dedup_plan")
+    stage(drop_rows(spark, 0, 0, 30), run + "/src")
+    _, emitting = S.dedup_prompt_stream(spark, run + "/src", run + "/prompts", run + "/cp")
+    capsys.readouterr()
+    emitting.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
+
+
 def test_transcript_stream_keeps_redelivered_copies(spark):
     run = work_dir(spark, "test_transcript_stream")
     src, out, cp = run + "/src", run + "/prompts", run + "/cp"
