@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsmith.llm import logistic
+from pairsmith.operators.compute import compute_once
 from pairsmith.session import materialize, work_dir
 
 SYMBOLS = re.compile(r"[^\w\s.,;:'’()\"?!-]+")
@@ -107,20 +108,19 @@ def train(
     known = known.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
     known = known.orderBy(F.xxhash64("id"), "label").limit(max_rows).groupBy("id").agg(F.max("label").alias("label"))
 
-    @F.arrow_udf("array<double>")
-    def measured(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in texts:
-            yield pa.array([text_features(t.as_py()) for t in batch], pa.list_(pa.float64()))
-
-    @F.arrow_udf("array<int>")
-    def flagged(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for values in columns:
-            yield pa.array([metadata_flags(v) for v in _rows(values)], pa.list_(pa.int32()))
+    @F.arrow_udf("x array<double>, flags array<int>")
+    def measured(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for texts, *values in columns:
+            x = pa.array([text_features(t.as_py()) for t in texts], pa.list_(pa.float64()))
+            flags = pa.array([metadata_flags(v) for v in _rows(values)], pa.list_(pa.int32()))
+            yield pa.StructArray.from_arrays([x, flags], ["x", "flags"])
 
+    # Both views come from one function: with two, each task would hold two Python workers.
     rows = docs.filter(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.xxhash64(id_col).alias("mixed"), measured(text_col).alias("x"), flagged(*metadata).alias("flags")
+        F.col(id_col).alias("id"), F.xxhash64(id_col).alias("mixed"), measured(text_col, *metadata).alias("seen")
     )
     rows = materialize(rows.join(F.broadcast(known), "id", "left").drop("id"), work_dir(docs.sparkSession, "quality"))
+    rows = rows.select("mixed", "label", "seen.*")
     sample = rows.filter("label IS NOT NULL").toArrow()
     if not sample.num_rows:
         return Model([np.zeros(len(text_features("")) + 1), np.zeros(METADATA_BUCKETS * len(metadata) + 1)], np.zeros(3), metadata)
@@ -149,7 +149,7 @@ def _exchange(others: DataFrame, weights: list[np.ndarray], columns: int, sure:
         odds = _log_odds(_matrix(x), _matrix(flags), weights) if len(x) else [np.empty(0)] * 2
         return pa.ListArray.from_arrays(np.arange(0, 2 * len(x) + 1, 2, np.int32), pa.array(logistic.sigmoid(np.stack(odds, axis=1)).ravel()))
 
-    scored = others.withColumn("chances", chances("x", "flags"))
+    scored = compute_once(others, {"chances": chances("x", "flags")})
     useful = scored.filter(F.exists("chances", lambda chance: F.abs(chance - 0.5) >= sure - 0.5))
     chosen = useful.orderBy(F.xxhash64("mixed", F.lit(seed))).limit(2 * max_rows).toArrow()
     views = _views(chosen, columns)

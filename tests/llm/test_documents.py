@@ -232,6 +232,19 @@ def test_cotraining_finds_junk(spark):
     assert {r["q"] for r in docs.select(unlabelled.quality("text").alias("q")).collect()} == {0.5}
 
 
+def test_cotraining_runs_one_python_step_per_task(spark, monkeypatch):
+    docs, plans, store, fetch = documents(spark, [prose(20)] * 40), [], cotraining.materialize, type(spark.range(1)).toArrow
+
+    def seen(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(cotraining, "materialize", lambda df, path: store(seen(df), path))
+    monkeypatch.setattr(type(docs), "toArrow", lambda df: fetch(seen(df)))
+    cotraining.train(docs, labels(spark, [0, 1] * 10, "quality"), jobs.METADATA, rounds=2)
+    assert [plan.count("ArrowEvalPython") for plan in plans] == [1, 0, 1, 1]
+
+
 def test_empty_tables_give_no_rows(spark):
     none = documents(spark, ["x"]).filter("doc_id < 0")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
